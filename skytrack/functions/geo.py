@@ -12,10 +12,12 @@ from skytrack.settings import EARTH_RADIUS_NM, NM_PER_DEGREE, STATION, Station
 
 def haversine_nm(lat: Column, lon: Column, station: Station = STATION) -> Column:
     """Distance in nautical miles from the station; null if either input is null."""
-    lat1 = math.radians(station.lat)
-    dlat = F.radians(lat) - F.lit(lat1)
-    dlon = F.radians(lon) - F.lit(math.radians(station.lon))
-    a = F.pow(F.sin(dlat / 2), 2) + F.lit(math.cos(lat1)) * F.cos(F.radians(lat)) * F.pow(F.sin(dlon / 2), 2)
+    # Differences are taken in degrees and then converted, as the feed's
+    # geofence defines them; the term is clamped so rounding never exceeds 1.
+    phi1 = math.radians(station.lat)
+    dphi = F.radians(lat - F.lit(station.lat))
+    dlam = F.radians(lon - F.lit(station.lon))
+    a = F.pow(F.sin(dphi / 2), 2) + F.lit(math.cos(phi1)) * F.cos(F.radians(lat)) * F.pow(F.sin(dlam / 2), 2)
     return F.lit(2 * EARTH_RADIUS_NM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 

@@ -2,19 +2,24 @@
 
 Plan, chosen for skew and scale:
 
-1. Contacts are reduced to one row per (address, scan time) with a hash
+1. Contacts are reduced to one *point* per (address, scan time) with a hash
    aggregate. Its map-side combine collapses a transponder that repeats many
    times per scan, so no address carries more rows than there are scans.
-2. Those rows and the stored flights that may still be open are unioned and
+2. Points and the stored flights that may still be open are unioned and
    sessionized with one window per address: a row opens a flight when the
-   running maximum of earlier ends lies more than the gap before it (a gap of
-   exactly two hours stays in the flight).
+   running maximum of earlier ends lies more than the gap before its start
+   (a gap of exactly two hours stays in the flight). A stored flight is an
+   interval ``[first_seen, last_seen]``; merging intervals gives the same
+   flights as merging the points they were made of.
 3. The flight aggregate groups by (address, flight number); the window's
    hash partitioning on the address already satisfies it, so it adds no
    shuffle.
 
-Each attribute takes the value of the latest contact where it is not null,
-ordered by (scan time, report id), else the stored flight's value.
+Each attribute carries a *value key* ``(rank, time, report id)``: stored
+values rank 0 and lose to any contact value (rank 1), and among contacts the
+latest non-null one wins. Keeping the key with the value lets a flight table
+be merged with further contacts later (streaming, late data) and still give
+the same flights as one pass over every contact.
 """
 
 from __future__ import annotations
@@ -26,124 +31,154 @@ from skytrack.settings import SESSION_GAP_SECONDS
 
 FIELDS = ("callsign", "altitude_ft", "speed_kts", "heading_deg", "lat", "lon")
 FLIGHT_COLUMNS = ("icao_hex", "first_seen", "last_seen", "scan_time", "session_id") + FIELDS
+KEY_COLUMNS = tuple(f"{f}_key" for f in FIELDS)
+# A flight with its merge keys: what a flight table needs to absorb more contacts.
+STATE_COLUMNS = FLIGHT_COLUMNS + ("session_key", "pinned") + KEY_COLUMNS
 
 
-def _scan_groups(contacts: DataFrame) -> DataFrame:
-    """One row per address and scan time; ``contacts`` already normalized."""
+def _key(rank: int, time: Column, report: Column) -> Column:
+    return F.struct(F.lit(rank).alias("rank"), time.alias("time"), report.cast("long").alias("report"))
+
+
+def contact_points(contacts: DataFrame) -> DataFrame:
+    """One point per address and scan time from normalized contacts."""
+    last_report = {f: F.max(F.when(F.col(f).isNotNull(), F.col("report_id"))).alias(f"{f}_report") for f in FIELDS}
     latest = [F.max_by(f, F.when(F.col(f).isNotNull(), F.col("report_id"))).alias(f) for f in FIELDS]
-    return (
-        contacts.groupBy("icao_hex", "scan_time")
-        .agg(
-            F.count(F.lit(1)).alias("contacts"),
-            F.min_by("session_id", "report_id").alias("session_id"),
-            F.min("report_id").alias("first_report"),
-            *latest,
-        )
-        .select(
-            "icao_hex",
-            F.col("scan_time").alias("start"),
-            F.col("scan_time").alias("end"),
-            F.lit(1).alias("rank"),
-            "contacts",
-            "session_id",
-            "first_report",
-            *FIELDS,
-        )
+    grouped = contacts.groupBy("icao_hex", "scan_time").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.min_by("session_id", "report_id").alias("session_id"),
+        F.min("report_id").alias("first_report"),
+        *latest,
+        *last_report.values(),
+    )
+    return grouped.select(
+        "icao_hex",
+        F.col("scan_time").alias("start"),
+        F.col("scan_time").alias("end"),
+        F.lit(False).alias("pinned"),
+        "contacts",
+        "session_id",
+        _key(1, F.col("scan_time"), F.col("first_report")).alias("session_key"),
+        *FIELDS,
+        *[
+            F.when(F.col(f"{f}_report").isNotNull(), _key(1, F.col("scan_time"), F.col(f"{f}_report"))).alias(f"{f}_key")
+            for f in FIELDS
+        ],
     )
 
 
-def _stored_points(stored: DataFrame) -> DataFrame:
+def stored_points(stored: DataFrame) -> DataFrame:
+    """Stored flights as pinned intervals whose values rank below any contact."""
     return stored.select(
         "icao_hex",
         F.col("first_seen").alias("start"),
         F.col("last_seen").alias("end"),
-        F.lit(0).alias("rank"),
+        F.lit(True).alias("pinned"),
         F.lit(0).cast("long").alias("contacts"),
         "session_id",
-        F.lit(None).cast("long").alias("first_report"),
+        _key(0, F.col("first_seen"), F.lit(None)).alias("session_key"),
         *FIELDS,
+        *[F.when(F.col(f).isNotNull(), _key(0, F.col("first_seen"), F.lit(None))).alias(f"{f}_key") for f in FIELDS],
     )
 
 
-def _numbered(points: DataFrame, gap_seconds: int) -> DataFrame:
-    """Add ``flight_no`` (running count of openings) and ``opens`` per row."""
-    order = Window.partitionBy("icao_hex").orderBy("start", "rank")
+def state_points(state: DataFrame) -> DataFrame:
+    """Flights of a flight table (with merge keys) as intervals."""
+    return state.select(
+        "icao_hex",
+        F.col("first_seen").alias("start"),
+        F.col("last_seen").alias("end"),
+        "pinned",
+        F.lit(0).cast("long").alias("contacts"),
+        "session_id",
+        "session_key",
+        *FIELDS,
+        *KEY_COLUMNS,
+    )
+
+
+def number_flights(points: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Add ``opens`` and ``flight_no`` (running count of openings per address)."""
+    order = Window.partitionBy("icao_hex").orderBy("start", F.col("pinned").desc(), "session_key")
     prev_end = F.max(F.unix_micros("end")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = (F.col("rank") == 0) | prev_end.isNull() | (F.unix_micros("start") - prev_end > gap_seconds * 1_000_000)
+    opens = F.col("pinned") | prev_end.isNull() | (F.unix_micros("start") - prev_end > gap_seconds * 1_000_000)
     return points.withColumn("opens", opens).withColumn(
         "flight_no", F.sum(F.col("opens").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
 
 
-def _latest_value(f: str) -> Column:
-    return F.max_by(f, F.when(F.col(f).isNotNull(), F.struct("rank", "start"))).alias(f)
-
-
-def _flights(numbered: DataFrame) -> DataFrame:
+def collapse(numbered: DataFrame) -> DataFrame:
+    """One row per flight with its values, merge keys and contact count."""
     return numbered.groupBy("icao_hex", "flight_no").agg(
         F.min("start").alias("first_seen"),
         F.max("end").alias("last_seen"),
-        F.min_by("session_id", F.struct("start", "rank")).alias("session_id"),
+        F.min_by("session_id", "session_key").alias("session_id"),
+        F.min("session_key").alias("session_key"),
+        F.bool_or("pinned").alias("pinned"),
         F.sum("contacts").alias("contacts"),
-        (~F.bool_or(F.col("rank") == 0)).alias("is_new"),
-        *[_latest_value(f) for f in FIELDS],
+        *[F.max_by(f, F.col(f"{f}_key")).alias(f) for f in FIELDS],
+        *[F.max(f"{f}_key").alias(f"{f}_key") for f in FIELDS],
     ).withColumn("scan_time", F.col("first_seen"))
 
 
 def sessionize_flights(contacts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Flights from contacts alone, with the number of contacts in each."""
-    flights = _flights(_numbered(_scan_groups(contacts), gap_seconds))
-    return flights.select(
-        "icao_hex", "first_seen", "last_seen", "scan_time", "session_id", "contacts", *FIELDS
-    )
-
-
-def open_since(contacts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS):
-    """Earliest instant a stored flight must reach to be extended by these contacts."""
-    earliest = contacts.agg(F.min("scan_time")).first()[0]
-    if earliest is None:
-        return None
-    from datetime import timedelta
+    """Flights from normalized contacts alone, with the number of contacts in each."""
+    flights = collapse(number_flights(contact_points(contacts), gap_seconds))
+    return flights.select("icao_hex", "first_seen", "last_seen", "scan_time", "session_id", "contacts", *FIELDS)
 
-    return earliest - timedelta(seconds=gap_seconds)
 
+def _split_stored(stored: DataFrame, contacts: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """(stored flights new contacts may extend, stored flights they cannot reach).
 
-def _split_stored(stored: DataFrame, since) -> tuple[DataFrame, DataFrame | None]:
-    """(flights that may be extended, flights that cannot be)."""
-    if since is None:
-        return stored.limit(0), stored
-    return stored.where(F.col("last_seen") >= F.lit(since)), stored.where(F.col("last_seen") < F.lit(since))
+    The bound is a scalar subquery, so the split stays lazy and the history is
+    read with a plain filter; only the few open flights take part in the
+    shuffle.
+    """
+    earliest = contacts.select(F.min("scan_time").alias("t")).scalar()
+    since = F.timestamp_add("SECOND", F.lit(-gap_seconds), earliest)
+    reachable = F.coalesce(F.col("last_seen") >= since, F.lit(False))
+    return stored.where(reachable), stored.where(~reachable)
+
+
+def merged_flights(stored: DataFrame, contacts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Stored flights merged with normalized contacts, with merge keys and ``is_new``."""
+    candidates, settled = _split_stored(stored, contacts, gap_seconds)
+    points = contact_points(contacts).unionByName(stored_points(candidates))
+    merged = collapse(number_flights(points, gap_seconds)).withColumn("is_new", ~F.col("pinned"))
+    kept = stored_points(settled).select(
+        "icao_hex",
+        F.col("start").alias("first_seen"),
+        F.col("end").alias("last_seen"),
+        "session_id",
+        "session_key",
+        "pinned",
+        F.lit(0).cast("long").alias("contacts"),
+        *FIELDS,
+        *KEY_COLUMNS,
+    ).withColumn("scan_time", F.col("first_seen")).withColumn("is_new", F.lit(False))
+    return merged.drop("flight_no").unionByName(kept)
 
 
 def flight_upsert(stored: DataFrame, contacts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Stored flights merged with new contacts; ``is_new`` marks flights not stored before.
-
-    Only stored flights whose ``last_seen`` is within the gap of the earliest
-    new contact take part in the window; older ones are carried over as they
-    are, so the history is read with a pushed-down filter and never shuffled.
-    """
-    candidates, settled = _split_stored(stored, open_since(contacts, gap_seconds))
-    points = _scan_groups(contacts).unionByName(_stored_points(candidates))
-    merged = _flights(_numbered(points, gap_seconds)).select(*FLIGHT_COLUMNS, "is_new")
-    kept = settled.select(*FLIGHT_COLUMNS, F.lit(False).alias("is_new"))
-    return merged.unionByName(kept)
+    """Stored flights merged with new contacts; ``is_new`` marks flights not stored before."""
+    return merged_flights(stored, contacts, gap_seconds).select(*FLIGHT_COLUMNS, "is_new")
 
 
 def match_open_flight(stored: DataFrame, contacts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """For each contact, the first_seen of its flight and whether it opened it."""
-    candidates, _ = _split_stored(stored, open_since(contacts, gap_seconds))
-    points = _scan_groups(contacts).unionByName(_stored_points(candidates))
-    numbered = _numbered(points, gap_seconds)
+    candidates, _ = _split_stored(stored, contacts, gap_seconds)
+    points = contact_points(contacts).unionByName(stored_points(candidates))
+    numbered = number_flights(points, gap_seconds)
     per_flight = Window.partitionBy("icao_hex", "flight_no")
     groups = (
         numbered.withColumn("flight_first_seen", F.min("start").over(per_flight))
-        .where(F.col("rank") == 1)
+        .where(~F.col("pinned"))
         .select(
             "icao_hex",
             F.col("start").alias("scan_time"),
             "flight_first_seen",
             (F.col("opens") & (F.col("start") == F.col("flight_first_seen"))).alias("group_opens"),
-            "first_report",
+            F.col("session_key.report").alias("first_report"),
         )
     )
     return contacts.select("report_id", "icao_hex", "scan_time").join(groups, ["icao_hex", "scan_time"]).select(
@@ -152,3 +187,41 @@ def match_open_flight(stored: DataFrame, contacts: DataFrame, gap_seconds: int =
         "flight_first_seen",
         (F.col("group_opens") & (F.col("report_id") == F.col("first_report"))).alias("opens"),
     )
+
+
+def merge_into_state(state: DataFrame, contacts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of normalized contacts into a flight table with merge keys.
+
+    Returns ``(replaced, merged)``: the state flights the batch reaches and the
+    flights that take their place. Only flights of the batch's addresses whose
+    interval lies within the gap of the batch's time span take part, so a
+    batch costs what it touches, not what the table holds. Merging the same
+    contacts twice gives the same flights.
+    """
+    points = contact_points(contacts)
+    reach = points.groupBy("icao_hex").agg(
+        F.timestamp_add("SECOND", F.lit(-gap_seconds), F.min("start")).alias("_lo"),
+        F.timestamp_add("SECOND", F.lit(gap_seconds), F.max("end")).alias("_hi"),
+    )
+    replaced = (
+        state.join(reach, "icao_hex")
+        .where((F.col("last_seen") >= F.col("_lo")) & (F.col("first_seen") <= F.col("_hi")))
+        .select(*state.columns)
+    )
+    merged = collapse(number_flights(points.unionByName(state_points(replaced)), gap_seconds))
+    return replaced, merged.select(*STATE_COLUMNS)
+
+
+def initial_state(stored: DataFrame) -> DataFrame:
+    """A flight table with merge keys, started from stored flights."""
+    return stored_points(stored).select(
+        "icao_hex",
+        F.col("start").alias("first_seen"),
+        F.col("end").alias("last_seen"),
+        F.col("start").alias("scan_time"),
+        "session_id",
+        *FIELDS,
+        "session_key",
+        "pinned",
+        *KEY_COLUMNS,
+    ).select(*STATE_COLUMNS)

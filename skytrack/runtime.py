@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -41,3 +41,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A folder for one run of a job, unique so that runs never collide."""
     path = os.path.join(checkpoint_root(spark), "skytrack", f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+# Largest dimension (in rows) that jobs broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; a larger input is left to
+    the planner, which then shuffles both sides.
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -90,3 +90,29 @@ SESSION_GAP_SECONDS = 2 * 3600
 STATION = Station()
 THRESHOLDS = Thresholds()
 DASHBOARD = Dashboard()
+
+
+@dataclass(frozen=True)
+class ExampleParameters:
+    """Parameters of the packaged example queries.
+
+    Jobs never read the wall clock: every time-dependent query takes an
+    evaluation time. These defaults fix one, so that example runs over the
+    bundled sample tables are reproducible; pass your own for real use.
+    """
+
+    as_of: str = "2026-03-28 12:00:00"
+    flights_date: str = "2026-03-14"
+    anomalies_date: str = "2026-02-25"
+    callsign: str = "QXA100"
+    history_days: int = 7
+    search_text: str = " RcH "
+    search_type: str = "interesting_callsign"
+    sort_column: str = "altitude_ft"
+    sort_descending: bool = True
+    page: int = 3
+    rewrite_from: str = "2026-03-10"
+    rewrite_to: str = "2026-03-14"
+
+
+EXAMPLE = ExampleParameters()
