@@ -40,12 +40,19 @@ def _key(rank: int, time: Column, report: Column) -> Column:
     return F.struct(F.lit(rank).alias("rank"), time.alias("time"), report.cast("long").alias("report"))
 
 
-def contact_points(contacts: DataFrame) -> DataFrame:
-    """One point per address and scan time from normalized contacts."""
+def contact_points(contacts: DataFrame, count_contacts: bool = False) -> DataFrame:
+    """One point per address and scan time from normalized contacts.
+
+    Exact re-delivered copies of a report may still be present: every value
+    taken here is a minimum or maximum by report id, which copies cannot
+    change, so no separate de-duplication shuffle is needed. Only the
+    optional contact count has to count distinct report ids.
+    """
     last_report = {f: F.max(F.when(F.col(f).isNotNull(), F.col("report_id"))).alias(f"{f}_report") for f in FIELDS}
     latest = [F.max_by(f, F.when(F.col(f).isNotNull(), F.col("report_id"))).alias(f) for f in FIELDS]
+    count = F.count_distinct("report_id") if count_contacts else F.lit(0).cast("long")
     grouped = contacts.groupBy("icao_hex", "scan_time").agg(
-        F.count(F.lit(1)).alias("contacts"),
+        count.alias("contacts"),
         F.min_by("session_id", "report_id").alias("session_id"),
         F.min("report_id").alias("first_report"),
         *latest,
@@ -123,7 +130,7 @@ def collapse(numbered: DataFrame) -> DataFrame:
 
 def sessionize_flights(contacts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Flights from normalized contacts alone, with the number of contacts in each."""
-    flights = collapse(number_flights(contact_points(contacts), gap_seconds))
+    flights = collapse(number_flights(contact_points(contacts, count_contacts=True), gap_seconds))
     return flights.select("icao_hex", "first_seen", "last_seen", "scan_time", "session_id", "contacts", *FIELDS)
 
 

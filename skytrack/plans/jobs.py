@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+
 from skytrack.operators import analytics, anomalies, briefing, history
 from skytrack.operators.anomalies import alerts_as_log, rows_as_log, stored_as_log
 from skytrack.plans.reports import briefing_inputs_of
@@ -20,6 +21,7 @@ from skytrack.plans.workspace import Workspace
 from skytrack.settings import EXAMPLE
 from skytrack.sources import feed
 from skytrack.sources.store import FlightStore, PartitionedTable, store_root, subdir
+from skytrack.runtime import staged
 
 
 # Ingest ------------------------------------------------------------------------
@@ -118,14 +120,14 @@ def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_
         while start <= span[1]:
             end = start + timedelta(days=batch_days)
             batch_scans = scans.where((F.col("scan_time") >= F.lit(start)) & (F.col("scan_time") < F.lit(end)))
-            batch = ingested.join(batch_scans.select("session_id"), "session_id", "left_semi").checkpoint(eager=True)
+            batch = ingested.join(batch_scans.select("session_id"), "session_id", "left_semi").transform(staged)
             new_flights = flights.merge(batch)
             current = flights.flights()
             rows = anomalies.row_anomalies(batch, ws.t.address_ranges, ws.t.watch_prefixes, ["source", "origin_id", "position"])
             rows = rows.join(batch.select("source", "origin_id", "position", "session_id"), ["source", "origin_id", "position"])
-            rows = rows.checkpoint(eager=True)
+            rows = rows.transform(staged)
             ticks = batch_scans.select(F.col("scan_time").alias("tick"), "session_id")
-            alerts = history.baseline_alerts(current, ticks, batch, ws.thresholds).checkpoint(eager=True)
+            alerts = history.baseline_alerts(current, ticks, batch, ws.thresholds).transform(staged)
             new = rows_as_log(rows, ["source", "origin_id", "position"]).unionByName(alerts_as_log(alerts))
             anomaly_store.append_new(new.withColumn("detected_date", F.to_date("detected_at")), "anomaly_key")
             per_scan = (
@@ -185,7 +187,7 @@ def scan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_archive(spark: SparkSession, root: str, texts: DataFrame) -> tuple[PartitionedTable, str]:
     """Store one text per date (replacing that date) and export ``{date, report}`` as JSON."""
     archive = subdir(root, "briefings")
-    texts.select(F.col("report").alias("value"), "date").checkpoint(eager=True).write.mode("overwrite").partitionBy(
+    texts.select(F.col("report").alias("value"), "date").transform(staged).write.mode("overwrite").partitionBy(
         "date"
     ).text(archive)
     export = subdir(root, "briefings_json")
@@ -223,7 +225,7 @@ def daily_summary_upsert(spark: SparkSession, data_dir: str, root: str | None =
     """
     ws = Workspace(spark, data_dir)
     table = PartitionedTable(spark, subdir(store_root(spark, "summaries", root), "daily_summaries"), "date")
-    summary = ws.summary().checkpoint(eager=True)
+    summary = ws.summary().transform(staged)
     table.replace_partitions(summary.withColumn("report_text", F.lit("draft")))
     rewrite = summary.where(F.col("date").between(F.lit(EXAMPLE.rewrite_from).cast("date"), F.lit(EXAMPLE.rewrite_to).cast("date")))
     table.replace_partitions(
@@ -238,7 +240,7 @@ def daily_report_job(spark: SparkSession, data_dir: str, root: str | None = None
     """For every date: figures, baseline and briefing text; upsert summaries and archive texts."""
     ws = Workspace(spark, data_dir)
     root = store_root(spark, "daily", root)
-    inputs = briefing_inputs_of(ws).checkpoint(eager=True)
+    inputs = briefing_inputs_of(ws).transform(staged)
     summaries = PartitionedTable(spark, subdir(root, "daily_summaries"), "date")
     summaries.replace_partitions(
         inputs.select(
@@ -286,8 +288,8 @@ def dashboard_build(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     ws = Workspace(spark, data_dir)
     root = store_root(spark, "dashboard", root)
-    flights = ws.flights.checkpoint(eager=True)
-    anomaly_rows = ws.anomalies.checkpoint(eager=True)
+    flights = ws.flights.transform(staged)
+    anomaly_rows = ws.anomalies.transform(staged)
     recent = analytics.recent_anomalies(anomaly_rows, as_of)
     hourly = analytics.hourly_activity(flights)
     tables = {

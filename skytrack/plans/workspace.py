@@ -1,10 +1,16 @@
 """The derived datasets every report and job is built from, declared once.
 
 A :class:`Workspace` reads the landed and stored tables of one folder and
-declares, lazily and once, the datasets the queries share: clean contacts,
-merged flights, ingested contacts, row anomalies, evaluation ticks, history
-alerts and the full anomaly log. Nothing here runs a job; each query builds
-one plan from these pieces and Spark reuses their common shuffles.
+declares, once, the datasets the queries share: clean contacts, merged
+flights, ingested contacts, row anomalies, evaluation ticks, history alerts
+and the full anomaly log.
+
+Merged flights and history alerts feed many branches of one report (daily
+counts, busiest hours, baselines, regulars, ...). They are materialized once
+per workspace as Parquet tables in the shared checkpoint folder: each is
+computed once, later plans scan it (with pushed-down filters) instead of
+re-planning the sessionization, and the lineage is cut so a lost executor
+never forces a recomputation from the raw contacts.
 """
 
 from __future__ import annotations
@@ -14,11 +20,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
+from skytrack import runtime
 from skytrack.operators import analytics, anomalies, flights, history
 from skytrack.settings import SESSION_GAP_SECONDS, STATION, THRESHOLDS, Station, Thresholds
-from skytrack.sources.contacts import contact_scan
+from skytrack.sources.contacts import contact_scan, normalize
 from skytrack.sources.ingest import ingest_contacts
 from skytrack.sources.tables import Tables
+from skytrack.runtime import staged
 
 
 class Workspace:
@@ -34,6 +43,7 @@ class Workspace:
     ):
         self.spark = spark
         self.t = Tables(spark, data_dir)
+        runtime.checkpoint_root(spark)
         self.gap_seconds = gap_seconds
         self.thresholds = thresholds
         self.station = station
@@ -45,14 +55,20 @@ class Workspace:
         """Receiver contacts, each report once, address and callsign normalized."""
         return contact_scan(self.t.contact_reports)
 
+    @cached_property
+    def normalized(self) -> DataFrame:
+        """Normalized contacts with re-delivered copies still in; flights absorb them."""
+        return normalize(self.t.contact_reports)
+
     @cached_property
     def merged(self) -> DataFrame:
         """Stored flights merged with every contact, with merge keys."""
-        return flights.merged_flights(self.t.flight_log, self.contacts, self.gap_seconds)
+        return flights.merged_flights(self.t.flight_log, self.normalized, self.gap_seconds)
 
     @cached_property
     def flights(self) -> DataFrame:
-        return self.merged.select(*flights.FLIGHT_COLUMNS, "is_new")
+        """Merged flights with ``is_new``, materialized once."""
+        return self.merged.select(*flights.FLIGHT_COLUMNS, "is_new").transform(staged)
 
     @cached_property
     def ingest(self) -> DataFrame:
@@ -75,8 +91,8 @@ class Workspace:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        """History-rule rows at qualifying ticks."""
-        return history.baseline_alerts(self.flights, self.ticks, self.ingest, self.thresholds)
+        """History-rule rows at qualifying ticks, materialized once."""
+        return history.baseline_alerts(self.flights, self.ticks, self.ingest, self.thresholds).transform(staged)
 
     @cached_property
     def anomalies(self) -> DataFrame:

@@ -58,3 +58,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input
+    only once and gives later plans a columnar scan that filters and column
+    selections push into.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """``materialize`` under a generic name, for use with ``DataFrame.transform``."""
+    return materialize(df, "stage")

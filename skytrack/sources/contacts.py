@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 from skytrack.functions import hexaddr, text
 
 
-def contact_scan(contact_reports: DataFrame) -> DataFrame:
-    """Drop re-deliveries and normalize address and callsign.
-
-    Re-deliveries are exact copies sharing a ``report_id``; the de-duplication
-    is a hash aggregate with map-side combine, so copies never travel twice.
-    The address is upper-cased and otherwise kept; the callsign loses its
-    surrounding white space, blank becomes '' and null stays null.
-    """
-    return contact_reports.dropDuplicates(["report_id"]).select(
+def normalize(contact_reports: DataFrame) -> DataFrame:
+    """Upper-cased address and stripped callsign, without removing copies."""
+    return contact_reports.select(
         "report_id",
         "session_id",
         "scan_time",
@@ -29,3 +23,14 @@ def contact_scan(contact_reports: DataFrame) -> DataFrame:
         "lat",
         "lon",
     )
+
+
+def contact_scan(contact_reports: DataFrame) -> DataFrame:
+    """Drop re-deliveries and normalize address and callsign.
+
+    Re-deliveries are exact copies sharing a ``report_id``; the de-duplication
+    is a hash aggregate with map-side combine, so copies never travel twice.
+    The address is upper-cased and otherwise kept; the callsign loses its
+    surrounding white space, blank becomes '' and null stays null.
+    """
+    return normalize(contact_reports.dropDuplicates(["report_id"]))

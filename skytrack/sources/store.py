@@ -4,8 +4,9 @@ Plain Parquet has no transactions, so every write here is shaped to be safe
 to repeat:
 
 * a *replace* rewrites only the partitions present in its input (dynamic
-  partition overwrite), after staging the new content with ``checkpoint()``
-  so a partition is never read and overwritten by the same job;
+  partition overwrite), after staging the new content as a written table
+  under the shared checkpoint folder, so a partition is never read and
+  overwritten by the same job;
 * an *append* first drops rows whose key is already stored in the touched
   partitions, so retrying a batch adds nothing.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from skytrack import runtime
 from skytrack.operators import flights as fl
+from skytrack.runtime import staged
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -50,20 +52,21 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace every partition present in ``rows`` with exactly ``rows``' content."""
         runtime.configure(self.spark)
-        staged = rows.checkpoint(eager=True)
-        staged.write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
+        content = rows.transform(staged)
+        content.write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: str) -> int:
         """Append rows whose ``key`` is not yet stored in their partitions; returns rows added."""
-        staged = rows.checkpoint(eager=True)
+        pending = rows.transform(staged)
         if self.exists():
-            dates = [r[0] for r in staged.select(self.partition).distinct().collect()]
+            # The batch's partitions: one value per date, so the list stays small.
+            dates = [r[0] for r in pending.select(self.partition).distinct().collect()]
             if dates:
                 stored = self.read().where(F.col(self.partition).isin(dates)).select(self.partition, key)
-                staged = staged.join(stored, [self.partition, key], "left_anti").checkpoint(eager=True)
-        added = staged.count()
+                pending = pending.join(stored, [self.partition, key], "left_anti").transform(staged)
+        added = pending.count()
         if added:
-            staged.write.mode("append").partitionBy(self.partition).parquet(self.path)
+            pending.write.mode("append").partitionBy(self.partition).parquet(self.path)
         return added
 
 
@@ -92,8 +95,8 @@ class FlightStore:
         """Merge normalized contacts; returns the flights this batch opened."""
         current = self.table.read()
         replaced, merged = fl.merge_into_state(current.select(*fl.STATE_COLUMNS), contacts, self.gap_seconds)
-        replaced = replaced.checkpoint(eager=True)
-        merged = merged.checkpoint(eager=True)
+        replaced = replaced.transform(staged)
+        merged = merged.transform(staged)
         touched = (
             replaced.select(F.to_date("first_seen").alias(self.PARTITION))
             .unionByName(merged.select(F.to_date("first_seen").alias(self.PARTITION)))
