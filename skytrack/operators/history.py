@@ -258,28 +258,29 @@ def baseline_alerts(
 def missing_regular_digest(alerts: DataFrame, shown: int = DASHBOARD.missing_shown) -> DataFrame:
     """Per tick: how many regulars are missing, the first few callsigns and how many more.
 
-    Only the first ``shown`` callsigns of a tick are ever gathered into one
-    row; the rest are counted.
+    Names are counted with a distinct count and ranked with a window whose
+    ``<= shown`` limit Spark applies before the shuffle, so only ``shown``
+    names per tick ever travel or meet in one row.
     """
     missing = alerts.where(F.col("anomaly_type") == MISSING_REGULAR)
-    counts = missing.groupBy("tick").agg(F.count(F.lit(1)).alias("n_missing"))
-    names = missing.where(F.col("callsign").isNotNull() & (F.col("callsign") != "")).select("tick", "callsign").distinct()
-    ranked = names.withColumn("_n", F.row_number().over(Window.partitionBy("tick").orderBy("callsign")))
-    listed = ranked.groupBy("tick").agg(
-        F.array_join(
-            F.transform(
-                F.sort_array(F.collect_list(F.when(F.col("_n") <= shown, F.struct("_n", "callsign")))),
-                lambda s: s["callsign"],
-            ),
-            ", ",
-        ).alias("_names"),
-        F.greatest(F.max("_n") - shown, F.lit(0)).alias("_more"),
+    named = F.col("callsign").isNotNull() & (F.col("callsign") != "")
+    counts = missing.groupBy("tick").agg(
+        F.count(F.lit(1)).alias("n_missing"),
+        F.count_distinct(F.when(named, F.col("callsign"))).alias("_names"),
     )
+    names = missing.where(named).select("tick", "callsign").distinct()
+    first = names.withColumn("_n", F.row_number().over(Window.partitionBy("tick").orderBy("callsign"))).where(
+        F.col("_n") <= shown
+    )
+    listed = first.groupBy("tick").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_n", "callsign"))), lambda s: s["callsign"]), ", ").alias("_shown")
+    )
+    more = F.col("_names") - F.least(F.col("_names"), F.lit(shown))
     return counts.join(listed, "tick", "left").select(
         "tick",
         "n_missing",
         F.concat(
-            F.coalesce("_names", F.lit("")),
-            F.when(F.col("_more") > 0, F.format_string(", +%d more", F.col("_more"))).otherwise(F.lit("")),
+            F.coalesce("_shown", F.lit("")),
+            F.when(more > 0, F.format_string(", +%d more", more)).otherwise(F.lit("")),
         ).alias("shown"),
     )

@@ -43,7 +43,16 @@ def _element(vec: Column, index: int, kind: str) -> Column:
 
 
 def _parsed(snapshots: DataFrame) -> DataFrame:
-    return snapshots.dropDuplicates(["snapshot_id"]).select(
+    """Each snapshot once, its payload parsed.
+
+    Payloads are few but large and costly to parse, so the copies are
+    removed after an explicit repartition on the snapshot id into the
+    configured number of shuffle partitions: the adaptive planner keeps that
+    count instead of coalescing the small shuffle into one task, and the
+    parse runs in parallel. The de-duplication then needs no further shuffle.
+    """
+    parts = int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return snapshots.repartition(parts, "snapshot_id").dropDuplicates(["snapshot_id"]).select(
         "snapshot_id",
         "session_id",
         "scan_time",
