@@ -6,11 +6,13 @@ flights, ingested contacts, row anomalies, evaluation ticks, history alerts
 and the full anomaly log.
 
 Merged flights and history alerts feed many branches of one report (daily
-counts, busiest hours, baselines, regulars, ...). They are materialized once
-per workspace as Parquet tables in the shared checkpoint folder: each is
+counts, busiest hours, baselines, regulars, ...) and most reports. They are
+materialized as Parquet tables in the shared checkpoint folder: each is
 computed once, later plans scan it (with pushed-down filters) instead of
 re-planning the sessionization, and the lineage is cut so a lost executor
-never forces a recomputation from the raw contacts.
+never forces a recomputation from the raw contacts. Within one Spark
+application a materialization is reused by every workspace over the same
+input files (same paths, sizes and modification times) and parameters.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ from skytrack.settings import SESSION_GAP_SECONDS, STATION, THRESHOLDS, Station,
 from skytrack.sources.contacts import contact_scan, normalize
 from skytrack.sources.ingest import ingest_contacts
 from skytrack.sources.tables import Tables
-from skytrack.runtime import staged
 
 
 class Workspace:
@@ -65,10 +66,18 @@ class Workspace:
         """Stored flights merged with every contact, with merge keys."""
         return flights.merged_flights(self.t.flight_log, self.normalized, self.gap_seconds)
 
+    def _inputs(self, *tables: str) -> tuple:
+        return (self.t.data_dir, self.gap_seconds, self.thresholds, self.station, self.t.signature(*tables))
+
     @cached_property
     def flights(self) -> DataFrame:
-        """Merged flights with ``is_new``, materialized once."""
-        return self.merged.select(*flights.FLIGHT_COLUMNS, "is_new").transform(staged)
+        """Merged flights with ``is_new``, materialized once per input state."""
+        return runtime.materialize_once(
+            self.spark,
+            ("flights",) + self._inputs("contact_reports", "flight_log"),
+            lambda: self.merged.select(*flights.FLIGHT_COLUMNS, "is_new"),
+            "flights",
+        )
 
     @cached_property
     def ingest(self) -> DataFrame:
@@ -91,8 +100,13 @@ class Workspace:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        """History-rule rows at qualifying ticks, materialized once."""
-        return history.baseline_alerts(self.flights, self.ticks, self.ingest, self.thresholds).transform(staged)
+        """History-rule rows at qualifying ticks, materialized once per input state."""
+        return runtime.materialize_once(
+            self.spark,
+            ("alerts",) + self._inputs("contact_reports", "flight_log", "scan_log", "state_snapshots"),
+            lambda: history.baseline_alerts(self.flights, self.ticks, self.ingest, self.thresholds),
+            "alerts",
+        )
 
     @cached_property
     def anomalies(self) -> DataFrame:

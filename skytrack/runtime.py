@@ -73,6 +73,55 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Materialized datasets of this process, by Spark application and key.
+_MATERIALIZED: dict[tuple, str] = {}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def files_signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, size, modification time) of every file under the given paths.
+
+    Two equal signatures mean the inputs were not rewritten in between.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(conf)
+        if not fs.exists(hadoop_path):
+            found.append((path, -1, -1))
+            continue
+        files = fs.listFiles(hadoop_path, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def materialize_once(spark: SparkSession, key: tuple, build, name: str) -> DataFrame:
+    """Materialize ``build()`` once per Spark application and ``key``.
+
+    ``key`` must include everything the dataset depends on (for example the
+    input files' signature and the parameters). A later call with an equal
+    key reads the written table again instead of recomputing it; a missing
+    table is rebuilt.
+    """
+    full_key = (spark.sparkContext.applicationId,) + tuple(key)
+    path = _MATERIALIZED.get(full_key)
+    if path is not None and path_exists(spark, path):
+        return spark.read.parquet(path)
+    path = run_folder(spark, name)
+    build().write.parquet(path)
+    _MATERIALIZED[full_key] = path
+    return spark.read.parquet(path)
+
+
 def staged(df: DataFrame) -> DataFrame:
     """``materialize`` under a generic name, for use with ``DataFrame.transform``."""
     return materialize(df, "stage")

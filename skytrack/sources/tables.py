@@ -28,6 +28,11 @@ class Tables:
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def signature(self, *names: str) -> tuple:
+        """Files, sizes and modification times of the named tables (all by default)."""
+        names = names or tuple(sorted(schemas.TABLES))
+        return runtime.files_signature(self.spark, [os.path.join(self.data_dir, f"{n}.parquet") for n in names])
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
