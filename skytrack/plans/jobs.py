@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-from skytrack.operators import analytics, anomalies, briefing, history
+from skytrack.operators import analytics, anomalies, history
 from skytrack.operators.anomalies import alerts_as_log, rows_as_log, stored_as_log
 from skytrack.plans.reports import briefing_inputs_of
 from skytrack.plans.workspace import Workspace
+from skytrack.runtime import staged
 from skytrack.settings import EXAMPLE
 from skytrack.sources import feed
+from skytrack.sources.archive import notable_events_scan
 from skytrack.sources.store import FlightStore, PartitionedTable, store_root, subdir
-from skytrack.runtime import staged
 
 
 # Ingest ------------------------------------------------------------------------
@@ -302,7 +303,7 @@ def dashboard_build(spark: SparkSession, data_dir: str, root: str | None = None,
         "recent_anomalies": recent,
         "anomaly_rate": analytics.anomaly_rate(anomaly_rows, as_of),
         "anomaly_types": analytics.anomaly_types(recent),
-        "notable_events_scan": briefing_notable(ws),
+        "notable_events_scan": notable_events_scan(ws.t.notable_events),
     }
     counts = []
     for name, df in tables.items():
@@ -312,9 +313,3 @@ def dashboard_build(spark: SparkSession, data_dir: str, root: str | None = None,
     manifest = subdir(root, "manifest")
     spark.createDataFrame(counts, "table_name string, rows long").coalesce(1).write.mode("overwrite").parquet(manifest)
     return spark.read.parquet(manifest)
-
-
-def briefing_notable(ws: Workspace) -> DataFrame:
-    from skytrack.sources.archive import notable_events_scan
-
-    return notable_events_scan(ws.t.notable_events)

@@ -12,14 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrack.operators import analytics, briefing, classify, flights, history, rules
-from skytrack.operators.anomalies import row_anomalies
 from skytrack.plans.workspace import Workspace
 from skytrack.settings import EXAMPLE
 from skytrack.sources import archive, feed, ingest
 
-ANOMALY_ROW_COLUMNS = ("report_id", "icao_hex", "callsign", "anomaly_type", "detected_at", "altitude_ft", "description")
-
-
 # Sources ---------------------------------------------------------------------
 
 
