@@ -261,13 +261,16 @@ def status_job(spark: SparkSession, data_dir: str, as_of: str = EXAMPLE.as_of, k
     ws = Workspace(spark, data_dir)
     figures = analytics.status_figures(ws.flights, ws.anomalies, ws.baseline, as_of)
     _, day_anomalies = analytics.day_so_far(ws.flights, ws.anomalies, as_of)
-    newest = [F.col("detected_at").desc(), F.col("icao_hex").asc(), F.col("anomaly_type").asc(), F.col("callsign").asc()]
-    latest = day_anomalies.orderBy(*newest).limit(keep).select(
-        F.row_number().over(Window.orderBy(*newest)).alias("_n"), "detected_at", "icao_hex", "callsign", "anomaly_type", "description"
-    )
-    n = F.count(F.lit(1)).over(Window.partitionBy())
-    latest = latest.select(
-        (n - F.col("_n") + 1).cast("int").alias("rank"), "detected_at", "icao_hex", "callsign", "anomaly_type",
+    # One order over the day's anomalies: time, then address, type and callsign
+    # ascending. The latest ``keep`` are its last rows, listed in that order.
+    keys = ["detected_at", "icao_hex", "anomaly_type", "callsign"]
+    ascending = [F.col(k).asc() for k in keys]
+    latest = day_anomalies.orderBy(*[F.col(k).desc() for k in keys]).limit(keep).select(
+        F.row_number().over(Window.orderBy(*ascending)).cast("int").alias("rank"),
+        "detected_at",
+        "icao_hex",
+        "callsign",
+        "anomaly_type",
         F.substring("description", 1, cut).alias("description"),
     )
     return figures.join(latest, F.lit(True), "left").select(
