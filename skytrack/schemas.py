@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -119,6 +120,48 @@ ANOMALY = _schema(
     ("scan_time", TimestampType(), True),
 )
 
+# The anomaly store: the log's columns, where a row came from, its key and date partition.
+ANOMALY_STORE = _schema(
+    ("origin", StringType(), False),
+    ("icao_hex", StringType(), False),
+    ("callsign", StringType(), True),
+    ("anomaly_type", StringType(), False),
+    ("description", StringType(), True),
+    ("detected_at", TimestampType(), False),
+    ("altitude_ft", IntegerType(), True),
+    ("scan_time", TimestampType(), True),
+    ("anomaly_key", LongType(), False),
+    ("detected_date", DateType(), False),
+)
+
+_VALUE_KEY = StructType(
+    [StructField("rank", IntegerType(), False), StructField("time", TimestampType(), True), StructField("report", LongType(), True)]
+)
+
+# The flight store: a flight with the merge keys that let it absorb more contacts.
+FLIGHT_STATE = _schema(
+    ("icao_hex", StringType(), False),
+    ("first_seen", TimestampType(), False),
+    ("last_seen", TimestampType(), False),
+    ("scan_time", TimestampType(), False),
+    ("session_id", StringType(), True),
+    ("callsign", StringType(), True),
+    ("altitude_ft", IntegerType(), True),
+    ("speed_kts", DoubleType(), True),
+    ("heading_deg", DoubleType(), True),
+    ("lat", DoubleType(), True),
+    ("lon", DoubleType(), True),
+    ("session_key", _VALUE_KEY, True),
+    ("pinned", BooleanType(), True),
+    ("callsign_key", _VALUE_KEY, True),
+    ("altitude_ft_key", _VALUE_KEY, True),
+    ("speed_kts_key", _VALUE_KEY, True),
+    ("heading_deg_key", _VALUE_KEY, True),
+    ("lat_key", _VALUE_KEY, True),
+    ("lon_key", _VALUE_KEY, True),
+    ("start_date", DateType(), False),
+)
+
 DAILY_SUMMARY = _schema(
     ("date", DateType(), False),
     ("total_aircraft", LongType(), True),

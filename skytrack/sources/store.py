@@ -47,8 +47,15 @@ class PartitionedTable:
             if self.schema is None:
                 raise FileNotFoundError(self.path)
             return self.spark.createDataFrame([], self.schema)
+        if self.schema is not None:
+            return self.spark.read.schema(self.schema).parquet(self.path)
         return self.spark.read.parquet(self.path)
 
+    def create_if_absent(self) -> None:
+        """Create the table folder, empty, so that readers see an empty table."""
+        if not self.exists():
+            self.spark.createDataFrame([], self.schema).write.partitionBy(self.partition).parquet(self.path)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace every partition present in ``rows`` with exactly ``rows``' content."""
         runtime.configure(self.spark)
@@ -117,6 +124,27 @@ class FlightStore:
         return self.table.read().select(*fl.FLIGHT_COLUMNS, (~F.col("pinned")).alias("is_new"))
 
 
+def init_store(spark: SparkSession, root: str) -> dict[str, PartitionedTable]:
+    """Create the flight, anomaly and daily-summary tables under ``root`` if absent.
+
+    An empty store then reads as three empty tables with their declared
+    schemas, and existing tables are left as they are.
+    """
+    from skytrack import schemas
+
+    declared = {
+        "flights": (FlightStore.PARTITION, schemas.FLIGHT_STATE),
+        "anomalies": ("detected_date", schemas.ANOMALY_STORE),
+        "daily_summaries": ("date", schemas.DAILY_SUMMARY),
+    }
+    tables = {}
+    for name, (partition, schema) in declared.items():
+        table = PartitionedTable(spark, subdir(root, name), partition, schema)
+        table.create_if_absent()
+        tables[name] = table
+    return tables
+
+
 def store_root(spark: SparkSession, job: str, root: str | None = None) -> str:
     """``root`` if given, else a fresh folder for this run under the shared checkpoint folder."""
     return root or runtime.run_folder(spark, job)

@@ -70,3 +70,13 @@ def test_status_job_lists_latest_five_oldest_first(spark, sample_dir):
     snapshot = reports.status_snapshot(spark, sample_dir).first()
     assert all(r.flights == snapshot.flights and r.anomalies == snapshot.anomalies for r in rows)
     assert all(r.description is None or len(r.description) <= 80 for r in rows)
+
+
+def test_empty_store_reads_as_empty_tables(spark):
+    from skytrack.sources.store import init_store
+
+    root = tempfile.mkdtemp(prefix="store-")
+    tables = init_store(spark, root)
+    assert {name: t.read().count() for name, t in tables.items()} == {"flights": 0, "anomalies": 0, "daily_summaries": 0}
+    assert "callsign_key" in tables["flights"].read().columns
+    init_store(spark, root)  # a second call leaves the tables as they are
