@@ -27,6 +27,12 @@ CASES = [
     ("latest_daily_anomalies", "latest_anomalies_per_date"),
     ("table_search", "anomaly_text_search"),
     ("notable_events_scan", "ranked_notable_events"),
+    ("baseline_comparison", "baseline_against_average"),
+    ("traffic_deviation", "traffic_deviations"),
+    ("match_open_flight", "contact_flight_matches"),
+    ("activity_intensity", "hourly_intensity"),
+    ("anomaly_digest", "stored_anomaly_texts"),
+    ("extract_headlines", "archive_headlines"),
 ]
 
 
