@@ -33,6 +33,9 @@ CASES = [
     ("activity_intensity", "hourly_intensity"),
     ("anomaly_digest", "stored_anomaly_texts"),
     ("extract_headlines", "archive_headlines"),
+    ("flight_digest", "flight_texts"),
+    ("extract_summaries", "archive_summaries"),
+    ("briefing_archive_scan", "dated_briefings"),
 ]
 
 
@@ -54,3 +57,27 @@ def test_flight_upsert_matches_reference_sql(spark, sample_dir):
     from skytrack.plans.workspace import Workspace
 
     assert_same(Workspace(spark, sample_dir).flights, duck(sample_dir), reference.load("flight_upsert"))
+
+
+def test_row_rules_match_reference_sql(spark, sample_dir):
+    fired = reports.detect_anomalies(spark, sample_dir).select("report_id", "rule_no", "anomaly_type")
+    assert_same(fired, duck(sample_dir), reference.load("fired_rules"))
+
+
+def test_rolling_baseline_matches_reference_sql(spark, sample_dir):
+    got = {r.date: (r.avg_daily, r.days_sampled, dict(r.daily_counts or {})) for r in reports.rolling_baseline(spark, sample_dir).collect()}
+    con = duck(sample_dir)
+    sql = (
+        "WITH f AS (" + reference.load("merged_flights") + "), counts AS (SELECT first_seen::DATE AS d, count(*) AS n FROM f GROUP BY 1) "
+        "SELECT dates.date, c.d, c.n FROM (" + reference.load("flight_dates") + ") dates "
+        "LEFT JOIN counts c ON c.d BETWEEN dates.date - 7 AND dates.date - 1"
+    )
+    want = {}
+    for date, d, n in con.execute(sql).fetchall():
+        want.setdefault(date, {})
+        if d is not None:
+            want[date][d] = n
+    assert sorted(got) == sorted(want)
+    for date, counts in want.items():
+        avg = sum(counts.values()) / len(counts) if counts else 0.0
+        assert got[date][1] == len(counts) and abs(got[date][0] - avg) < 1e-9 and got[date][2] == counts
