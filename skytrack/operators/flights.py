@@ -45,12 +45,12 @@ def contact_points(contacts: DataFrame, count_contacts: bool = False) -> DataFra
 
     Exact re-delivered copies of a report may still be present: every value
     taken here is a minimum or maximum by report id, which copies cannot
-    change, so no separate de-duplication shuffle is needed. Only the
-    optional contact count has to count distinct report ids.
+    change, so no separate de-duplication shuffle is needed. The optional
+    contact count counts rows, so it needs one row per report.
     """
     last_report = {f: F.max(F.when(F.col(f).isNotNull(), F.col("report_id"))).alias(f"{f}_report") for f in FIELDS}
     latest = [F.max_by(f, F.when(F.col(f).isNotNull(), F.col("report_id"))).alias(f) for f in FIELDS]
-    count = F.count_distinct("report_id") if count_contacts else F.lit(0).cast("long")
+    count = F.count(F.lit(1)) if count_contacts else F.lit(0).cast("long")
     grouped = contacts.groupBy("icao_hex", "scan_time").agg(
         count.alias("contacts"),
         F.min_by("session_id", "report_id").alias("session_id"),
@@ -129,7 +129,7 @@ def collapse(numbered: DataFrame) -> DataFrame:
 
 
 def sessionize_flights(contacts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Flights from normalized contacts alone, with the number of contacts in each."""
+    """Flights from normalized contacts (one row per report), with the number of contacts in each."""
     flights = collapse(number_flights(contact_points(contacts, count_contacts=True), gap_seconds))
     return flights.select("icao_hex", "first_seen", "last_seen", "scan_time", "session_id", "contacts", *FIELDS)
 
