@@ -59,7 +59,7 @@ def flight_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -
     store = FlightStore(spark, subdir(store_root(spark, "flights", root), "flights"), ws.gap_seconds)
     store.initialize(ws.t.flight_log)
     store.merge(ws.contacts)
-    return store.flights()
+    return store.flights().drop(FlightStore.PARTITION)
 
 
 def anomaly_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -123,7 +123,9 @@ def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_
             batch_scans = scans.where((F.col("scan_time") >= F.lit(start)) & (F.col("scan_time") < F.lit(end)))
             batch = ingested.join(batch_scans.select("session_id"), "session_id", "left_semi").transform(staged)
             new_flights = flights.merge(batch)
-            current = flights.flights()
+            # The history rules look back one baseline window before the batch's first date.
+            reach = max(ws.thresholds.baseline_days, ws.thresholds.regular_window_days) + 1
+            current = flights.flights_started_between((start - timedelta(days=reach)).date(), end.date())
             rows = anomalies.row_anomalies(batch, ws.t.address_ranges, ws.t.watch_prefixes, ["source", "origin_id", "position"])
             rows = rows.join(batch.select("source", "origin_id", "position", "session_id"), ["source", "origin_id", "position"])
             rows = rows.transform(staged)

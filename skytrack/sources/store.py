@@ -14,6 +14,7 @@ to repeat:
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,18 +100,34 @@ class FlightStore:
         return self.table.read().select(*fl.STATE_COLUMNS)
 
     def merge(self, contacts: DataFrame) -> DataFrame:
-        """Merge normalized contacts; returns the flights this batch opened."""
-        current = self.table.read()
-        replaced, merged = fl.merge_into_state(current.select(*fl.STATE_COLUMNS), contacts, self.gap_seconds)
+        """Merge normalized contacts; returns the flights this batch opened.
+
+        Only flights whose span comes within the gap of the batch's time span
+        are read: the bounds are pushed into the Parquet scan, where row-group
+        statistics skip flights that ended long before (whatever their start
+        partition). The rewrite then touches only the start dates of the
+        flights replaced or produced, named explicitly for partition pruning.
+        """
+        span = contacts.agg(F.min("scan_time"), F.max("scan_time")).first()
+        if span[0] is None:
+            return self.table.read().select(*fl.STATE_COLUMNS).limit(0)
+        gap = timedelta(seconds=self.gap_seconds)
+        near = self.table.read().where(
+            (F.col("last_seen") >= F.lit(span[0] - gap)) & (F.col("first_seen") <= F.lit(span[1] + gap))
+        )
+        replaced, merged = fl.merge_into_state(near.select(*fl.STATE_COLUMNS), contacts, self.gap_seconds)
         replaced = replaced.transform(staged)
         merged = merged.transform(staged)
-        touched = (
-            replaced.select(F.to_date("first_seen").alias(self.PARTITION))
-            .unionByName(merged.select(F.to_date("first_seen").alias(self.PARTITION)))
+        touched = [
+            r[0]
+            for r in replaced.select(F.to_date("first_seen").alias("d"))
+            .unionByName(merged.select(F.to_date("first_seen").alias("d")))
             .distinct()
-        )
+            .collect()
+        ]
         kept = (
-            current.join(touched, self.PARTITION, "left_semi")
+            self.table.read()
+            .where(F.col(self.PARTITION).isin(touched))
             .join(replaced.select("icao_hex", "first_seen"), ["icao_hex", "first_seen"], "left_anti")
         )
         content = kept.select(*fl.STATE_COLUMNS, self.PARTITION).unionByName(
@@ -119,9 +136,13 @@ class FlightStore:
         self.table.replace_partitions(content)
         return merged.join(replaced.select("icao_hex", "first_seen"), ["icao_hex", "first_seen"], "left_anti")
 
+    def flights_started_between(self, first: date, last: date) -> DataFrame:
+        """Flights whose start date lies in ``[first, last]``, read by partition."""
+        return self.flights().where(F.col(self.PARTITION).between(F.lit(first), F.lit(last)))
+
     def flights(self) -> DataFrame:
         """The stored flights as a flights table; ``is_new`` marks flights not pinned from history."""
-        return self.table.read().select(*fl.FLIGHT_COLUMNS, (~F.col("pinned")).alias("is_new"))
+        return self.table.read().select(*fl.FLIGHT_COLUMNS, (~F.col("pinned")).alias("is_new"), self.PARTITION)
 
 
 def init_store(spark: SparkSession, root: str) -> dict[str, PartitionedTable]:

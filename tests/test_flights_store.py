@@ -60,3 +60,12 @@ def test_match_open_flight_agrees_with_flights(spark, sample_dir):
     assert matched.join(starts, ["icao_hex", "flight_first_seen"], "left_anti").count() == 0
     new = ws.flights.where("is_new").count()
     assert matched.where("opens").count() == new
+
+
+def test_stream_refresh_ends_at_the_batch_summary(spark, sample_dir):
+    from skytrack.plans import reports
+
+    root = tempfile.mkdtemp(prefix="refresh-")
+    got = sorted(tuple(r) for r in scan_stream.stream_refresh_aggregates(spark, sample_dir, root=root).collect())
+    want = sorted(tuple(r) for r in reports.daily_summary(spark, sample_dir).collect())
+    assert got == want
