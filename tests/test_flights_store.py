@@ -69,3 +69,20 @@ def test_stream_refresh_ends_at_the_batch_summary(spark, sample_dir):
     got = sorted(tuple(r) for r in scan_stream.stream_refresh_aggregates(spark, sample_dir, root=root).collect())
     want = sorted(tuple(r) for r in reports.daily_summary(spark, sample_dir).collect())
     assert got == want
+
+
+def test_long_running_stream_processes_new_files(spark, sample_dir):
+    ws = Workspace(spark, sample_dir)
+    landing = tempfile.mkdtemp(prefix="landing-live-")
+    root = tempfile.mkdtemp(prefix="live-")
+    raw = ws.t.contact_reports.withColumn("_half", F.dayofmonth("received_at") % 2)
+    raw.where("_half = 0").drop("_half").write.parquet(os.path.join(landing, "a"))
+    query = scan_stream.start_scan_stream(spark, sample_dir, root, landing + "/*", every="1 second")
+    try:
+        query.processAllAvailable()
+        raw.where("_half = 1").drop("_half").write.parquet(os.path.join(landing, "b"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = rows(spark.read.parquet(os.path.join(root, "flights")).select(*COLUMNS))
+    assert got == rows(ws.flights)
