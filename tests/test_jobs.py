@@ -80,3 +80,14 @@ def test_empty_store_reads_as_empty_tables(spark):
     assert {name: t.read().count() for name, t in tables.items()} == {"flights": 0, "anomalies": 0, "daily_summaries": 0}
     assert "callsign_key" in tables["flights"].read().columns
     init_store(spark, root)  # a second call leaves the tables as they are
+
+
+def test_ingest_rerun_leaves_the_table_unchanged(spark, sample_dir):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    first = sorted(tuple(r) for r in jobs.ingest_contacts(spark, sample_dir, root=root).collect())
+    again = sorted(tuple(r) for r in jobs.ingest_contacts(spark, sample_dir, root=root).collect())
+    assert first == again
+    keys = spark.read.parquet(os.path.join(root, "contacts")).select("source", "origin_id", "position")
+    assert keys.count() == keys.distinct().count()
+    quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
+    assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {"unparseable", "short_vector"}
