@@ -20,7 +20,7 @@ UNKNOWN_CLASS = "unknown"
 UNKNOWN_COUNTRY = "Unknown"
 
 
-def _bounded_ranges(ranges: DataFrame) -> list | None:
+def _bounded_ranges(ranges: DataFrame, max_inline: int = MAX_INLINE_RANGES) -> list | None:
     rows = (
         ranges.select(
             "range_id",
@@ -30,10 +30,10 @@ def _bounded_ranges(ranges: DataFrame) -> list | None:
             hexaddr.parse(F.upper("low_hex")).alias("low"),
             hexaddr.parse(F.upper("high_hex")).alias("high"),
         )
-        .limit(MAX_INLINE_RANGES + 1)
+        .limit(max_inline + 1)
         .collect()
     )
-    if len(rows) > MAX_INLINE_RANGES:
+    if len(rows) > max_inline:
         return None
     return sorted(rows, key=lambda r: (r.priority, r.range_id))
 
@@ -83,9 +83,9 @@ def _joined_classes(df: DataFrame, ranges: DataFrame, address: str) -> DataFrame
     )
 
 
-def with_address_class(df: DataFrame, ranges: DataFrame, address: str = "icao_hex") -> DataFrame:
+def with_address_class(df: DataFrame, ranges: DataFrame, address: str = "icao_hex", max_inline: int = MAX_INLINE_RANGES) -> DataFrame:
     """Add ``aircraft_class`` and ``country`` for the address column."""
-    rows = _bounded_ranges(ranges)
+    rows = _bounded_ranges(ranges, max_inline)
     if rows is None:
         return _joined_classes(df, ranges, address)
     cls = _class_expression(hexaddr.parse(F.col(address)), rows)
@@ -94,7 +94,7 @@ def with_address_class(df: DataFrame, ranges: DataFrame, address: str = "icao_he
     ).drop("_class")
 
 
-def classify_address(contacts: DataFrame, ranges: DataFrame) -> DataFrame:
+def classify_address(contacts: DataFrame, ranges: DataFrame, max_inline: int = MAX_INLINE_RANGES) -> DataFrame:
     """One row per distinct upper-cased address with its class and country."""
     addresses = contacts.select(hexaddr.normalize(F.col("icao_hex")).alias("icao_hex")).distinct()
-    return with_address_class(addresses, ranges).select("icao_hex", "aircraft_class", "country")
+    return with_address_class(addresses, ranges, max_inline=max_inline).select("icao_hex", "aircraft_class", "country")

@@ -28,10 +28,10 @@ def _watched_inline(callsign: Column, prefixes: list[str]) -> Column:
     return callsign.isNotNull() & (callsign != "") & hit
 
 
-def with_watch_flag(contacts: DataFrame, watch_prefixes: DataFrame, keys: list[str]) -> DataFrame:
+def with_watch_flag(contacts: DataFrame, watch_prefixes: DataFrame, keys: list[str], max_inline: int = MAX_INLINE_PREFIXES) -> DataFrame:
     """Add ``watched``: the upper-cased callsign starts with a watched prefix."""
-    rows = watch_prefixes.select("prefix").limit(MAX_INLINE_PREFIXES + 1).collect()
-    if len(rows) <= MAX_INLINE_PREFIXES:
+    rows = watch_prefixes.select("prefix").limit(max_inline + 1).collect()
+    if len(rows) <= max_inline:
         prefixes = sorted({r.prefix.upper() for r in rows if r.prefix})
         return contacts.withColumn("watched", _watched_inline(F.col("callsign"), prefixes))
     # Large watch list: join every leading substring of a callsign to the list.

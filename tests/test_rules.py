@@ -60,3 +60,23 @@ def test_classify_counts_each_address_once(spark, dims):
     df = spark.createDataFrame([("ae1234",), ("AE1234",), ("zz",), ("C3FFFF",)], "icao_hex string")
     got = {r.icao_hex: (r.aircraft_class, r.country) for r in classify_address(df, dims[0]).collect()}
     assert got == {"AE1234": ("military", "US Military"), "ZZ": ("unknown", "Unknown"), "C3FFFF": ("foreign", "Canada")}
+
+
+def test_range_join_path_matches_inline_path(spark, sample_dir):
+    contacts = spark.read.parquet(f"{sample_dir}/contact_reports.parquet")
+    ranges = spark.read.parquet(f"{sample_dir}/address_ranges.parquet")
+    inline = sorted(tuple(r) for r in classify_address(contacts, ranges).collect())
+    joined = sorted(tuple(r) for r in classify_address(contacts, ranges, max_inline=0).collect())
+    assert inline == joined
+
+
+def test_prefix_join_path_matches_inline_path(spark, sample_dir):
+    from skytrack.operators.rules import with_watch_flag
+    from skytrack.sources.contacts import contact_scan
+
+    contacts = contact_scan(spark.read.parquet(f"{sample_dir}/contact_reports.parquet")).select("report_id", "callsign")
+    prefixes = spark.read.parquet(f"{sample_dir}/watch_prefixes.parquet")
+    inline = sorted(tuple(r) for r in with_watch_flag(contacts, prefixes, ["report_id"]).collect())
+    joined = sorted(tuple(r) for r in with_watch_flag(contacts, prefixes, ["report_id"], max_inline=0).collect())
+    assert inline == joined
+    assert any(r[2] for r in inline)
