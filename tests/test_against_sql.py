@@ -36,6 +36,13 @@ CASES = [
     ("flight_digest", "flight_texts"),
     ("extract_summaries", "archive_summaries"),
     ("briefing_archive_scan", "dated_briefings"),
+    ("geofence_feed", "geofenced_vectors"),
+    ("baseline_alerts", "history_alerts"),
+    ("daily_summary", "daily_figures"),
+    ("daily_traffic", "lookback_traffic"),
+    ("anomaly_rate", "lookback_rate"),
+    ("summary_stats", "lookback_headline"),
+    ("status_snapshot", "day_so_far"),
 ]
 
 
