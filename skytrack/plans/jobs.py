@@ -150,11 +150,11 @@ def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_
                 .withColumn("refresh", (F.col("new_flights") > 0) | (F.col("row_anomalies") > 0))
                 .withColumn("scan_date", F.to_date("scan_time"))
             )
-            stats.replace_partitions(per_scan)
+            stats.replace_partitions(per_scan, stage=False)
             last = batch_scans.agg(F.max("scan_time")).first()[0]
             if last is not None:
                 progress.replace_partitions(
-                    spark.createDataFrame([(last, "scan_job")], "last_scan_time timestamp, run string")
+                    spark.createDataFrame([(last, "scan_job")], "last_scan_time timestamp, run string"), stage=False
                 )
             start = end
     return stats.read().drop("scan_date")

@@ -57,10 +57,14 @@ class PartitionedTable:
         if not self.exists():
             self.spark.createDataFrame([], self.schema).write.partitionBy(self.partition).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace every partition present in ``rows`` with exactly ``rows``' content."""
+    def replace_partitions(self, rows: DataFrame, stage: bool = True) -> None:
+        """Replace every partition present in ``rows`` with exactly ``rows``' content.
+
+        ``stage`` writes the content aside first; it is needed whenever the
+        content is computed from this table itself.
+        """
         runtime.configure(self.spark)
-        content = rows.transform(staged)
+        content = rows.transform(staged) if stage else rows
         content.write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: str) -> int:
