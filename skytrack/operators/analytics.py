@@ -22,6 +22,7 @@ from skytrack.settings import ALTITUDE_BANDS, DASHBOARD, Dashboard
 
 
 def as_timestamp(as_of: str | datetime) -> Column:
+    """Evaluation time as a timestamp literal."""
     return F.lit(as_of if isinstance(as_of, datetime) else datetime.fromisoformat(as_of)).cast("timestamp")
 
 
@@ -45,12 +46,14 @@ def _busiest(counts_by_hour: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def hour_counts(flights: DataFrame) -> DataFrame:
+    """Flight starts per (UTC start date, hour)."""
     return flights.groupBy(start_date().alias("date"), F.hour("first_seen").alias("hour")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
 def busiest_hour(flights: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per date of ``dates``, the hour with most starts and its count; null and 0 without flights."""
     per_date = _busiest(hour_counts(flights), ["date"])
     return dates.join(per_date, "date", "left").select(
         "date",
@@ -60,12 +63,14 @@ def busiest_hour(flights: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def daily_figures(flights: DataFrame) -> DataFrame:
+    """Flights started and distinct addresses per start date."""
     return flights.groupBy(start_date().alias("date")).agg(
         F.count(F.lit(1)).alias("total_aircraft"), F.count_distinct("icao_hex").alias("unique_aircraft")
     )
 
 
 def daily_anomaly_counts(anomalies: DataFrame) -> DataFrame:
+    """Anomalies per UTC detection date."""
     return anomalies.groupBy(F.to_date("detected_at").alias("date")).agg(F.count(F.lit(1)).alias("anomaly_count"))
 
 
@@ -122,6 +127,7 @@ def peak_day(flights: DataFrame) -> DataFrame:
 
 
 def summary_stats(flights: DataFrame, anomalies: DataFrame, as_of: str | datetime, board: Dashboard = DASHBOARD) -> DataFrame:
+    """One row: lookback flights, distinct aircraft and anomalies, plus the all-time peak day."""
     bounds = lookback_bounds(as_of, board.lookback_days)
     fl = flights.where(_within("first_seen", bounds)).agg(
         F.count(F.lit(1)).cast("long").alias("total_flights"), F.count_distinct("icao_hex").cast("long").alias("unique_aircraft")
@@ -200,6 +206,7 @@ def altitude_band(alt: Column) -> Column:
 
 
 def altitude_distribution(flights: DataFrame) -> DataFrame:
+    """Flights per altitude band (null altitudes left out), ascending by band."""
     labels = F.create_map(*[x for i, (label, _) in enumerate(ALTITUDE_BANDS, start=1) for x in (F.lit(i), F.lit(label))])
     counts = flights.select(altitude_band(F.col("altitude_ft")).alias("band_no")).where(F.col("band_no").isNotNull())
     return (
@@ -230,6 +237,7 @@ def recent_anomalies(anomalies: DataFrame, as_of: str | datetime, board: Dashboa
 
 
 def anomaly_rate(anomalies: DataFrame, as_of: str | datetime, board: Dashboard = DASHBOARD) -> DataFrame:
+    """One row: anomalies in the lookback, per-day rate over the lookback days, and the high flag."""
     bounds = lookback_bounds(as_of, board.lookback_days)
     total = anomalies.where(_within("detected_at", bounds)).agg(F.count(F.lit(1)).cast("long").alias("total"))
     per_day = F.col("total") / F.lit(float(board.lookback_days))
@@ -266,6 +274,7 @@ def sort_and_page(rows: DataFrame, column: str, descending: bool = True, page: i
 
 
 def first_flight_per_aircraft(flights: DataFrame) -> DataFrame:
+    """Per start date and address, the fields of the earliest flight (a grouped ``min_by``)."""
     fields = ["first_seen", "callsign", "altitude_ft", "speed_kts", "heading_deg", "lat", "lon"]
     return (
         flights.groupBy(start_date().alias("date"), "icao_hex")
@@ -288,6 +297,7 @@ def flights_on_date(flights: DataFrame, date: str) -> DataFrame:
 
 
 def anomalies_on_date(anomalies: DataFrame, date: str) -> DataFrame:
+    """Anomalies detected on the date, ranked by time then id with a distributed rank."""
     day = datetime.fromisoformat(date)
     bounds = F.col("detected_at") >= F.lit(day).cast("timestamp")
     bounds &= F.col("detected_at") < F.lit(day + timedelta(days=1)).cast("timestamp")
@@ -324,6 +334,7 @@ def table_search(anomalies: DataFrame, q: str = "", anomaly_type: str = "") -> D
 
 
 def severity(anomaly_type: Column) -> Column:
+    """danger, warn or info from substrings of the lower-cased type."""
     t = F.lower(F.coalesce(anomaly_type, F.lit("")))
     return (
         F.when(t.contains("military") | t.contains("restricted"), F.lit("danger"))
@@ -333,6 +344,7 @@ def severity(anomaly_type: Column) -> Column:
 
 
 def anomaly_severity(anomalies: DataFrame) -> DataFrame:
+    """Each anomaly with its severity grade."""
     return anomalies.select("anomaly_id", "anomaly_type", severity(F.col("anomaly_type")).alias("severity"))
 
 

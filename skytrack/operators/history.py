@@ -21,6 +21,7 @@ from skytrack.settings import DASHBOARD, MISSING_REGULAR, STATION_ADDRESS, THRES
 
 
 def start_date(c: str = "first_seen") -> Column:
+    """UTC date of a timestamp column (a flight's start date by default)."""
     return F.to_date(F.col(c))
 
 

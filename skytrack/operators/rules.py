@@ -51,6 +51,7 @@ def with_watch_flag(contacts: DataFrame, watch_prefixes: DataFrame, keys: list[s
 
 
 def annotate(contacts: DataFrame, ranges: DataFrame, watch_prefixes: DataFrame, keys: list[str]) -> DataFrame:
+    """Contacts with their address class, country and watched-callsign flag."""
     return with_watch_flag(with_address_class(contacts, ranges), watch_prefixes, keys)
 
 

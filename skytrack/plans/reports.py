@@ -108,16 +108,19 @@ def classify_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_flight_per_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start date and address, the earliest flight that started that date."""
     return analytics.first_flight_per_aircraft(Workspace(spark, data_dir).flights)
 
 
 def flights_on_date(spark: SparkSession, data_dir: str, date: str = EXAMPLE.flights_date) -> DataFrame:
+    """Flights that started on ``date`` (UTC), ranked by start time then address."""
     return analytics.flights_on_date(Workspace(spark, data_dir).flights, date)
 
 
 def callsign_history(
     spark: SparkSession, data_dir: str, callsign: str = EXAMPLE.callsign, as_of: str = EXAMPLE.as_of, days: int = EXAMPLE.history_days
 ) -> DataFrame:
+    """Flights of one exact callsign started in the ``days`` x 24 h before ``as_of``, newest first."""
     return analytics.callsign_history(Workspace(spark, data_dir).flights, callsign, as_of, days)
 
 
@@ -138,30 +141,37 @@ def _single_rule(spark: SparkSession, data_dir: str, rule_no: int, extra: tuple[
 
 
 def very_high_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts reporting an altitude above the high-altitude ceiling."""
     return _single_rule(spark, data_dir, 1)
 
 
 def low_and_fast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts at a nonzero altitude below the low threshold while faster than the fast threshold."""
     return _single_rule(spark, data_dir, 2, ("speed_kts",))
 
 
 def no_callsign_high(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts above the anonymous-high threshold that broadcast no callsign."""
     return _single_rule(spark, data_dir, 3)
 
 
 def military_hex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts whose address falls in the military block."""
     return _single_rule(spark, data_dir, 4)
 
 
 def foreign_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts whose address falls in a block assigned to another country, with that country."""
     return _single_rule(spark, data_dir, 5, ("country",))
 
 
 def unknown_hex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts whose address lies in no known block or is not one to six hex digits."""
     return _single_rule(spark, data_dir, 6)
 
 
 def interesting_callsign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts whose callsign starts with a watched prefix, in any case."""
     return _single_rule(spark, data_dir, 7)
 
 
@@ -169,40 +179,48 @@ def interesting_callsign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the mean daily flight count over the previous week's dates that had flights."""
     return Workspace(spark, data_dir).baseline
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the whole day's flight count above or below the rolling mean, as a percentage."""
     ws = Workspace(spark, data_dir)
     return history.baseline_comparison(ws.flights, ws.flight_dates, ws.thresholds.baseline_days)
 
 
 def daily_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct callsigns per start date with their first start and number of flights."""
     return history.daily_callsigns(Workspace(spark, data_dir).flights)
 
 
 def regular_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per evaluation tick, callsigns that started near the tick's time of day on enough earlier dates."""
     ws = Workspace(spark, data_dir)
     return history.regular_callsigns(ws.flights, ws.ticks, ws.thresholds)
 
 
 def traffic_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks whose day-so-far flight count is more than the allowed share off the rolling mean."""
     ws = Workspace(spark, data_dir)
     return history.traffic_deviation(ws.flights, ws.ticks.select("tick").distinct(), ws.thresholds)
 
 
 def missing_regular(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tick, regular callsigns that have not yet started a flight on the tick's date."""
     ws = Workspace(spark, data_dir)
     return history.missing_regular(ws.flights, ws.ticks.select("tick").distinct(), ws.thresholds)
 
 
 def baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both history rules at ticks after a scan that delivered contacts, given enough history."""
     return Workspace(spark, data_dir).alerts.select(
         "tick", F.col("rule_no").cast("int").alias("rule_no"), "anomaly_type", "icao_hex", "callsign"
     )
 
 
 def missing_regular_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tick, how many regulars are missing, the first few callsigns and how many more."""
     return history.missing_regular_digest(Workspace(spark, data_dir).alerts)
 
 
@@ -210,58 +228,71 @@ def missing_regular_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the UTC hour with the most flight starts (ties to the lower hour)."""
     ws = Workspace(spark, data_dir)
     return analytics.busiest_hour(ws.flights, ws.flight_dates)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: flights started, distinct aircraft, busiest hour and anomalies, all of that date."""
     return Workspace(spark, data_dir).summary()
 
 
 def status_snapshot(spark: SparkSession, data_dir: str, as_of: str = EXAMPLE.as_of) -> DataFrame:
+    """The day-so-far figures at ``as_of`` with the rolling baseline of its date."""
     ws = Workspace(spark, data_dir)
     return analytics.status_figures(ws.flights, ws.anomalies, ws.baseline, as_of)
 
 
 def summary_stats(spark: SparkSession, data_dir: str, as_of: str = EXAMPLE.as_of) -> DataFrame:
+    """Dashboard headline figures over the lookback before ``as_of``, with the all-time busiest date."""
     ws = Workspace(spark, data_dir)
     return analytics.summary_stats(ws.flights, ws.anomalies, as_of)
 
 
 def peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time date with the most flight starts (ties to the earliest)."""
     return analytics.peak_day(Workspace(spark, data_dir).flights)
 
 
 def daily_traffic(spark: SparkSession, data_dir: str, as_of: str = EXAMPLE.as_of) -> DataFrame:
+    """Flights and anomalies per date over the dashboard lookback; dates without flights are left out."""
     ws = Workspace(spark, data_dir)
     return analytics.daily_traffic(ws.flights, ws.anomalies, as_of)
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time flight starts per UTC hour of day, 24 rows."""
     return analytics.hourly_activity(Workspace(spark, data_dir).flights)
 
 
 def activity_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's all-time flight count scaled to [0, 1] by the span of the 24 counts."""
     return analytics.activity_intensity(analytics.hourly_activity(Workspace(spark, data_dir).flights))
 
 
 def top_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The callsigns with the most flights, with first and last start and mean altitude."""
     return analytics.top_callsigns(Workspace(spark, data_dir).flights)
 
 
 def altitude_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time flights per altitude band, ascending."""
     return analytics.altitude_distribution(Workspace(spark, data_dir).flights)
 
 
 def recent_anomalies(spark: SparkSession, data_dir: str, as_of: str = EXAMPLE.as_of) -> DataFrame:
+    """The newest anomalies of the dashboard lookback, capped at the dashboard's list size."""
     return analytics.recent_anomalies(Workspace(spark, data_dir).anomalies, as_of)
 
 
 def anomaly_rate(spark: SparkSession, data_dir: str, as_of: str = EXAMPLE.as_of) -> DataFrame:
+    """Anomalies over the lookback, their daily rate and whether the rate counts as high."""
     return analytics.anomaly_rate(Workspace(spark, data_dir).anomalies, as_of)
 
 
 def anomaly_types(spark: SparkSession, data_dir: str, as_of: str = EXAMPLE.as_of) -> DataFrame:
+    """Distinct non-empty types among the capped recent-anomaly list, sorted."""
     return analytics.anomaly_types(analytics.recent_anomalies(Workspace(spark, data_dir).anomalies, as_of))
 
 
@@ -273,6 +304,7 @@ def sort_and_page(
     descending: bool = EXAMPLE.sort_descending,
     page: int = EXAMPLE.page,
 ) -> DataFrame:
+    """One page of the recent-anomaly list after a stable sort on ``column``."""
     recent = analytics.recent_anomalies(Workspace(spark, data_dir).anomalies, as_of)
     return analytics.sort_and_page(recent, column, descending, page)
 
@@ -281,25 +313,30 @@ def sort_and_page(
 
 
 def anomalies_on_date(spark: SparkSession, data_dir: str, date: str = EXAMPLE.anomalies_date) -> DataFrame:
+    """Stored anomalies detected on ``date`` (UTC), ranked by time then id."""
     return analytics.anomalies_on_date(Workspace(spark, data_dir).t.anomaly_log, date)
 
 
 def latest_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the day's five latest stored anomalies, oldest first, descriptions cut to 80 characters."""
     return analytics.latest_daily_anomalies(Workspace(spark, data_dir).t.anomaly_log)
 
 
 def table_search(
     spark: SparkSession, data_dir: str, q: str = EXAMPLE.search_text, anomaly_type: str = EXAMPLE.search_type
 ) -> DataFrame:
+    """Stored anomalies whose text contains ``q`` (any case), of type ``anomaly_type`` when given."""
     found = analytics.table_search(Workspace(spark, data_dir).t.anomaly_log, q, anomaly_type)
     return found.select("anomaly_id", "anomaly_type", "callsign")
 
 
 def anomaly_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored anomaly graded danger, warn or info from its type name."""
     return analytics.anomaly_severity(Workspace(spark, data_dir).t.anomaly_log)
 
 
 def glossary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored anomaly with the glossary definition of its exact type ('' when unlisted)."""
     ws = Workspace(spark, data_dir)
     return analytics.glossary_lookup(ws.t.anomaly_log, ws.t.anomaly_glossary)
 
@@ -308,6 +345,7 @@ def glossary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight date, the text list of that day's aircraft, one line per address, capped at 80 lines."""
     ws = Workspace(spark, data_dir)
     return briefing.flight_digest(ws.flights, ws.flight_dates)
 
@@ -348,22 +386,27 @@ def briefing_inputs_of(ws: Workspace) -> DataFrame:
 
 
 def briefing_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, every figure and text a daily briefing is written from, and the whole input document."""
     return briefing_inputs_of(Workspace(spark, data_dir)).drop("avg_daily", "days_sampled")
 
 
 def extract_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive-summary line of each archived briefing text."""
     return briefing.extract_summaries(Workspace(spark, data_dir).t.daily_reports)
 
 
 def extract_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short notification headline from each archived briefing text."""
     return briefing.extract_headlines(Workspace(spark, data_dir).t.daily_reports)
 
 
 def render_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived briefing rendered from its Markdown subset to an HTML fragment."""
     return briefing.render_corpus(Workspace(spark, data_dir).t.daily_reports)
 
 
 def briefing_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive index: each dated briefing with its label, summary, neighbours by date and total."""
     return briefing.briefing_index(archive.briefing_archive_scan(Workspace(spark, data_dir).t.daily_reports))
 
 

@@ -105,6 +105,7 @@ def feed_quarantine(snapshots: DataFrame) -> DataFrame:
 
 
 def airborne(vectors: DataFrame) -> Column:
+    """A position is present and the on-ground flag is not true (null counts as airborne)."""
     return F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.coalesce(F.col("on_ground"), F.lit(False))
 
 
