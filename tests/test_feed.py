@@ -15,6 +15,7 @@ def vector(addr, cs, lon, lat, alt, ground, speed, track):
 
 
 def snapshots(spark):
+    # Feed payloads made up for the test, including the malformed cases.
     good = {"time": 0, "states": [
         vector("abc123", "AAL1  ", -81.40, 41.43, 1000.0, False, 100.0, 90.0),  # at the station
         vector("abc124", None, -81.40, 41.43, None, True, 0.0, 0.0),  # on the ground

@@ -5,6 +5,7 @@ import pytest
 from skytrack.operators.anomalies import row_anomalies
 from skytrack.operators.classify import classify_address
 
+# Address blocks, prefixes and contacts below are made up for the test.
 RANGES = [
     (1, 1, "military", "US Military", "AE0000", "AEFFFF"),
     (2, 2, "foreign", "Canada", "C00000", "C3FFFF"),
