@@ -34,7 +34,7 @@ def date_spine(*frames_and_columns: tuple[DataFrame, str]) -> DataFrame:
     """Every date from the earliest to the latest date found in the given columns.
 
     The bounds come from one global aggregate per input; the spine itself is
-    generated from that single row, so nothing passes through the driver.
+    generated from that single row, so nothing passes through the Spark driver.
     """
     bounds = None
     for df, column in frames_and_columns:
