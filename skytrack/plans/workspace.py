@@ -88,7 +88,13 @@ class Workspace:
 
     @cached_property
     def row_anomalies(self) -> DataFrame:
-        return anomalies.row_anomalies(self.contacts, self.t.address_ranges, self.t.watch_prefixes, ["report_id"])
+        """Row-rule anomalies of every contact, materialized once per input state."""
+        return runtime.materialize_once(
+            self.spark,
+            ("row_anomalies",) + self._inputs("contact_reports", "address_ranges", "watch_prefixes"),
+            lambda: anomalies.row_anomalies(self.contacts, self.t.address_ranges, self.t.watch_prefixes, ["report_id"]),
+            "row_anomalies",
+        )
 
     @cached_property
     def ticks(self) -> DataFrame:
