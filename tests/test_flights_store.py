@@ -86,3 +86,17 @@ def test_long_running_stream_processes_new_files(spark, sample_dir):
         query.stop()
     got = rows(spark.read.parquet(os.path.join(root, "flights")).select(*COLUMNS))
     assert got == rows(ws.flights)
+
+
+def test_closed_flight_stream_emits_exactly_the_finished_flights(spark, sample_dir):
+    from datetime import timedelta
+
+    from skytrack.plans import reports
+    from skytrack.streaming.closed_flights import CLOSED_FLIGHT_COLUMNS, stream_closed_flights
+
+    got = sorted(tuple(r) for r in stream_closed_flights(spark, sample_dir, watermark="30 minutes").select(*CLOSED_FLIGHT_COLUMNS).collect())
+    batch = reports.sessionize_flights(spark, sample_dir).select(*CLOSED_FLIGHT_COLUMNS)
+    latest = batch.agg(F.max("last_seen")).first()[0]
+    watermark = latest - timedelta(minutes=30)
+    finished = batch.where(F.col("last_seen") + F.expr("INTERVAL 2 HOURS") < F.lit(watermark))
+    assert got == sorted(tuple(r) for r in finished.collect())
