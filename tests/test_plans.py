@@ -22,9 +22,9 @@ def test_no_python_evaluation(spark, sample_dir, name):
 
 
 def test_date_filters_reach_the_scan(spark, sample_dir):
-    plan = plan_text(reports.anomalies_on_date(spark, sample_dir))
+    # The lookback bounds reach both the stored anomaly scan and the materialized flights scan.
+    plan = plan_text(reports.daily_traffic(spark, sample_dir))
     assert "PushedFilters: [IsNotNull(detected_at), GreaterThanOrEqual(detected_at" in plan
-    plan = plan_text(reports.flights_on_date(spark, sample_dir))
     assert "GreaterThanOrEqual(first_seen" in plan
 
 
