@@ -19,22 +19,36 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach. Only
     a local session without the setting gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc is not None else None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "local")
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="skytrack-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    key = sc.applicationId if sc is not None else "remote"
+    if key not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="skytrack-")
+        if sc is not None:
+            sc.setCheckpointDir(_LOCAL_ROOTS[key])
+    return _LOCAL_ROOTS[key]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -77,10 +91,34 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 _MATERIALIZED: dict[tuple, str] = {}
 
 
+def _local_path(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def _local_files(path: str) -> list[tuple]:
+    """(path, size, modification time) of a local file or of every file under a local folder."""
+    local = _local_path(path)
+    if not os.path.exists(local):
+        return [(path, -1, -1)]
+    if not os.path.isdir(local):
+        st = os.stat(local)
+        return [(local, st.st_size, st.st_mtime_ns)]
+    found = []
+    for folder, _, names in os.walk(local):
+        for name in names:
+            st = os.stat(os.path.join(folder, name))
+            found.append((os.path.join(folder, name), st.st_size, st.st_mtime_ns))
+    return found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
+    """Whether ``path`` exists, through Hadoop's file system (local files for a remote session)."""
+    sc = _context(spark)
+    if sc is None:
+        return os.path.exists(_local_path(path))
+    jvm = sc._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def files_signature(spark: SparkSession, paths: list[str]) -> tuple:
@@ -88,8 +126,11 @@ def files_signature(spark: SparkSession, paths: list[str]) -> tuple:
 
     Two equal signatures mean the inputs were not rewritten in between.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sc = _context(spark)
+    if sc is None:
+        return tuple(sorted(entry for path in paths for entry in _local_files(path)))
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
     found = []
     for path in paths:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -112,7 +153,8 @@ def materialize_once(spark: SparkSession, key: tuple, build, name: str) -> DataF
     key reads the written table again instead of recomputing it; a missing
     table is rebuilt.
     """
-    full_key = (spark.sparkContext.applicationId,) + tuple(key)
+    sc = _context(spark)
+    full_key = (sc.applicationId if sc is not None else "remote",) + tuple(key)
     path = _MATERIALIZED.get(full_key)
     if path is not None and path_exists(spark, path):
         return spark.read.parquet(path)
