@@ -43,6 +43,13 @@ CASES = [
     ("anomaly_rate", "lookback_rate"),
     ("summary_stats", "lookback_headline"),
     ("status_snapshot", "day_so_far"),
+    ("state_vector_scan", "decoded_vectors"),
+    ("airborne_filter", "airborne_vectors"),
+    ("bounding_box_filter", "boxed_vectors"),
+    ("radius_filter", "vectors_in_range"),
+    ("source_fallback", "scan_sources"),
+    ("briefing_index", "archive_index"),
+    ("missing_regular_digest", "missing_digests"),
 ]
 
 
