@@ -50,6 +50,7 @@ CASES = [
     ("source_fallback", "scan_sources"),
     ("briefing_index", "archive_index"),
     ("missing_regular_digest", "missing_digests"),
+    ("normalize_contacts", "normalized_vectors"),
 ]
 
 
@@ -92,3 +93,11 @@ def test_rolling_baseline_matches_reference_sql(spark, sample_dir):
     for date, counts in want.items():
         avg = sum(counts.values()) / len(counts) if counts else 0.0
         assert got[date][1] == len(counts) and abs(got[date][0] - avg) < 1e-9 and got[date][2] == counts
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_ingested_contacts_match_reference_sql(spark, request, folder):
+    from skytrack.plans.workspace import Workspace
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same(Workspace(spark, data_dir).ingest, duck(data_dir), reference.load("ingested_contacts"))
