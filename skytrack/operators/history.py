@@ -195,9 +195,21 @@ def daily_callsigns(flights: DataFrame) -> DataFrame:
     )
 
 
-def missing_regular(flights: DataFrame, ticks: DataFrame, th: Thresholds = THRESHOLDS, wrap_midnight: bool = False) -> DataFrame:
-    """Per tick: regulars with no flight started earlier on the tick's date."""
-    regulars = regular_callsigns(flights, ticks, th, wrap_midnight).withColumn("date", F.to_date("tick"))
+def missing_regular(
+    flights: DataFrame,
+    ticks: DataFrame,
+    th: Thresholds = THRESHOLDS,
+    wrap_midnight: bool = False,
+    regulars: DataFrame | None = None,
+) -> DataFrame:
+    """Per tick: regulars with no flight started earlier on the tick's date.
+
+    ``regulars`` may pass in already computed :func:`regular_callsigns` rows
+    for these ticks.
+    """
+    if regulars is None:
+        regulars = regular_callsigns(flights, ticks, th, wrap_midnight)
+    regulars = regulars.withColumn("date", F.to_date("tick"))
     seen = daily_callsigns(flights)
     cond = (
         (regulars["date"] == seen["date"])
@@ -217,11 +229,13 @@ def baseline_alerts(
     ticks: DataFrame,
     scan_contacts: DataFrame,
     th: Thresholds = THRESHOLDS,
+    regulars: DataFrame | None = None,
 ) -> DataFrame:
     """Both history rules at ticks after a non-empty scan with enough history.
 
     ``ticks`` has ``tick`` and ``session_id``; ``scan_contacts`` lists the
-    session ids that delivered at least one contact.
+    session ids that delivered at least one contact; ``regulars`` may pass in
+    already computed regular callsigns for these ticks.
     """
     dates = ticks.select(F.to_date("tick").alias("date")).distinct()
     history = rolling_baseline(flights, dates, th.baseline_days).where(F.col("days_sampled") >= th.min_history_days)
@@ -244,7 +258,7 @@ def baseline_alerts(
             F.format_number("avg_daily", 1),
         ).alias("description"),
     )
-    missing = missing_regular(flights, tick_times, th).select(
+    missing = missing_regular(flights, tick_times, th, regulars=regulars).select(
         "tick", F.lit(10).alias("rule_no"), "anomaly_type", "icao_hex", "callsign",
         F.format_string(
             "Regular callsign %s, usually seen near this time on %s of the last %s days, has not flown today",

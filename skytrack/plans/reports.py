@@ -196,8 +196,7 @@ def daily_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regular_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per evaluation tick, callsigns that started near the tick's time of day on enough earlier dates."""
-    ws = Workspace(spark, data_dir)
-    return history.regular_callsigns(ws.flights, ws.ticks, ws.thresholds)
+    return Workspace(spark, data_dir).regulars
 
 
 def traffic_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +208,7 @@ def traffic_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_regular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick, regular callsigns that have not yet started a flight on the tick's date."""
     ws = Workspace(spark, data_dir)
-    return history.missing_regular(ws.flights, ws.ticks.select("tick").distinct(), ws.thresholds)
+    return history.missing_regular(ws.flights, ws.ticks.select("tick").distinct(), ws.thresholds, regulars=ws.regulars)
 
 
 def baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,13 +104,23 @@ class Workspace:
             F.col("scan_time").alias("tick"), "session_id"
         )
 
+    @cached_property
+    def regulars(self) -> DataFrame:
+        """Regular callsigns at every tick, materialized once per input state."""
+        return runtime.materialize_once(
+            self.spark,
+            ("regulars",) + self._inputs("contact_reports", "flight_log", "scan_log"),
+            lambda: history.regular_callsigns(self.flights, self.ticks.select("tick").distinct(), self.thresholds),
+            "regulars",
+        )
+
     @cached_property
     def alerts(self) -> DataFrame:
         """History-rule rows at qualifying ticks, materialized once per input state."""
         return runtime.materialize_once(
             self.spark,
             ("alerts",) + self._inputs("contact_reports", "flight_log", "scan_log", "state_snapshots"),
-            lambda: history.baseline_alerts(self.flights, self.ticks, self.ingest, self.thresholds),
+            lambda: history.baseline_alerts(self.flights, self.ticks, self.ingest, self.thresholds, self.regulars),
             "alerts",
         )
 
