@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+from skytrack import runtime
 from skytrack.operators import analytics, anomalies, history
 from skytrack.operators.anomalies import alerts_as_log, rows_as_log, stored_as_log
 from skytrack.plans.reports import briefing_inputs_of
@@ -87,7 +88,7 @@ def _job_contacts(ingested: DataFrame) -> DataFrame:
     return ingested.withColumn("report_id", order_id)
 
 
-def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_days: int = 7) -> DataFrame:
+def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_days: int = 14) -> DataFrame:
     """Run the scan cycle for every new scan, in scan-time order, a batch of days at a time.
 
     Per batch: merge its contacts into the flight store, apply the row rules,
@@ -117,39 +118,18 @@ def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_
     span = scans.agg(F.min("scan_time"), F.max("scan_time")).first()
     if span[0] is not None:
         start = span[0].replace(hour=0, minute=0, second=0, microsecond=0)
-        ingested = _job_contacts(ws.ingest)
+        # Land the ingested contacts once; each batch then reads its own time slice.
+        ingested = runtime.materialize(_job_contacts(ws.ingest).where(F.col("scan_time") >= F.lit(start)), "scan_contacts")
         while start <= span[1]:
             end = start + timedelta(days=batch_days)
             batch_scans = scans.where((F.col("scan_time") >= F.lit(start)) & (F.col("scan_time") < F.lit(end)))
-            batch = ingested.join(batch_scans.select("session_id"), "session_id", "left_semi").transform(staged)
-            new_flights = flights.merge(batch)
-            # The history rules look back one baseline window before the batch's first date.
-            reach = max(ws.thresholds.baseline_days, ws.thresholds.regular_window_days) + 1
-            current = flights.flights_started_between((start - timedelta(days=reach)).date(), end.date())
-            rows = anomalies.row_anomalies(batch, ws.t.address_ranges, ws.t.watch_prefixes, ["source", "origin_id", "position"])
-            rows = rows.join(batch.select("source", "origin_id", "position", "session_id"), ["source", "origin_id", "position"])
-            rows = rows.transform(staged)
-            ticks = batch_scans.select(F.col("scan_time").alias("tick"), "session_id")
-            alerts = history.baseline_alerts(current, ticks, batch, ws.thresholds).transform(staged)
-            new = rows_as_log(rows, ["source", "origin_id", "position"]).unionByName(alerts_as_log(alerts))
-            anomaly_store.append_new(new.withColumn("detected_date", F.to_date("detected_at")), "anomaly_key")
-            per_scan = (
-                batch_scans.join(batch.groupBy("session_id").agg(F.count(F.lit(1)).alias("contacts")), "session_id", "left")
-                .join(new_flights.groupBy("session_id").agg(F.count(F.lit(1)).alias("new_flights")), "session_id", "left")
-                .join(rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("row_anomalies")), "session_id", "left")
-                .join(
-                    alerts.join(ticks, "tick").groupBy("session_id").agg(F.count(F.lit(1)).alias("history_anomalies")),
-                    "session_id",
-                    "left",
-                )
-                .select(
-                    "session_id",
-                    "scan_time",
-                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("contacts", "new_flights", "row_anomalies", "history_anomalies")],
-                )
-                .withColumn("refresh", (F.col("new_flights") > 0) | (F.col("row_anomalies") > 0))
-                .withColumn("scan_date", F.to_date("scan_time"))
-            )
+            in_batch = (F.col("scan_time") >= F.lit(start)) & (F.col("scan_time") < F.lit(end))
+            batch = ingested.where(in_batch).join(batch_scans.select("session_id"), "session_id", "left_semi").transform(staged)
+            if batch.isEmpty():
+                # Scans without contacts change nothing: they are recorded with zeros.
+                per_scan = _empty_scans(batch_scans)
+            else:
+                per_scan = _scan_batch(ws, batch, batch_scans, flights, anomaly_store, start, end)
             stats.replace_partitions(per_scan, stage=False)
             last = batch_scans.agg(F.max("scan_time")).first()[0]
             if last is not None:
@@ -160,6 +140,51 @@ def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_
     return stats.read().drop("scan_date")
 
 
+SCAN_COUNTS = ("contacts", "new_flights", "row_anomalies", "history_anomalies")
+
+
+def _empty_scans(batch_scans: DataFrame) -> DataFrame:
+    zero = F.lit(0).cast("long")
+    return (
+        batch_scans.select("session_id", "scan_time", *[zero.alias(c) for c in SCAN_COUNTS])
+        .withColumn("refresh", F.lit(False))
+        .withColumn("scan_date", F.to_date("scan_time"))
+    )
+
+
+def _scan_batch(ws: Workspace, batch: DataFrame, batch_scans: DataFrame, flights: FlightStore, anomaly_store: PartitionedTable, start, end) -> DataFrame:
+    """One batch of the scan cycle; returns its per-scan counts."""
+    new_flights = flights.merge(batch)
+    # The history rules look back one baseline window before the batch's first date.
+    reach = max(ws.thresholds.baseline_days, ws.thresholds.regular_window_days) + 1
+    current = flights.flights_started_between((start - timedelta(days=reach)).date(), end.date())
+    keys = ["source", "origin_id", "position"]
+    rows = anomalies.row_anomalies(batch, ws.t.address_ranges, ws.t.watch_prefixes, keys)
+    rows = rows.join(batch.select(*keys, "session_id"), keys).transform(staged)
+    ticks = batch_scans.select(F.col("scan_time").alias("tick"), "session_id")
+    alerts = history.baseline_alerts(current, ticks, batch, ws.thresholds).transform(staged)
+    new = rows_as_log(rows, keys).unionByName(alerts_as_log(alerts))
+    anomaly_store.append_new(new.withColumn("detected_date", F.to_date("detected_at")), "anomaly_key", stage=False)
+    counts = [
+        batch.groupBy("session_id").agg(F.count(F.lit(1)).alias("contacts")),
+        new_flights.groupBy("session_id").agg(F.count(F.lit(1)).alias("new_flights")),
+        rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("row_anomalies")),
+        alerts.join(ticks, "tick").groupBy("session_id").agg(F.count(F.lit(1)).alias("history_anomalies")),
+    ]
+    per_scan = batch_scans
+    for c in counts:
+        per_scan = per_scan.join(c, "session_id", "left")
+    return (
+        per_scan.select(
+            "session_id",
+            "scan_time",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in SCAN_COUNTS],
+        )
+        .withColumn("refresh", (F.col("new_flights") > 0) | (F.col("row_anomalies") > 0))
+        .withColumn("scan_date", F.to_date("scan_time"))
+    )
+
+
 def scan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scheduled scan: contacts, new flights, row anomalies and whether it changed anything.
 

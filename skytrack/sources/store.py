@@ -64,19 +64,24 @@ class PartitionedTable:
         content = rows.transform(staged) if stage else rows
         content.write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
 
-    def append_new(self, rows: DataFrame, key: str) -> int:
-        """Append rows whose ``key`` is not yet stored in their partitions; returns rows added."""
-        pending = rows.transform(staged)
+    def append_new(self, rows: DataFrame, key: str, stage: bool = True) -> None:
+        """Append rows whose ``key`` is not yet stored in their partitions.
+
+        ``stage`` writes the input aside first, so that it is computed once
+        for the partition lookup and the append; an input that is already a
+        written table can skip it. The stored keys are read from the batch's
+        partitions only, and the files listed for that read are fixed before
+        the append adds new ones.
+        """
+        pending = rows.transform(staged) if stage else rows
         if self.exists():
             # The batch's partitions: one value per date, so the list stays small.
             dates = [r[0] for r in pending.select(self.partition).distinct().collect()]
-            if dates:
-                stored = self.read().where(F.col(self.partition).isin(dates)).select(self.partition, key)
-                pending = pending.join(stored, [self.partition, key], "left_anti").transform(staged)
-        added = pending.count()
-        if added:
-            pending.write.mode("append").partitionBy(self.partition).parquet(self.path)
-        return added
+            if not dates:
+                return
+            stored = self.read().where(F.col(self.partition).isin(dates)).select(self.partition, key)
+            pending = pending.join(stored, [self.partition, key], "left_anti")
+        pending.write.mode("append").partitionBy(self.partition).parquet(self.path)
 
 
 class FlightStore:
