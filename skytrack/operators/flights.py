@@ -2,9 +2,10 @@
 
 Plan, chosen for skew and scale:
 
-1. Contacts are reduced to one *point* per (address, scan time) with a hash
-   aggregate. Its map-side combine collapses a transponder that repeats many
-   times per scan, so no address carries more rows than there are scans.
+1. Contacts are reduced to one *point* per (address, scan time) with a
+   two-phase aggregate. Its map-side partial aggregation collapses a
+   transponder that repeats many times per scan, so no address carries more
+   rows than there are scans.
 2. Points and the stored flights that may still be open are unioned and
    sessionized with one window per address: a row opens a flight when the
    running maximum of earlier ends lies more than the gap before its start

@@ -29,7 +29,8 @@ def contact_scan(contact_reports: DataFrame) -> DataFrame:
     """Drop re-deliveries and normalize address and callsign.
 
     Re-deliveries are exact copies sharing a ``report_id``; the de-duplication
-    is a hash aggregate with map-side combine, so copies never travel twice.
+    is a two-phase aggregate whose map-side step drops copies within each
+    input split before the shuffle.
     The address is upper-cased and otherwise kept; the callsign loses its
     surrounding white space, blank becomes '' and null stays null.
     """
