@@ -30,22 +30,29 @@ def py_round(c: Column, digits: int) -> Column:
     if digits <= 0:
         return plain
     ax = F.abs(c)
-    text = ax.cast("string")
-    frac = F.regexp_extract(text, r"^[0-9]+\.([0-9]+)$", 1)
+    m = digits + 1
+    # The shortest decimal text of |x| scaled so a printed tie ends in ...5 at the units digit.
+    # Magnitudes from 1e15 up have no fraction left, so they never tie and skip the cast.
+    shortest = F.when((ax > 0) & (ax < 1e15), ax).cast("decimal(38,18)")
+    scaled = shortest * F.lit(10**m).cast("decimal(20,0)")
+    k = F.floor(scaled)
+    tie = (scaled == k) & (F.pmod(k, F.lit(10)) == 5)
     e = _exponent(ax)
     scale = F.lit(52) - e
-    in_range = (ax > 0) & (scale >= 0) & (scale <= 62)
-    tie = in_range & (F.length(frac) == digits + 1) & frac.endswith("5")
-    # ax = mantissa * 2^-scale exactly; the printed tie is k / 10^(digits+1).
-    mantissa = (ax * F.pow(F.lit(2.0), scale)).cast("long").cast("decimal(20,0)")
-    k = F.regexp_replace(text, r"\.", "").cast("decimal(20,0)")
-    power = F.call_function("shiftleft", F.lit(1).cast("long"), scale.cast("int")).cast("decimal(20,0)")
-    lhs = mantissa * F.lit(10 ** (digits + 1)).cast("decimal(20,0)")
-    rhs = k * power
+    in_range = (scale >= 0) & (scale <= 120)
+    # |x| = mantissa * 2^-scale exactly; the printed tie is k / 10^m. Compare in decimal integers.
+    power = F.when(in_range, F.pow(F.lit(2.0), scale))
+    mantissa = (ax * power).cast("long").cast("decimal(38,0)")
+    lhs = mantissa * F.lit(10**m).cast("decimal(20,0)")
+    # 2^scale as an exact decimal: two integer shifts of at most 62 bits each.
+    one = F.lit(1).cast("long")
+    low = F.call_function("shiftleft", one, F.least(scale, F.lit(62)).cast("int")).cast("decimal(38,0)")
+    high = F.call_function("shiftleft", one, F.greatest(scale - 62, F.lit(0)).cast("int")).cast("decimal(38,0)")
+    rhs = k.cast("decimal(38,0)") * low * high
     below = F.floor(k / 10)
     magnitude = F.when(lhs < rhs, below).when(lhs > rhs, below + 1)
     settled = F.signum(c) * magnitude.cast("double") / float(10**digits)
-    return F.when(tie & (lhs != rhs), settled).otherwise(plain)
+    return F.when(F.coalesce(tie & in_range & (lhs != rhs), F.lit(False)), settled).otherwise(plain)
 
 
 def fixed(c: Column, digits: int) -> Column:
