@@ -101,3 +101,11 @@ def test_ingested_contacts_match_reference_sql(spark, request, folder):
 
     data_dir = request.getfixturevalue(folder)
     assert_same(Workspace(spark, data_dir).ingest, duck(data_dir), reference.load("ingested_contacts"))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_scan_stats_match_reference_sql(spark, request, folder):
+    from skytrack.plans import jobs
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same(jobs.scan_stats(spark, data_dir), duck(data_dir), reference.load("scan_counts"))
