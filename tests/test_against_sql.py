@@ -109,3 +109,12 @@ def test_scan_stats_match_reference_sql(spark, request, folder):
 
     data_dir = request.getfixturevalue(folder)
     assert_same(jobs.scan_stats(spark, data_dir), duck(data_dir), reference.load("scan_counts"))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("job,sql_name", [("dashboard_build", "dashboard_counts"), ("daily_summary_upsert", "summary_store")])
+def test_job_results_match_reference_sql(spark, request, folder, job, sql_name):
+    from skytrack.plans import jobs
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same(getattr(jobs, job)(spark, data_dir), duck(data_dir), reference.load(sql_name))
