@@ -50,6 +50,7 @@ CASES = [
     ("source_fallback", "scan_sources"),
     ("briefing_index", "archive_index"),
     ("missing_regular_digest", "missing_digests"),
+    ("anomaly_types", "recent_types"),
     ("normalize_contacts", "normalized_vectors"),
 ]
 
@@ -118,3 +119,19 @@ def test_job_results_match_reference_sql(spark, request, folder, job, sql_name):
 
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(jobs, job)(spark, data_dir), duck(data_dir), reference.load(sql_name))
+
+
+@pytest.mark.parametrize(
+    "stream,sql_name",
+    [
+        ("stream_flights", "streamed_flights"),
+        ("stream_scan_job", "streamed_flight_table"),
+        ("stream_refresh_aggregates", "refreshed_summaries"),
+        ("closed", "finished_flights"),
+    ],
+)
+def test_stream_results_match_reference_sql(spark, sample_dir, stream, sql_name):
+    from skytrack.streaming import closed_flights, scan_stream
+
+    run = closed_flights.stream_closed_flights if stream == "closed" else getattr(scan_stream, stream)
+    assert_same(run(spark, sample_dir), duck(sample_dir), reference.load(sql_name))
