@@ -51,6 +51,14 @@ CASES = [
     ("briefing_index", "archive_index"),
     ("missing_regular_digest", "missing_digests"),
     ("anomaly_types", "recent_types"),
+    ("detect_anomalies", "detected_anomalies"),
+    ("very_high_altitude", "rule_very_high_altitude"),
+    ("low_and_fast", "rule_low_and_fast"),
+    ("no_callsign_high", "rule_no_callsign_high"),
+    ("military_hex", "rule_military_hex"),
+    ("foreign_registration", "rule_foreign_registration"),
+    ("unknown_hex", "rule_unknown_hex"),
+    ("interesting_callsign", "rule_interesting_callsign"),
     ("normalize_contacts", "normalized_vectors"),
 ]
 
