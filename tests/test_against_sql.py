@@ -51,6 +51,7 @@ CASES = [
     ("briefing_index", "archive_index"),
     ("missing_regular_digest", "missing_digests"),
     ("anomaly_types", "recent_types"),
+    ("feed_quarantine", "quarantined_feed"),
     ("detect_anomalies", "detected_anomalies"),
     ("very_high_altitude", "rule_very_high_altitude"),
     ("low_and_fast", "rule_low_and_fast"),
@@ -136,6 +137,7 @@ def test_job_results_match_reference_sql(spark, request, folder, job, sql_name):
         ("stream_scan_job", "streamed_flight_table"),
         ("stream_refresh_aggregates", "refreshed_summaries"),
         ("closed", "finished_flights"),
+        ("stream_anomalies", "streamed_anomalies"),
     ],
 )
 def test_stream_results_match_reference_sql(spark, sample_dir, stream, sql_name):
