@@ -52,6 +52,8 @@ CASES = [
     ("missing_regular_digest", "missing_digests"),
     ("anomaly_types", "recent_types"),
     ("feed_quarantine", "quarantined_feed"),
+    ("recent_anomalies", "recent_rows"),
+    ("sort_and_page", "recent_page"),
     ("detect_anomalies", "detected_anomalies"),
     ("very_high_altitude", "rule_very_high_altitude"),
     ("low_and_fast", "rule_low_and_fast"),
