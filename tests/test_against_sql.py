@@ -126,7 +126,12 @@ def test_scan_stats_match_reference_sql(spark, request, folder):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize(
     "job,sql_name",
-    [("dashboard_build", "dashboard_counts"), ("daily_summary_upsert", "summary_store"), ("anomaly_append", "appended_anomalies")],
+    [
+        ("dashboard_build", "dashboard_counts"),
+        ("daily_summary_upsert", "summary_store"),
+        ("anomaly_append", "appended_anomalies"),
+        ("status_job", "status_rows"),
+    ],
 )
 def test_job_results_match_reference_sql(spark, request, folder, job, sql_name):
     from skytrack.plans import jobs
