@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm import decontamination, line_dedup
+from skytrack.llm import decontamination, line_dedup, mixing, simhash
 from skytrack.llm.shared import read_table
 
 
@@ -28,3 +28,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without repeated three-line passages, and how many lines went."""
     result = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return result.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint in hexadecimal and the group of near duplicates it is in."""
+    groups = simhash.group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, in reading order: the words a mix by source weights takes of it, and when."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("text_hash")
