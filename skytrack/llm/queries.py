@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm import decontamination, line_dedup, mixing, simhash
+from skytrack.llm import decontamination, language_id, line_dedup, mixing, simhash, token_counts, warc
 from skytrack.llm.shared import read_table
 
+TOKENIZER = "piece_bpe_32k.model"
+
+
+def tokenizer_path() -> str:
+    """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words inside ten-word passages of benchmark items, and those items."""
@@ -39,3 +48,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, in reading order: the words a mix by source weights takes of it, and when."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes, tokens, whether it is over 4096 tokens, and how much of it fits them."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its record as read back from freshly written web archives."""
+    records = warc.archive_round_trip(read_table(spark, data_dir, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the language its text is in, learned from three quarters of the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    out = language_id.held_out(F.col("doc_id"))
+    model = language_id.train(documents.where(~out), tokenizer_path())
+    return language_id.identify(documents, model).select("doc_id", out.alias("held_out"), "lang_pred", "score")
