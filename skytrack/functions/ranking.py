@@ -22,8 +22,8 @@ from skytrack.runtime import materialize
 _LOW_BITS = (1 << 33) - 1
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """``df`` sorted by ``order`` with an int column ``name`` running from 1."""
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
+    """``df`` sorted by ``order`` with a column ``name`` of type ``kind`` running from 1."""
     sorted_ = materialize(
         df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")),
         "ranked",
@@ -34,5 +34,5 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset")
     )
     ranked = sorted_.join(F.broadcast(offsets), "_part")
-    rank = (F.col("_offset") + F.col("_mono").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("int")
+    rank = (F.col("_offset") + F.col("_mono").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast(kind)
     return ranked.select(rank.alias(name), *[F.col(c) for c in df.columns])
