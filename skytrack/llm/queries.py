@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm import decontamination, language_id, line_dedup, mixing, simhash, token_counts, warc
+from skytrack.llm import decontamination, language_id, line_dedup, mixing, quality, simhash, token_counts, warc
 from skytrack.llm.shared import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -67,3 +67,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     out = language_id.held_out(F.col("doc_id"))
     model = language_id.train(documents.where(~out), tokenizer_path())
     return language_id.identify(documents, model).select("doc_id", out.alias("held_out"), "lang_pred", "score")
+
+
+def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts with a label; good ones without toxic words are the target."""
+    target = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    return documents.select("doc_id", "text").join(labels.select("doc_id", target.alias("is_target")), "doc_id")
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much likelier it is as a good text than as any text, and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality.train(labelled_documents(documents, read_table(spark, data_dir, "labels")))
+    return quality.resample(documents, model).select("doc_id", "importance", F.col("selected").alias("kept"))
