@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from skytrack.functions.ranking import global_rank
 from skytrack.llm.shared import small_batches
+from skytrack.runtime import materialize
 
 TOKENS = re.compile(r"\w+|[^\w\s]+")
 REPEAT, START = 7, 11
@@ -125,7 +126,7 @@ def resample(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.pandas_udf(score, "double")("text").alias("importance"), (-F.log(-F.log(uniform))).alias("noise")
     )
     key = F.col("importance") * sharpness + F.col("noise")
-    ranked = global_rank(scored, [key.desc(), F.col("doc_id"), F.col("text_hash")], kind="long")
+    ranked = global_rank(materialize(scored, "importance"), [key.desc(), F.col("doc_id"), F.col("text_hash")], kind="long")
     if size is None:
         size = ranked.where(F.col("importance") > cutoff).count()
     return ranked.select("doc_id", "text_hash", "importance", (F.col("rank") <= size).alias("selected"))
