@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm import decontamination, language_id, line_dedup, mixing, quality, simhash, token_counts, warc
+from skytrack.llm import decontamination, embedding_dedup, language_id, line_dedup, mixing, quality, simhash, token_counts, warc
 from skytrack.llm.shared import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -80,3 +80,8 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     model = quality.train(labelled_documents(documents, read_table(spark, data_dir, "labels")))
     return quality.resample(documents, model).select("doc_id", "importance", F.col("selected").alias("kept"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many others are within a cosine of 0.95, and the group they form."""
+    return embedding_dedup.group_near_vectors(read_table(spark, data_dir, "embeddings"))
