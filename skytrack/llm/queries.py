@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm import decontamination, embedding_dedup, language_id, line_dedup, mixing, quality, simhash, token_counts, warc
+from skytrack.llm import decontamination, embedding_dedup, language_id, line_dedup, mixing, quality, simhash, substring_dedup, token_counts, warc
 from skytrack.llm.shared import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -85,3 +85,9 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: how many others are within a cosine of 0.95, and the group they form."""
     return embedding_dedup.group_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many bytes repeat 50-byte strings of earlier documents, and a digest of the rest."""
+    result = substring_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    return result.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
