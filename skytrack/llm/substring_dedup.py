@@ -28,7 +28,8 @@ from skytrack.llm.shared import small_batches
 from skytrack.runtime import materialize
 
 ANCHOR = 16
-SHARD_BYTES = 16 << 20  # text per shard
+SHARD_BYTES = 4 << 20  # text per shard
+SEEN = 300_000  # pieces that a task remembers, to settle copies among its own documents
 LAST = 2**63 - 1  # stands for a null doc_id, which comes after all others
 
 
@@ -99,7 +100,7 @@ def _bytes(text: str | None) -> bytes:
 def _find_runs(texts: DataFrame, length: int) -> DataFrame:
     """(doc, text_id, starts): where repeated runs begin in the distinct ``texts`` (doc, text_id, text)."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(16, total // SHARD_BYTES)
+    shards = max(32, total // SHARD_BYTES)
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,40 +127,65 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
         return pd.DataFrame({"text_id": names, "keys": [x.tobytes() for x in np.split(keys[order], starts[1:])] if len(names) else []})
 
     def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: dict[bytes, int] = {}  # pieces of this task with the smallest document that has them
         for batch in batches:
             rows = []
+            if len(seen) > SEEN:
+                seen.clear()
             for doc, text_id, text, keys in zip(batch["doc"], batch["text_id"], batch["text"], batch["keys"]):
-                data = _bytes(text)
+                data, begin, end = _bytes(text), 0, 0
                 places, own = anchors(np.frombuffer(data, np.uint8), length)
                 chosen = np.isin(own, np.frombuffer(b"".join(keys), np.int64))
                 for at, key in zip(places[chosen].tolist(), own[chosen].tolist()):
-                    begin = max(0, at - (length - ANCHOR))
-                    rows.append((key % shards, key, doc, text_id, begin, data[begin : at + length]))
-            yield pd.DataFrame(rows, columns=["shard", "key", "doc", "text_id", "begin", "piece"])
+                    start = max(0, at - (length - ANCHOR))
+                    piece = data[start : at + length]
+                    if seen.get(piece, LAST) >= doc:
+                        seen[piece] = doc
+                        rows.append((key % shards, key, doc, text_id, start, None, piece))
+                    elif start <= end:  # repeated as a whole; runs that touch become one
+                        end = start + len(piece)
+                    else:
+                        rows.append((None, None, doc, text_id, begin, end, None))
+                        begin, end = start, start + len(piece)
+                if end:
+                    rows.append((None, None, doc, text_id, begin, end, None))
+            frame = pd.DataFrame(rows, columns=["shard", "key", "doc", "text_id", "start", "end", "piece"])
+            yield frame.astype({"shard": "Int64", "key": "Int64", "end": "Int64"})
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        # Equal pieces: all but the smallest document's are repeated as a whole.
-        part = part.sort_values(["piece", "doc", "begin"], ignore_index=True)
-        same = part["piece"].eq(part["piece"].shift())
-        first = part["doc"].groupby((~same).cumsum()).transform("first")
-        whole = part[(part["doc"] > first) & (part["piece"].str.len() >= length)]
-        size = whole["piece"].str.len().to_numpy(int)
-        out = [pd.DataFrame({"doc": whole["doc"], "text_id": whole["text_id"], "start": whole["begin"], "end": whole["begin"] + size})]
-        rest = part[~same]
-        rest = rest[rest.duplicated("key", keep=False)].reset_index(drop=True)
-        if len(rest):
-            piece, offset = repeated_runs(rest["piece"].tolist(), rest["doc"].to_numpy(np.int64), length)
-            hit = rest.iloc[piece]
-            start = hit["begin"].to_numpy() + offset
-            out.append(pd.DataFrame({"doc": hit["doc"].to_numpy(), "text_id": hit["text_id"].to_numpy(), "start": start, "end": start + length}))
+        part = part.sort_values("doc", ignore_index=True)
+        number, owners = {}, []
+        piece = np.empty(len(part), np.int64)
+        for i, (content, doc) in enumerate(zip(part["piece"], part["doc"])):
+            piece[i] = number.setdefault(content, len(number))
+            if piece[i] == len(owners):
+                owners.append(doc)
+        docs, ids, starts = (part[c].to_numpy(np.int64) for c in ("doc", "text_id", "start"))
+        pieces, owners = list(number), np.array(owners, np.int64)
+        # A piece that an earlier document has too is repeated as a whole.
+        whole = docs > owners[piece]
+        sizes = np.array(list(map(len, pieces)))[piece]
+        out = [pd.DataFrame({"doc": docs[whole], "text_id": ids[whole], "start": starts[whole], "end": (starts + sizes)[whole]})]
+        # The others can only share runs with different pieces around the same anchor.
+        first = pd.DataFrame({"key": part["key"], "piece": piece}).drop_duplicates()
+        partly = np.unique(first.loc[first.duplicated("key", keep=False), "piece"])
+        if len(partly):
+            found, offsets = repeated_runs([pieces[i] for i in partly], owners[partly], length)
+            runs = pd.DataFrame({"piece": partly[found], "offset": offsets})
+            rows = pd.DataFrame({"piece": piece, "doc": docs, "text_id": ids, "start": starts})[~whole].merge(runs, on="piece")
+            rows["start"] += rows["offset"]
+            out.append(rows.assign(end=rows["start"] + length)[["doc", "text_id", "start", "end"]])
         return pd.concat(out).drop_duplicates()
 
     packed = texts.select("text_id", "text").mapInPandas(find_anchors, "shard long, keys binary, ids binary")
     keys = packed.groupBy("shard").applyInPandas(shared, "text_id long, keys binary")
     keys = materialize(keys.groupBy("text_id").agg(F.collect_list("keys").alias("keys")), "shared-anchors")
     pieces = texts.join(keys, "text_id").select("doc", "text_id", "text", "keys")
-    pieces = pieces.mapInPandas(cut_pieces, "shard long, key long, doc long, text_id long, begin long, piece binary")
-    runs = pieces.groupBy("shard").applyInPandas(compare, "doc long, text_id long, start long, end long")
+    pieces = materialize(
+        pieces.mapInPandas(cut_pieces, "shard long, key long, doc long, text_id long, start long, end long, piece binary"), "pieces"
+    )
+    runs = pieces.where("piece is not null").groupBy("shard").applyInPandas(compare, "doc long, text_id long, start long, end long")
+    runs = runs.union(pieces.where("piece is null").select("doc", "text_id", "start", "end"))
     return runs.groupBy("doc", "text_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
 
