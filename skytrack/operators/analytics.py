@@ -10,7 +10,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +21,25 @@ from skytrack.runtime import bounded_broadcast
 from skytrack.settings import ALTITUDE_BANDS, DASHBOARD, Dashboard
 
 
+def utc_time(moment: str | datetime) -> datetime:
+    """``moment`` as an aware UTC time; one without a zone is meant in UTC.
+
+    Times without a zone must not reach Spark: Python would read them in the
+    zone of the machine that builds the plan.
+    """
+    time = moment if isinstance(moment, datetime) else datetime.fromisoformat(moment)
+    return time.astimezone(timezone.utc) if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def as_timestamp(as_of: str | datetime) -> Column:
     """Evaluation time as a timestamp literal."""
-    return F.lit(as_of if isinstance(as_of, datetime) else datetime.fromisoformat(as_of)).cast("timestamp")
+    return F.lit(utc_time(as_of)).cast("timestamp")
 
 
 def lookback_bounds(as_of: str | datetime, days: int = DASHBOARD.lookback_days) -> tuple[datetime, datetime]:
     """From midnight ``days`` dates before as_of's date to as_of, both inclusive."""
-    end = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(as_of)
-    start = datetime(end.year, end.month, end.day) - timedelta(days=days)
+    end = utc_time(as_of)
+    start = end.replace(hour=0, minute=0, second=0, microsecond=0) - timedelta(days=days)
     return start, end
 
 
@@ -92,8 +102,8 @@ def daily_summary(flights: DataFrame, anomalies: DataFrame, dates: DataFrame) ->
 
 def day_so_far(flights: DataFrame, anomalies: DataFrame, as_of: str | datetime) -> tuple[DataFrame, DataFrame]:
     """Flights and anomalies of as_of's UTC date up to as_of, inclusive."""
-    end = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(as_of)
-    bounds = (datetime(end.year, end.month, end.day), end)
+    end = utc_time(as_of)
+    bounds = (end.replace(hour=0, minute=0, second=0, microsecond=0), end)
     return flights.where(_within("first_seen", bounds)), anomalies.where(_within("detected_at", bounds))
 
 
@@ -289,7 +299,7 @@ def flights_on_date(flights: DataFrame, date: str) -> DataFrame:
     The filter is on ``first_seen`` bounds, so it prunes partitions and
     pushes into a scan of a stored flight table.
     """
-    day = datetime.fromisoformat(date)
+    day = utc_time(date)
     bounds = F.col("first_seen") >= F.lit(day).cast("timestamp")
     bounds &= F.col("first_seen") < F.lit(day + timedelta(days=1)).cast("timestamp")
     cols = ["icao_hex", "first_seen", "last_seen", "callsign", "altitude_ft", "speed_kts", "heading_deg", "lat", "lon"]
@@ -298,7 +308,7 @@ def flights_on_date(flights: DataFrame, date: str) -> DataFrame:
 
 def anomalies_on_date(anomalies: DataFrame, date: str) -> DataFrame:
     """Anomalies detected on the date, ranked by time then id with a distributed rank."""
-    day = datetime.fromisoformat(date)
+    day = utc_time(date)
     bounds = F.col("detected_at") >= F.lit(day).cast("timestamp")
     bounds &= F.col("detected_at") < F.lit(day + timedelta(days=1)).cast("timestamp")
     cols = ["anomaly_id", "icao_hex", "callsign", "anomaly_type", "description", "detected_at", "altitude_ft"]
@@ -308,7 +318,7 @@ def anomalies_on_date(anomalies: DataFrame, date: str) -> DataFrame:
 
 def callsign_history(flights: DataFrame, callsign: str, as_of: str | datetime, days: int = 7) -> DataFrame:
     """Flights of one exact callsign that started in the ``days`` x 24 h before as_of."""
-    end = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(as_of)
+    end = utc_time(as_of)
     bounds = (end - timedelta(days=days), end)
     hits = flights.where((F.col("callsign") == callsign) & _within("scan_time", bounds))
     ranked = global_rank(

@@ -8,7 +8,7 @@ job returns its main result read back from what it wrote.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,6 +117,8 @@ def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_
         scans = scans.where(F.col("scan_time") > F.lit(done))
     span = scans.agg(F.min("scan_time"), F.max("scan_time")).first()
     if span[0] is not None:
+        # Collected times are in the zone of this machine; batches are cut at midnight UTC.
+        span = [time.astimezone(timezone.utc) for time in span]
         start = span[0].replace(hour=0, minute=0, second=0, microsecond=0)
         # Land the ingested contacts once; each batch then reads its own time slice.
         ingested = runtime.materialize(_job_contacts(ws.ingest).where(F.col("scan_time") >= F.lit(start)), "scan_contacts")
@@ -130,7 +132,7 @@ def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_
                 per_scan = _empty_scans(batch_scans)
             else:
                 per_scan = _scan_batch(ws, batch, batch_scans, flights, anomaly_store, start, end)
-            stats.replace_partitions(per_scan, stage=False)
+            stats.upsert(per_scan, "session_id")
             last = batch_scans.agg(F.max("scan_time")).first()[0]
             if last is not None:
                 progress.replace_partitions(

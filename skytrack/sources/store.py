@@ -14,6 +14,7 @@ to repeat:
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,15 +55,36 @@ class PartitionedTable:
         if not self.exists():
             self.spark.createDataFrame([], self.schema).write.partitionBy(self.partition).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, stage: bool = True) -> None:
+    def replace_partitions(self, rows: DataFrame, stage: bool = True, also: Iterable = ()) -> None:
         """Replace every partition present in ``rows`` with exactly ``rows``' content.
 
+        ``also`` names partitions that are replaced even if ``rows`` has nothing
+        for them; they end up empty. Repeating the call gives the same table.
         ``stage`` writes the content aside first; it is needed whenever the
         content is computed from this table itself.
         """
         runtime.configure(self.spark)
+        self.schema = self.schema or rows.schema
         content = rows.transform(staged) if stage else rows
+        if not self.exists() and content.isEmpty():
+            return  # a table without any file could not be read back
         content.write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
+        if also := set(also):
+            filled = {r[0] for r in content.select(self.partition).distinct().collect()}
+            for value in also - filled:
+                # An overwrite by partition leaves out partitions without rows, so these are written one by one.
+                folder = f"{self.path}/{self.partition}={value}"
+                if runtime.path_exists(self.spark, folder):
+                    content.drop(self.partition).limit(0).write.mode("overwrite").parquet(folder)
+
+    def upsert(self, rows: DataFrame, key: str) -> None:
+        """Add ``rows``, replacing stored rows of equal ``key`` in their partitions."""
+        rows = rows.transform(staged)
+        if self.exists():
+            dates = [r[0] for r in rows.select(self.partition).distinct().collect()]
+            others = self.read().where(F.col(self.partition).isin(dates)).join(rows.select(key), key, "left_anti")
+            rows = rows.unionByName(others)
+        self.replace_partitions(rows)
 
     def append_new(self, rows: DataFrame, key: str, stage: bool = True) -> None:
         """Append rows whose ``key`` is not yet stored in their partitions.
@@ -73,12 +95,13 @@ class PartitionedTable:
         partitions only, and the files listed for that read are fixed before
         the append adds new ones.
         """
+        self.schema = self.schema or rows.schema
         pending = rows.transform(staged) if stage else rows
+        # The batch's partitions: one value per date, so the list stays small.
+        dates = [r[0] for r in pending.select(self.partition).distinct().collect()]
+        if not dates:
+            return  # a table without any file could not be read back
         if self.exists():
-            # The batch's partitions: one value per date, so the list stays small.
-            dates = [r[0] for r in pending.select(self.partition).distinct().collect()]
-            if not dates:
-                return
             stored = self.read().where(F.col(self.partition).isin(dates)).select(self.partition, key)
             pending = pending.join(stored, [self.partition, key], "left_anti")
         pending.write.mode("append").partitionBy(self.partition).parquet(self.path)
@@ -139,7 +162,7 @@ class FlightStore:
         content = kept.select(*fl.STATE_COLUMNS, self.PARTITION).unionByName(
             merged.withColumn(self.PARTITION, F.to_date("first_seen"))
         )
-        self.table.replace_partitions(content)
+        self.table.replace_partitions(content, also=touched)
         return merged.join(replaced.select("icao_hex", "first_seen"), ["icao_hex", "first_seen"], "left_anti")
 
     def flights_started_between(self, first: date, last: date) -> DataFrame:

@@ -12,7 +12,7 @@ from skytrack.plans.workspace import Workspace
 def test_rebuilt_after_input_changes(spark, data_root):
     folder = tempfile.mkdtemp(prefix="inputs-")
     for name in ("contact_reports", "flight_log"):
-        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     first = Workspace(spark, folder).flights
     again = Workspace(spark, folder).flights
     assert first.inputFiles() == again.inputFiles()
