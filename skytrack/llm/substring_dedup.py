@@ -2,7 +2,7 @@
 
 1. Equal texts need no search: the document with the smallest doc_id speaks
    for all of them.
-2. Anchors: in every run of ``length`` bytes, the 16-byte string with the
+2. Anchors: in every run of ``length`` bytes, the 32-byte string with the
    smallest hash is an anchor. Equal runs have equal anchors, so only texts
    around anchors that several texts share can hold a repeated run.
 3. Those surroundings are dealt to shards by anchor. Each shard builds a
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from skytrack.llm.shared import small_batches
 from skytrack.runtime import materialize
 
-ANCHOR = 16
+ANCHOR = 32
 SHARD_BYTES = 4 << 20  # text per shard
 SEEN = 300_000  # pieces that a task remembers, to settle copies among its own documents
 LAST = 2**63 - 1  # stands for a null doc_id, which comes after all others
