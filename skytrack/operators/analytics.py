@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from skytrack.functions.ranking import global_rank
 from skytrack.operators.history import daily_counts, start_date
-from skytrack.runtime import bounded_broadcast
 from skytrack.settings import ALTITUDE_BANDS, DASHBOARD, Dashboard
 
 
@@ -359,13 +358,9 @@ def anomaly_severity(anomalies: DataFrame) -> DataFrame:
 
 
 def glossary_lookup(anomalies: DataFrame, glossary: DataFrame, key: str = "anomaly_id") -> DataFrame:
-    """Each anomaly with its type's definition, '' for types not in the glossary.
-
-    The glossary is broadcast only when its row count is within the bound
-    checked by :func:`bounded_broadcast`; otherwise it is a shuffled join.
-    """
+    """Each anomaly with its type's definition, '' for types not in the glossary."""
     defs = glossary.select("anomaly_type", "definition")
-    joined = anomalies.join(bounded_broadcast(defs), "anomaly_type", "left")
+    joined = anomalies.join(defs, "anomaly_type", "left")
     return joined.select(key, "anomaly_type", F.coalesce("definition", F.lit("")).alias("definition"))
 
 

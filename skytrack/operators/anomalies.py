@@ -1,30 +1,42 @@
 """The anomaly log: stored rows plus row-rule and history-rule rows.
 
-New rows carry a deterministic ``anomaly_key`` built from their natural key
-(origin, contact or tick, rule and callsign), so appending the same scan's
-rows again can be recognised and skipped with an anti join on that key.
+Every row carries its natural key (origin, then stored id, contact and rule, or
+tick, rule and callsign) as one text, ``anomaly_key``. Appending the same scan's
+rows again is recognised by it and skipped, and rows of equal time sort by it:
+stored ones by id, then row anomalies by contact and rule, then history ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.operators.classify import with_address_class
-from skytrack.operators.rules import detect_anomalies, with_watch_flag
+from skytrack.operators.rules import annotate, detect_anomalies
 
 STORED, ROW, HISTORY = "stored", "row", "history"
+KEY_ORDER = {STORED: "1", ROW: "2", HISTORY: "3"}
 ANOMALY_COLUMNS = ("origin", "icao_hex", "callsign", "anomaly_type", "description", "detected_at", "altitude_ft", "scan_time")
 
 
 def row_anomalies(contacts: DataFrame, ranges: DataFrame, watch_prefixes: DataFrame, keys: list[str]) -> DataFrame:
     """The seven row rules over normalized contacts keyed by ``keys``."""
-    annotated = with_watch_flag(with_address_class(contacts, ranges), watch_prefixes, keys)
-    return detect_anomalies(annotated, keys)
+    return detect_anomalies(annotate(contacts, ranges, watch_prefixes), keys)
 
 
-def _key(*parts) -> F.Column:
-    return F.xxhash64(*parts)
+def _number(column: Column) -> Column:
+    """A whole number as text that sorts like the number."""
+    return F.coalesce(F.lpad(column.cast("string"), 20, "0"), F.lit(""))
+
+
+def _key(origin: str, *parts: Column) -> Column:
+    return F.concat_ws("/", F.lit(KEY_ORDER[origin]), *parts)
+
+
+def row_key(rows: DataFrame, key_parts: list[str]) -> Column:
+    """The key of row-rule output: the contact's own key columns, then the rule."""
+    text = {name for name, kind in rows.dtypes if kind == "string"}
+    parts = [F.coalesce(F.col(k), F.lit("")) if k in text else _number(F.col(k)) for k in key_parts]
+    return _key(ROW, *parts, _number(F.col("rule_no")))
 
 
 def rows_as_log(rows: DataFrame, key_parts: list[str]) -> DataFrame:
@@ -38,7 +50,7 @@ def rows_as_log(rows: DataFrame, key_parts: list[str]) -> DataFrame:
         "detected_at",
         "altitude_ft",
         F.col("detected_at").alias("scan_time"),
-        _key(F.lit(ROW), *[F.col(k) for k in key_parts], F.col("rule_no")).alias("anomaly_key"),
+        row_key(rows, key_parts).alias("anomaly_key"),
     )
 
 
@@ -53,7 +65,7 @@ def alerts_as_log(alerts: DataFrame) -> DataFrame:
         F.col("tick").alias("detected_at"),
         F.lit(None).cast("int").alias("altitude_ft"),
         F.col("tick").alias("scan_time"),
-        _key(F.lit(HISTORY), F.col("tick"), F.col("rule_no"), F.coalesce("callsign", F.lit(""))).alias("anomaly_key"),
+        _key(HISTORY, _number(F.unix_micros("tick")), _number(F.col("rule_no")), F.coalesce("callsign", F.lit(""))).alias("anomaly_key"),
     )
 
 
@@ -67,7 +79,7 @@ def stored_as_log(stored: DataFrame) -> DataFrame:
         "detected_at",
         "altitude_ft",
         "scan_time",
-        _key(F.lit(STORED), F.col("anomaly_id")).alias("anomaly_key"),
+        _key(STORED, _number(F.col("anomaly_id"))).alias("anomaly_key"),
     )
 
 

@@ -1,100 +1,60 @@
 """Address classes by inclusive hex ranges, the lowest priority number winning.
 
-A range table of bounded size becomes one ``CASE WHEN`` expression evaluated
-inside whole-stage codegen: no join and no shuffle. A larger table takes the
-join path: ranges are cut into 16-bit-aligned blocks, distinct addresses are
-equi-joined to the blocks they fall in, and the winner per address is joined
-back.
+The ranges are first cut into pieces that do not overlap, each with the class
+that wins there. An address then lies in one piece at most and finds it by a
+join on its 16-bit block. The pieces are written as a table of their own, so
+Spark knows their size and broadcasts them whenever they are small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrack.functions import hexaddr
+from skytrack.runtime import materialize
 
-# Above this many ranges the table is joined instead of inlined.
-MAX_INLINE_RANGES = 256
 UNKNOWN_CLASS = "unknown"
 UNKNOWN_COUNTRY = "Unknown"
 
 
-def _bounded_ranges(ranges: DataFrame, max_inline: int = MAX_INLINE_RANGES) -> list | None:
-    rows = (
-        ranges.select(
-            "range_id",
-            "priority",
-            "aircraft_class",
-            "country",
-            hexaddr.parse(F.upper("low_hex")).alias("low"),
-            hexaddr.parse(F.upper("high_hex")).alias("high"),
-        )
-        .limit(max_inline + 1)
-        .collect()
-    )
-    if len(rows) > max_inline:
-        return None
-    return sorted(rows, key=lambda r: (r.priority, r.range_id))
-
-
-def _class_expression(number: Column, rows: list) -> Column:
-    unknown = F.struct(F.lit(UNKNOWN_CLASS).alias("aircraft_class"), F.lit(UNKNOWN_COUNTRY).alias("country"))
-    expr = None
-    for r in rows:
-        if r.low is None or r.high is None:
-            continue
-        hit = F.struct(F.lit(r.aircraft_class).alias("aircraft_class"), F.lit(r.country).alias("country"))
-        cond = number.between(r.low, r.high)
-        expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
-    return unknown if expr is None else expr.otherwise(unknown)
-
-
-def _joined_classes(df: DataFrame, ranges: DataFrame, address: str) -> DataFrame:
-    blocks = ranges.select(
-        "range_id",
-        "priority",
-        "aircraft_class",
-        "country",
-        hexaddr.parse(F.upper("low_hex")).alias("low"),
-        hexaddr.parse(F.upper("high_hex")).alias("high"),
-    ).withColumn("block", F.explode(F.sequence(F.shiftright("low", 16), F.shiftright("high", 16))))
-    addresses = (
-        df.select(F.col(address).alias("_address"))
-        .distinct()
-        .withColumn("_number", hexaddr.parse(F.col("_address")))
-        .withColumn("block", F.shiftright("_number", 16))
-    )
-    winners = (
-        addresses.join(blocks, "block")
-        .where(F.col("_number").between(F.col("low"), F.col("high")))
-        .groupBy("_address")
-        .agg(
-            F.min_by(
-                F.struct("aircraft_class", "country"), F.struct("priority", "range_id")
-            ).alias("_class")
-        )
+def range_pieces(ranges: DataFrame) -> DataFrame:
+    """(_block, _first, _last, aircraft_class, country) without overlaps, cut at block borders."""
+    low, high = (hexaddr.parse(F.upper(c)) for c in ("low_hex", "high_hex"))
+    blocks = (
+        ranges.select("range_id", "priority", "aircraft_class", "country", low.alias("low"), high.alias("high"))
+        .where("low <= high")
+        .withColumn("_block", F.explode(F.sequence(F.shiftright("low", 16), F.shiftright("high", 16))))
+        .withColumn("low", F.greatest("low", F.shiftleft("_block", 16)))
+        .withColumn("high", F.least("high", F.shiftleft("_block", 16) + 0xFFFF))
     )
+    borders = blocks.select("_block", F.explode(F.array(F.col("low"), F.col("high") + 1)).alias("_first")).distinct()
+    following = F.lead("_first").over(Window.partitionBy("_block").orderBy("_first"))
+    pieces = borders.withColumn("_last", following - 1).where("_last is not null")
+    winner = F.min_by(F.struct("aircraft_class", "country"), F.struct("priority", "range_id"))
     return (
-        df.join(winners, df[address] == winners["_address"], "left")
-        .withColumn("aircraft_class", F.coalesce(F.col("_class.aircraft_class"), F.lit(UNKNOWN_CLASS)))
-        .withColumn("country", F.coalesce(F.col("_class.country"), F.lit(UNKNOWN_COUNTRY)))
-        .drop("_address", "_class")
+        pieces.join(blocks, "_block")
+        .where("low <= _first and _last <= high")
+        .groupBy("_block", "_first", "_last")
+        .agg(winner.alias("winner"))
+        .select("_block", "_first", "_last", "winner.*")
     )
 
 
-def with_address_class(df: DataFrame, ranges: DataFrame, address: str = "icao_hex", max_inline: int = MAX_INLINE_RANGES) -> DataFrame:
+def with_address_class(df: DataFrame, ranges: DataFrame, address: str = "icao_hex") -> DataFrame:
     """Add ``aircraft_class`` and ``country`` for the address column."""
-    rows = _bounded_ranges(ranges, max_inline)
-    if rows is None:
-        return _joined_classes(df, ranges, address)
-    cls = _class_expression(hexaddr.parse(F.col(address)), rows)
-    return df.withColumn("_class", cls).select(
-        "*", F.col("_class.aircraft_class").alias("aircraft_class"), F.col("_class.country").alias("country")
-    ).drop("_class")
+    pieces = materialize(range_pieces(ranges), "address-classes")
+    inside = (F.shiftright("_number", 16) == F.col("_block")) & F.col("_number").between(F.col("_first"), F.col("_last"))
+    return (
+        df.withColumn("_number", hexaddr.parse(F.col(address)))
+        .join(pieces, inside, "left")
+        .withColumn("country", F.when(F.col("_block").isNull(), F.lit(UNKNOWN_COUNTRY)).otherwise(F.col("country")))
+        .withColumn("aircraft_class", F.when(F.col("_block").isNull(), F.lit(UNKNOWN_CLASS)).otherwise(F.col("aircraft_class")))
+        .drop("_number", "_block", "_first", "_last")
+    )
 
 
-def classify_address(contacts: DataFrame, ranges: DataFrame, max_inline: int = MAX_INLINE_RANGES) -> DataFrame:
+def classify_address(contacts: DataFrame, ranges: DataFrame) -> DataFrame:
     """One row per distinct upper-cased address with its class and country."""
     addresses = contacts.select(hexaddr.normalize(F.col("icao_hex")).alias("icao_hex")).distinct()
-    return with_address_class(addresses, ranges, max_inline=max_inline).select("icao_hex", "aircraft_class", "country")
+    return with_address_class(addresses, ranges).select("icao_hex", "aircraft_class", "country")

@@ -14,45 +14,32 @@ from pyspark.sql import functions as F
 from skytrack.operators.classify import with_address_class
 from skytrack.settings import ROW_RULES, THRESHOLDS, Thresholds
 
-# Above this many prefixes the watch list is joined instead of inlined.
-MAX_INLINE_PREFIXES = 1024
-
 RULE_NAMES = dict(ROW_RULES)
 
 
-def _watched_inline(callsign: Column, prefixes: list[str]) -> Column:
-    upper = F.upper(callsign)
-    hit = F.lit(False)
-    for p in prefixes:
-        hit = hit | upper.startswith(p)
-    return callsign.isNotNull() & (callsign != "") & hit
-
-
-def with_watch_flag(contacts: DataFrame, watch_prefixes: DataFrame, keys: list[str], max_inline: int = MAX_INLINE_PREFIXES) -> DataFrame:
-    """Add ``watched``: the upper-cased callsign starts with a watched prefix."""
-    rows = watch_prefixes.select("prefix").limit(max_inline + 1).collect()
-    if len(rows) <= max_inline:
-        prefixes = sorted({r.prefix.upper() for r in rows if r.prefix})
-        return contacts.withColumn("watched", _watched_inline(F.col("callsign"), prefixes))
-    # Large watch list: join every leading substring of a callsign to the list.
-    longest = watch_prefixes.agg(F.max(F.length("prefix"))).first()[0]
-    plist = watch_prefixes.select(F.upper("prefix").alias("candidate")).distinct()
-    starts = (
-        contacts.select(*keys, F.upper("callsign").alias("_cs"))
-        .where(F.col("_cs") != "")
-        .select(*keys, F.explode(F.sequence(F.lit(1), F.least(F.length("_cs"), F.lit(longest)))).alias("_len"), "_cs")
-        .select(*keys, F.substring("_cs", 1, F.col("_len")).alias("candidate"))
-        .join(plist, "candidate", "left_semi")
-        .select(*keys)
-        .distinct()
-        .withColumn("watched", F.lit(True))
-    )
-    return contacts.join(starts, keys, "left").withColumn("watched", F.coalesce("watched", F.lit(False)))
+def with_watch_flag(contacts: DataFrame, watch_prefixes: DataFrame) -> DataFrame:
+    """Add ``watched``: the upper-cased callsign starts with a watched prefix.
+
+    The list is joined once for each length that its prefixes have, on that
+    many leading characters, so a contact meets at most one prefix per join.
+    """
+    prefixes = watch_prefixes.select(F.upper("prefix").alias("_prefix")).where("_prefix != ''").distinct()
+    lengths = [r[0] for r in prefixes.select(F.char_length("_prefix")).distinct().collect()]
+    flagged = contacts.withColumn("watched", F.lit(False))
+    for length in sorted(lengths):
+        same_length = prefixes.where(F.char_length("_prefix") == length)
+        start = F.substring(F.upper("callsign"), 1, length)
+        flagged = (
+            flagged.join(same_length, start == F.col("_prefix"), "left")
+            .withColumn("watched", F.col("watched") | F.col("_prefix").isNotNull())
+            .drop("_prefix")
+        )
+    return flagged
 
 
-def annotate(contacts: DataFrame, ranges: DataFrame, watch_prefixes: DataFrame, keys: list[str]) -> DataFrame:
+def annotate(contacts: DataFrame, ranges: DataFrame, watch_prefixes: DataFrame) -> DataFrame:
     """Contacts with their address class, country and watched-callsign flag."""
-    return with_watch_flag(with_address_class(contacts, ranges), watch_prefixes, keys)
+    return with_watch_flag(with_address_class(contacts, ranges), watch_prefixes)
 
 
 def _cs_or(default: str) -> Column:

@@ -126,13 +126,14 @@ def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_
             end = start + timedelta(days=batch_days)
             batch_scans = scans.where((F.col("scan_time") >= F.lit(start)) & (F.col("scan_time") < F.lit(end)))
             in_batch = (F.col("scan_time") >= F.lit(start)) & (F.col("scan_time") < F.lit(end))
-            batch = ingested.where(in_batch).join(batch_scans.select("session_id"), "session_id", "left_semi").transform(staged)
-            if batch.isEmpty():
-                # Scans without contacts change nothing: they are recorded with zeros.
-                per_scan = _empty_scans(batch_scans)
-            else:
-                per_scan = _scan_batch(ws, batch, batch_scans, flights, anomaly_store, start, end)
-            stats.upsert(per_scan, "session_id")
+            with runtime.temporary_tables(spark):
+                batch = ingested.where(in_batch).join(batch_scans.select("session_id"), "session_id", "left_semi").transform(staged)
+                if batch.isEmpty():
+                    # Scans without contacts change nothing: they are recorded with zeros.
+                    per_scan = _empty_scans(batch_scans)
+                else:
+                    per_scan = _scan_batch(ws, batch, batch_scans, flights, anomaly_store, start, end)
+                stats.upsert(per_scan, "session_id")
             last = batch_scans.agg(F.max("scan_time")).first()[0]
             if last is not None:
                 progress.replace_partitions(
@@ -161,8 +162,7 @@ def _scan_batch(ws: Workspace, batch: DataFrame, batch_scans: DataFrame, flights
     reach = max(ws.thresholds.baseline_days, ws.thresholds.regular_window_days) + 1
     current = flights.flights_started_between((start - timedelta(days=reach)).date(), end.date())
     keys = ["source", "origin_id", "position"]
-    rows = anomalies.row_anomalies(batch, ws.t.address_ranges, ws.t.watch_prefixes, keys)
-    rows = rows.join(batch.select(*keys, "session_id"), keys).transform(staged)
+    rows = anomalies.row_anomalies(batch, ws.t.address_ranges, ws.t.watch_prefixes, [*keys, "session_id"]).transform(staged)
     ticks = batch_scans.select(F.col("scan_time").alias("tick"), "session_id")
     alerts = history.baseline_alerts(current, ticks, batch, ws.thresholds).transform(staged)
     new = rows_as_log(rows, keys).unionByName(alerts_as_log(alerts))
@@ -215,13 +215,14 @@ def scan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_archive(spark: SparkSession, root: str, texts: DataFrame) -> tuple[PartitionedTable, str]:
-    """Store one text per date (replacing that date) and export ``{date, report}`` as JSON."""
+    """Store one text per date and export ``{date, report}`` as JSON; only these dates are replaced."""
+    runtime.configure(spark)
+    texts = texts.transform(staged)
     archive = subdir(root, "briefings")
-    texts.select(F.col("report").alias("value"), "date").transform(staged).write.mode("overwrite").partitionBy(
-        "date"
-    ).text(archive)
+    texts.select(F.col("report").alias("value"), "date").write.mode("overwrite").partitionBy("date").text(archive)
     export = subdir(root, "briefings_json")
-    texts.select(F.date_format("date", "yyyy-MM-dd").alias("date"), "report").write.mode("overwrite").json(export)
+    day = F.date_format("date", "yyyy-MM-dd")
+    texts.select(day.alias("date"), "report", day.alias("day")).write.mode("overwrite").partitionBy("day").json(export)
     return PartitionedTable(spark, archive, "date"), export
 
 
@@ -266,11 +267,17 @@ def daily_summary_upsert(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
-def daily_report_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """For every date: figures, baseline and briefing text; upsert summaries and archive texts."""
+def daily_report_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """Figures, baseline and briefing text of each date, stored as summaries and archive texts.
+
+    ``first`` and ``last`` (YYYY-MM-DD) limit the dates written; what is stored
+    for other dates stays. Returns the stored summaries.
+    """
     ws = Workspace(spark, data_dir)
     root = store_root(spark, "daily", root)
-    inputs = briefing_inputs_of(ws).transform(staged)
+    inputs = briefing_inputs_of(ws, first, last).transform(staged)
     summaries = PartitionedTable(spark, subdir(root, "daily_summaries"), "date")
     summaries.replace_partitions(
         inputs.select(

@@ -136,8 +136,9 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _single_rule(spark: SparkSession, data_dir: str, rule_no: int, extra: tuple[str, ...] = ()) -> DataFrame:
     ws = Workspace(spark, data_dir)
-    annotated = rules.annotate(ws.contacts, ws.t.address_ranges, ws.t.watch_prefixes, ["report_id"])
-    return rules.single_rule(annotated, rule_no, ["report_id"], list(extra), ws.thresholds)
+    annotated = rules.annotate(ws.normalized, ws.t.address_ranges, ws.t.watch_prefixes)
+    # Copies of a report fire alike, so only the few rows that fire are searched for copies.
+    return rules.single_rule(annotated, rule_no, ["report_id"], list(extra), ws.thresholds).dropDuplicates(["report_id"])
 
 
 def very_high_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,13 +357,16 @@ def anomaly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefing.anomaly_digest(ws.t.anomaly_log, dates)
 
 
-def briefing_inputs_of(ws: Workspace) -> DataFrame:
-    """Per date: the daily figures and the three texts a briefing is written from."""
+def briefing_inputs_of(ws: Workspace, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Per date from ``first`` to ``last``: the daily figures and the three texts a briefing is written from."""
     dates = ws.report_dates
-    summary = ws.summary()
+    if first:
+        dates = dates.where(F.col("date") >= F.lit(first).cast("date"))
+    if last:
+        dates = dates.where(F.col("date") <= F.lit(last).cast("date"))
+    summary = analytics.daily_summary(ws.flights, ws.anomalies, dates)
     fl = briefing.flight_digest(ws.flights, dates).select("date", F.col("digest").alias("flights_text"))
-    an_rows = ws.anomalies.withColumn("_order", F.col("anomaly_key"))
-    an = briefing.anomaly_digest(an_rows, dates, tie="_order").select("date", F.col("digest").alias("anomalies_text"))
+    an = briefing.anomaly_digest(ws.anomalies, dates, tie="anomaly_key").select("date", F.col("digest").alias("anomalies_text"))
     base = history.baseline_comparison(ws.flights, dates, ws.thresholds.baseline_days)
     joined = summary.join(fl, "date").join(an, "date").join(base, "date")
     base_text = briefing.baseline_text(F.col("today_count"), F.col("avg_daily"), F.col("days_sampled"), F.col("pct"), F.col("direction"))

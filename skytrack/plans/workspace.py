@@ -92,14 +92,17 @@ class Workspace:
         return runtime.materialize_once(
             self.spark,
             ("row_anomalies",) + self._inputs("contact_reports", "address_ranges", "watch_prefixes"),
-            lambda: anomalies.row_anomalies(self.contacts, self.t.address_ranges, self.t.watch_prefixes, ["report_id"]),
+            # Copies of a report fire alike, so only the few rows that fire are searched for copies.
+            lambda: anomalies.row_anomalies(
+                self.normalized, self.t.address_ranges, self.t.watch_prefixes, ["report_id"]
+            ).dropDuplicates(["report_id", "rule_no"]),
             "row_anomalies",
         )
 
     @cached_property
     def ticks(self) -> DataFrame:
         """Evaluation times: every scheduled scan from the first day with new contacts."""
-        first_day = self.contacts.select(F.to_date(F.min("scan_time")).alias("d")).scalar()
+        first_day = self.t.contact_reports.select(F.to_date(F.min("scan_time")).alias("d")).scalar()
         return self.t.scan_log.where(F.col("scan_time") >= first_day.cast("timestamp")).select(
             F.col("scan_time").alias("tick"), "session_id"
         )

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,21 +60,28 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
-# Largest dimension (in rows) that jobs broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
+# Tables that the innermost ``temporary_tables`` block of this thread has written.
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, every table that ``materialize`` wrote inside it.
 
-    The check reads at most ``max_rows + 1`` rows; a larger input is left to
-    the planner, which then shuffles both sides.
+    For batches of a long-running job, which would otherwise fill the shared
+    folder. Nothing read after the block may depend on those tables. A remote
+    session has no access to the file system and leaves them.
     """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    written: list[str] = []
+    token = _TEMPORARY.set(written)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        sc = _context(spark)
+        for path in written if sc is not None else []:
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -83,6 +93,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    if (written := _TEMPORARY.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

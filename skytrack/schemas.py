@@ -130,7 +130,7 @@ ANOMALY_STORE = _schema(
     ("detected_at", TimestampType(), False),
     ("altitude_ft", IntegerType(), True),
     ("scan_time", TimestampType(), True),
-    ("anomaly_key", LongType(), False),
+    ("anomaly_key", StringType(), False),
     ("detected_date", DateType(), False),
 )
 

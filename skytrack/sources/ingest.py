@@ -59,7 +59,7 @@ def ingest_contacts(contact_reports: DataFrame, state_snapshots: DataFrame, stat
     snapshot id and ``position`` the vector's index (0 for receiver rows).
     """
     receiver = receiver_rows(contact_reports)
-    covered = receiver.select("session_id").distinct()
+    covered = contact_reports.select("session_id").distinct()
     feed = feed_rows(state_snapshots, station).join(covered, "session_id", "left_anti")
     return receiver.unionByName(feed.select(*INGEST_COLUMNS))
 

@@ -129,7 +129,9 @@ class FlightStore:
         return self.table.read().select(*fl.STATE_COLUMNS)
 
     def merge(self, contacts: DataFrame) -> DataFrame:
-        """Merge normalized contacts; returns the flights this batch opened.
+        """Merge normalized contacts; returns the flights that began in this batch's scans.
+
+        Merging a batch again returns the same flights again.
 
         Only flights whose span comes within the gap of the batch's time span
         are read: the bounds are pushed into the Parquet scan, where row-group
@@ -163,7 +165,7 @@ class FlightStore:
             merged.withColumn(self.PARTITION, F.to_date("first_seen"))
         )
         self.table.replace_partitions(content, also=touched)
-        return merged.join(replaced.select("icao_hex", "first_seen"), ["icao_hex", "first_seen"], "left_anti")
+        return merged.where("not pinned").join(contacts.select("session_id").distinct(), "session_id", "left_semi")
 
     def flights_started_between(self, first: date, last: date) -> DataFrame:
         """Flights whose start date lies in ``[first, last]``, read by partition."""

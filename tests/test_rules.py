@@ -63,21 +63,30 @@ def test_classify_counts_each_address_once(spark, dims):
     assert got == {"AE1234": ("military", "US Military"), "ZZ": ("unknown", "Unknown"), "C3FFFF": ("foreign", "Canada")}
 
 
-def test_range_join_path_matches_inline_path(spark, sample_dir):
-    contacts = spark.read.parquet(f"{sample_dir}/contact_reports.parquet")
-    ranges = spark.read.parquet(f"{sample_dir}/address_ranges.parquet")
-    inline = sorted(tuple(r) for r in classify_address(contacts, ranges).collect())
-    joined = sorted(tuple(r) for r in classify_address(contacts, ranges, max_inline=0).collect())
-    assert inline == joined
-
-
-def test_prefix_join_path_matches_inline_path(spark, sample_dir):
+def test_overlapping_ranges_go_by_priority(spark):
+    ranges = spark.createDataFrame(
+        [
+            (1, 5, "civil", "A", "A00000", "AFFFFF"),
+            (2, 1, "military", "B", "A0FFFF", "A10001"),  # crosses a block border
+            (3, 1, "foreign", "C", "A10001", "A10002"),  # equal priority: the lower id wins
+            (4, 9, "foreign", "D", "A00005", "B00000"),
+            (5, 1, "foreign", "E", "C00002", "C00001"),  # empty
+        ],
+        "range_id int, priority int, aircraft_class string, country string, low_hex string, high_hex string",
+    )
+    expected = {
+        "A00000": "A", "A0FFFE": "A", "A0FFFF": "B", "A10000": "B", "A10001": "B", "A10002": "C", "A10003": "A",
+        "AFFFFF": "A", "B00000": "D", "B00001": "Unknown", "C00001": "Unknown", "9FFFFF": "Unknown",
+    }
+    addresses = spark.createDataFrame([(a,) for a in expected], "icao_hex string")
+    assert {r.icao_hex: r.country for r in classify_address(addresses, ranges).collect()} == expected
+
+
+def test_watched_prefixes_of_several_lengths(spark):
     from skytrack.operators.rules import with_watch_flag
-    from skytrack.sources.contacts import contact_scan
-
-    contacts = contact_scan(spark.read.parquet(f"{sample_dir}/contact_reports.parquet")).select("report_id", "callsign")
-    prefixes = spark.read.parquet(f"{sample_dir}/watch_prefixes.parquet")
-    inline = sorted(tuple(r) for r in with_watch_flag(contacts, prefixes, ["report_id"]).collect())
-    joined = sorted(tuple(r) for r in with_watch_flag(contacts, prefixes, ["report_id"], max_inline=0).collect())
-    assert inline == joined
-    assert any(r[2] for r in inline)
+
+    prefixes = spark.createDataFrame([("AF",), ("af1",), ("RCH",), ("",), (None,)], "prefix string")
+    expected = {"AF12": True, "af9": True, "A": False, "XAF": False, "RC": False, "rch": True, "": False, None: False}
+    contacts = spark.createDataFrame([(c,) for c in expected], "callsign string")
+    rows = with_watch_flag(contacts, prefixes).collect()
+    assert len(rows) == len(expected) and {r.callsign: r.watched for r in rows} == expected
