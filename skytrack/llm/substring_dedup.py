@@ -66,27 +66,32 @@ def repeated_runs(pieces: list[bytes], owners: np.ndarray, length: int) -> tuple
     text += len(ends)
     text[ends] = np.arange(len(ends))  # every piece ends in a letter of its own
     n = len(text)
-    rank, span = text, 1
-    while True:  # suffix order by prefixes of doubling length
-        after = np.zeros(n, np.int64)
-        after[:-span] = rank[span:] + 1
-        key = rank * (max(n, int(rank.max())) + 2) + after
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
-        rank = np.empty(n, np.int64)
-        rank[order] = new
-        if new[-1] == n - 1:
-            break
-        span *= 2
+    # Suffix order by prefixes of doubling length; suffixes are sorted again only while others share their prefix.
+    bits = int(text.max() + 1).bit_length()
+    key, span = text + 1, 1
+    while (span + 1) * bits < 63:
+        key = key << bits
+        key[:-span] |= text[span:] + 1
+        span += 1
+    order, rank, open_ = np.arange(n), np.empty(n, np.int64), np.arange(n)
+    while len(open_):
+        moved = np.argsort(key)
+        suffixes, key = order[open_][moved], key[moved]
+        order[open_] = suffixes
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        rank[suffixes] = open_[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        open_ = open_[~(new & np.append(new[1:], True))]
+        tied = order[open_]  # they have no piece's last letter among the first ``span``, so none ends there
+        key, span = rank[tied] * n + rank[tied + span], 2 * span
     # The transform's letter before suffix order[i] leads to the suffix at rank[order[i] - 1].
-    extended = rank[order - 1]
+    extended = rank[order - 1].astype(np.int32)
     first = text[order]
     letters = np.concatenate([[True], first[1:] != first[:-1]])
-    interval = np.cumsum(letters)
+    interval = np.cumsum(letters, dtype=np.int32)
     for _ in range(length - 1):
-        longer = np.empty(n, np.int64)
+        longer = np.empty(n, np.int32)
         longer[extended] = interval
-        interval = np.cumsum(np.concatenate([[True], longer[1:] != longer[:-1]]) | letters)
+        interval = np.cumsum(np.concatenate([[True], longer[1:] != longer[:-1]]) | letters, dtype=np.int32)
     starts = np.flatnonzero(np.concatenate([[True], interval[1:] != interval[:-1]]))
     smallest = np.minimum.reduceat(owners[piece[order]], starts)
     later = order[owners[piece[order]] > smallest[interval - 1]]
