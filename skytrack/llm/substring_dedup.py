@@ -102,8 +102,13 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _find_runs(texts: DataFrame, length: int) -> DataFrame:
-    """(doc, text_id, starts): where repeated runs begin in the distinct ``texts`` (doc, text_id, text)."""
+def _short(keys: np.ndarray) -> np.ndarray:
+    """Half of each anchor's hash: enough to find candidates, which are compared in full later."""
+    return (keys.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
+
+
+def _find_runs(texts: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
+    """(doc, text_id, runs): repeated runs in those ``texts`` (doc, text_id, text) that ``firsts`` (doc, text_id) names."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(32, total // SHARD_BYTES)
 
@@ -115,10 +120,10 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
             order = np.argsort(shard, kind="stable")
             names, starts = np.unique(shard[order], return_index=True)
             cut = lambda a: [x.tobytes() for x in np.split(a[order], starts[1:])] if len(names) else []
-            yield pd.DataFrame({"shard": names.astype(np.int64), "keys": cut(keys), "ids": cut(ids)})
+            yield pd.DataFrame({"shard": names.astype(np.int64), "keys": cut(_short(keys)), "ids": cut(ids)})
 
     def shared(part: pd.DataFrame) -> pd.DataFrame:
-        keys, ids = (np.frombuffer(b"".join(part[c]), np.int64) for c in ("keys", "ids"))
+        keys, ids = np.frombuffer(b"".join(part["keys"]), np.uint32), np.frombuffer(b"".join(part["ids"]), np.int64)
         order = np.lexsort((ids, keys))
         keys, ids = keys[order], ids[order]
         fresh = np.concatenate([[True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])])
@@ -140,7 +145,7 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
             for doc, text_id, text, keys in zip(batch["doc"], batch["text_id"], batch["text"], batch["keys"]):
                 data, begin, end = _bytes(text), 0, 0
                 places, own = anchors(np.frombuffer(data, np.uint8), length)
-                chosen = np.isin(own, np.frombuffer(b"".join(keys), np.int64))
+                chosen = np.isin(_short(own), np.frombuffer(b"".join(keys), np.uint32))
                 for at, key in zip(places[chosen].tolist(), own[chosen].tolist()):
                     start = max(0, at - (length - ANCHOR))
                     piece = data[start : at + length]
@@ -150,15 +155,17 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
                     elif start <= end:  # repeated as a whole; runs that touch become one
                         end = start + len(piece)
                     else:
-                        rows.append((None, None, doc, text_id, begin, end, None))
+                        rows.append((text_id % shards, None, doc, text_id, begin, end, None))
                         begin, end = start, start + len(piece)
                 if end:
-                    rows.append((None, None, doc, text_id, begin, end, None))
+                    rows.append((text_id % shards, None, doc, text_id, begin, end, None))
             frame = pd.DataFrame(rows, columns=["shard", "key", "doc", "text_id", "start", "end", "piece"])
-            yield frame.astype({"shard": "Int64", "key": "Int64", "end": "Int64"})
+            yield frame.astype({"key": "Int64", "end": "Int64"})
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("doc", ignore_index=True)
+        settled = part["piece"].isna()
+        out = [part.loc[settled, ["doc", "text_id", "start", "end"]].astype(np.int64)]
+        part = part[~settled].sort_values("doc", ignore_index=True)
         number, owners = {}, []
         piece = np.empty(len(part), np.int64)
         for i, (content, doc) in enumerate(zip(part["piece"], part["doc"])):
@@ -169,8 +176,8 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
         pieces, owners = list(number), np.array(owners, np.int64)
         # A piece that an earlier document has too is repeated as a whole.
         whole = docs > owners[piece]
-        sizes = np.array(list(map(len, pieces)))[piece]
-        out = [pd.DataFrame({"doc": docs[whole], "text_id": ids[whole], "start": starts[whole], "end": (starts + sizes)[whole]})]
+        sizes = np.array(list(map(len, pieces)), np.int64)[piece]
+        out.append(pd.DataFrame({"doc": docs[whole], "text_id": ids[whole], "start": starts[whole], "end": (starts + sizes)[whole]}))
         # The others can only share runs with different pieces around the same anchor.
         first = pd.DataFrame({"key": part["key"], "piece": piece}).drop_duplicates()
         partly = np.unique(first.loc[first.duplicated("key", keep=False), "piece"])
@@ -184,13 +191,11 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
 
     packed = texts.select("text_id", "text").mapInPandas(find_anchors, "shard long, keys binary, ids binary")
     keys = packed.groupBy("shard").applyInPandas(shared, "text_id long, keys binary")
-    keys = materialize(keys.groupBy("text_id").agg(F.collect_list("keys").alias("keys")), "shared-anchors")
-    pieces = texts.join(keys, "text_id").select("doc", "text_id", "text", "keys")
-    pieces = materialize(
-        pieces.mapInPandas(cut_pieces, "shard long, key long, doc long, text_id long, start long, end long, piece binary"), "pieces"
-    )
-    runs = pieces.where("piece is not null").groupBy("shard").applyInPandas(compare, "doc long, text_id long, start long, end long")
-    runs = runs.union(pieces.where("piece is null").select("doc", "text_id", "start", "end"))
+    keys = keys.groupBy("text_id").agg(F.collect_list("keys").alias("keys"))
+    keys = materialize(firsts.join(keys, "text_id"), "shared-anchors")
+    pieces = texts.join(keys, ["doc", "text_id"]).select("doc", "text_id", "text", "keys")
+    pieces = pieces.mapInPandas(cut_pieces, "shard long, key long, doc long, text_id long, start long, end long, piece binary")
+    runs = pieces.groupBy("shard").applyInPandas(compare, "doc long, text_id long, start long, end long")
     return runs.groupBy("doc", "text_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
 
@@ -209,7 +214,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
     rows = documents.select(F.coalesce("doc_id", F.lit(LAST)).cast("long").alias("doc"), "doc_id", text.alias("text"), F.xxhash64(text).alias("text_id"))
     hashed = rows.select("doc", "text_id", F.md5(F.col("text").cast("binary")).alias("digest")).distinct()
     firsts = materialize(hashed.join(hashed.groupBy("digest").agg(F.min("doc").alias("first")), "digest").select("doc", "text_id", "first"), "first-texts")
-    runs = _find_runs(rows.select("doc", "text_id", "text"), length)
+    runs = _find_runs(rows.select("doc", "text_id", "text"), firsts.where("doc = first").select("doc", "text_id").distinct(), length)
     known = materialize(firsts.join(runs, ["doc", "text_id"], "left").where("doc > first or runs is not null"), "repeated-strings")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
