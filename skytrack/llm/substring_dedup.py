@@ -166,14 +166,9 @@ def _find_runs(texts: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
         settled = part["piece"].isna()
         out = [part.loc[settled, ["doc", "text_id", "start", "end"]].astype(np.int64)]
         part = part[~settled].sort_values("doc", ignore_index=True)
-        number, owners = {}, []
-        piece = np.empty(len(part), np.int64)
-        for i, (content, doc) in enumerate(zip(part["piece"], part["doc"])):
-            piece[i] = number.setdefault(content, len(number))
-            if piece[i] == len(owners):
-                owners.append(doc)
         docs, ids, starts = (part[c].to_numpy(np.int64) for c in ("doc", "text_id", "start"))
-        pieces, owners = list(number), np.array(owners, np.int64)
+        piece, pieces = pd.factorize(part["piece"].to_numpy(object))
+        owners = docs[np.unique(piece, return_index=True)[1]]  # of each piece's first row, so the smallest
         # A piece that an earlier document has too is repeated as a whole.
         whole = docs > owners[piece]
         sizes = np.array(list(map(len, pieces)), np.int64)[piece]
