@@ -5,17 +5,21 @@ import random
 from skytrack.llm.line_dedup import remove_repeated_lines
 
 
+def starts(lines):
+    return range(max(len(lines) - 2, min(len(lines), 1)))
+
+
 def scan(pairs):
     first = {}
     for doc_id, text in pairs:
         lines = [x for x in (text or "").split("\n") if x.strip(" ")]
-        for i in range(len(lines) - 2):
+        for i in starts(lines):
             window = tuple(lines[i : i + 3])
             first[window] = min(first.get(window, (doc_id, i)), (doc_id, i))
     out = []
     for doc_id, text in pairs:
         lines = [x for x in (text or "").split("\n") if x.strip(" ")]
-        covered = {j for i in range(len(lines) - 2) if first[tuple(lines[i : i + 3])] < (doc_id, i) for j in (i, i + 1, i + 2)}
+        covered = {j for i in starts(lines) if first[tuple(lines[i : i + 3])] < (doc_id, i) for j in range(i, min(i + 3, len(lines)))}
         kept = "\n".join(x for i, x in enumerate(lines) if i not in covered) if covered else text
         out.append((doc_id, kept, len(lines), len(covered)))
     return out
@@ -38,6 +42,20 @@ def test_overlapping_repeats_merge_and_first_stays(documents):
     assert [rows[i].text for i in (1, 2, 3, 4)] == ["a\nb\nc\nd", "x\ny", "a\nb\nq", ""]
 
 
+def test_copies_of_short_documents_go(documents):
+    pairs = [(1, "a"), (2, "a\nb"), (3, "a"), (4, "a \n\nb\n"), (5, "b\na"), (6, "a\nb\nc")]
+    rows = {r.doc_id: r for r in remove_repeated_lines(documents(pairs)).collect()}
+    assert [rows[i].text for i in range(1, 7)] == ["a", "a\nb", "", "", "b\na", "a\nb\nc"]
+
+
+def test_passages_inside_long_lines_go(documents):
+    passage = "It rained. Who knew? Nobody did!"
+    pairs = [(1, f"Early news. {passage} The end."), (2, f"Late news.\nMore. {passage} Good\nnight."), (3, f"{passage}\n"), (4, "It rained. Who knew? I did.")]
+    rows = {r.doc_id: r for r in remove_repeated_lines(documents(pairs)).collect()}
+    assert [rows[i].text for i in (1, 2, 3, 4)] == [pairs[0][1], "Late news.\nMore. Good\nnight.", "", pairs[3][1]]
+    assert [(rows[i].n_lines, rows[i].n_removed) for i in (1, 2, 3, 4)] == [(5, 0), (7, 3), (3, 3), (3, 0)]
+
+
 def test_odd_rows(documents):
     long = "\n".join(str(i % 700) for i in range(5000))
     pairs = [(1, None), (2, ""), (3, "\n\n\n\n"), (4, "a\nb\nc"), (4, "a\nb\nc"), (4, "z\na\nb\nc"), (9, long)]
