@@ -19,11 +19,11 @@ from skytrack.runtime import materialize
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _rows_of(docs: DataFrame, chosen: DataFrame, *keys: str) -> DataFrame:
-    """The rows of ``docs`` whose doc_id and text hash are in ``chosen``; null ids count as equal."""
+def _rows_of(docs: DataFrame, chosen: DataFrame, *keys: str, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose doc_id and text hash are in ``chosen``, or not, by ``how``; null ids count as equal."""
     chosen = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("text_hash").alias("chosen_hash"), *keys)
     same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.xxhash64("text") == F.col("chosen_hash"))
-    return docs.join(chosen, same, "inner" if keys else "left_semi")
+    return docs.join(chosen, same, "inner" if keys else how)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,18 +40,21 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Rows are told apart by doc_id and text, so ids may repeat or be missing;
+    a row without an id stays only if no other of its group has one.
+    """
     groups = simhash.group_near_duplicates(docs)
-    others = groups.where("doc_id != component_id or (doc_id is null and component_id is not null)").select(F.col("doc_id").alias("other_id")).distinct()
-    kept = docs.join(others, F.col("doc_id").eqNullSafe(F.col("other_id")), "left_anti")
-    return kept.dropDuplicates(["doc_id"]).select(COLUMNS)
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
+    kept = _rows_of(docs, groups.groupBy("component").agg(first).select("first.doc_id", "first.text_hash"))
+    return kept.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(COLUMNS)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
     hits = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0")
-    leaked = hits.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti").select(COLUMNS)
+    return _rows_of(docs, hits, how="left_anti").select(COLUMNS)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

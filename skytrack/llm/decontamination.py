@@ -80,7 +80,7 @@ def _covered(spans: Column) -> Column:
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """One row per document row: doc_id, n_words, n_hit, items.
+    """One row per document row: doc_id, text_hash, n_words, n_hit, items.
 
     ``n_hit`` counts the words inside any occurrence of a benchmark window and
     ``items`` lists the item_ids with such a window in text order. A null or
@@ -111,12 +111,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     checked = (
         documents.alias("d")
         .join(candidates.withColumnRenamed("doc_id", "key"), F.col("doc_id").eqNullSafe(F.col("key")), "left")
-        .select("doc_id", F.transform(F.array(words_of(F.col("text"))), verified)[0].alias("r"))
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(F.array(words_of(F.col("text"))), verified)[0].alias("r"))
     )
     found = F.coalesce("r.found", F.array().cast("array<struct<start:int,length:int,passage:string>>"))
     hits = materialize(
-        checked.select("doc_id", F.col("r.n_words").alias("n_words"), F.array_sort(found).alias("found")).select(
+        checked.select("doc_id", "text_hash", F.col("r.n_words").alias("n_words"), F.array_sort(found).alias("found")).select(
             "doc_id",
+            "text_hash",
             "n_words",
             _covered(F.col("found")).alias("n_hit"),
             F.array_sort(F.array_distinct(F.col("found.passage"))).alias("passages"),
@@ -135,5 +136,5 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     )
     same_row = F.col("doc_id").eqNullSafe(F.col("key")) & (F.col("passages") == F.col("key_passages"))
     return hits.join(items, same_row, "left").select(
-        "doc_id", "n_words", "n_hit", F.coalesce("items", F.array().cast("array<string>")).alias("items")
+        "doc_id", "text_hash", "n_words", "n_hit", F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )

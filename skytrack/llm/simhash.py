@@ -54,14 +54,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def add_fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) with the fingerprint's bits as a signed long."""
+    """(doc_id, text_hash, fingerprint) with the fingerprint's bits as a signed long."""
 
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle) for t in texts], dtype="uint64").astype("int64")
 
     small_batches(documents.sparkSession)
-    return documents.select("doc_id", F.pandas_udf(signed, "long")("text").alias("fingerprint"))
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.pandas_udf(signed, "long")("text").alias("fingerprint"))
 
 
 class BKTree:
@@ -160,8 +160,9 @@ def link_fingerprints(fingerprints: DataFrame, distance: int, max_shard: int = 2
 
 
 def group_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """One row per document row: doc_id, fingerprint, component_id.
+    """One row per document row: doc_id, text_hash, fingerprint, component, component_id.
 
+    ``component`` is a number that the documents of one group share, and
     ``component_id`` is the smallest doc_id reachable over links, the
     document's own included. Texts without words, null and empty ones too,
     have fingerprint 0 and are linked like any others; a text of fewer than
@@ -174,5 +175,5 @@ def group_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int
     member = connected_components(link_fingerprints(classes, distance)).toDF("fingerprint", "component")
     grouped = classes.join(member, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = materialize(grouped.join(names, "component").select("fingerprint", "component_id"), "named-fingerprints")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = materialize(grouped.join(names, "component").select("fingerprint", "component", "component_id"), "named-fingerprints")
+    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, one after the other."""
 
 import os
+import random
 
 import corpus_pipeline as pipeline
 from skytrack.runtime import materialize
@@ -26,3 +27,19 @@ def test_stages_take_odd_rows(spark, sample_dir):
     for data in (rows, []):
         for _, stage in pipeline.STAGES:
             assert stage(spark, spark.createDataFrame(data, schema), sample_dir).count() <= len(rows)
+
+
+def test_different_texts_stay_without_or_with_repeated_ids(spark, sample_dir):
+    rng = random.Random(5)
+    a, b, c, d, e = (" ".join(f"madeup{rng.randrange(10**6)}" for _ in range(60)) for _ in range(5))
+    leak = spark.read.parquet(os.path.join(sample_dir, "benchmark.parquet")).where("length(text) > 100").first().text
+    schema = "doc_id bigint, text string, lang string, source string, n_chars int"
+
+    def left(stage, pairs):
+        rows = stage(spark, spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in pairs], schema), sample_dir).collect()
+        return sorted(((r.doc_id, r.text) for r in rows), key=repr)
+
+    pairs = [(1, a), (None, a), (None, b), (None, b), (None, c), (7, d), (7, e), (7, e), (8, d)]
+    assert left(pipeline.keep_one_of_near_copies, pairs) == sorted([(1, a), (None, b), (None, c), (7, d), (7, e)], key=repr)
+    pairs = [(None, a), (None, leak), (None, b), (7, c), (7, leak), (7, d)]
+    assert left(pipeline.drop_benchmark_texts, pairs) == sorted([(None, a), (None, b), (7, c), (7, d)], key=repr)
