@@ -6,8 +6,8 @@ neighbours in different directions, and the neighbour lists of all clusters
 are united. Each vector then searches the graph, greedily from the cluster's
 medoid and from its own place, and widens the search as long as it meets
 vectors within range. Every link is verified by its cosine in double
-precision. An audit compares some vectors with all others; if it finds too
-many links missing, the clusters are made to overlap more.
+precision. An audit compares vectors with all others until enough of them have
+links; if too many of these are missing, the clusters are made to overlap more.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ ALPHA = 1.2  # how much closer another neighbour must be to make one needless
 MARGIN = 0.08  # the search passes through vectors that miss the range by this much
 SAMPLE = 20_000  # vectors that centroids are fitted on
 CENTROIDS = 4096  # at most so many
+AUDIT, LARGEST_AUDIT = 512, 8192  # vectors compared with all others at a time, first and at most
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -118,23 +119,39 @@ def find_links(classes: DataFrame, least: float, overlap: int, centers: np.ndarr
     return materialize(members.join(united, "id").groupBy("cluster").applyInPandas(search, "a long, b long").distinct(), "vector-links")
 
 
-def recall(classes: DataFrame, links: DataFrame, least: float, queries: int = 200) -> float:
-    """The share of true links of ``queries`` vectors, compared with all others, that are in ``links``."""
-    chosen = classes.orderBy(F.xxhash64("id")).limit(queries).toPandas()
-    if chosen.empty:
-        return 1.0
-    ids, targets = chosen["id"].to_numpy(), _vectors(chosen["vector"])
+def recall(classes: DataFrame, links: DataFrame, least: float, linked: int = 200) -> float:
+    """The share of a vector's true links that are in ``links``, averaged over vectors that have some.
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                row, column = np.nonzero(_vectors(batch["vector"]) @ targets.T >= least)
-                pairs = np.sort(np.stack([batch["id"].to_numpy()[row], ids[column]], axis=1), axis=1)
-                yield pd.DataFrame(pairs[pairs[:, 0] != pairs[:, 1]], columns=["a", "b"])
-
-    true = materialize(classes.mapInPandas(compare, "a long, b long").distinct(), "true-links")
-    total = true.count()
-    return true.join(links, ["a", "b"], "left_semi").count() / total if total else 1.0
+    Batches of vectors are compared with all others until ``linked`` of them
+    have true links, or until no vector is left. Each vector weighs the same,
+    so a large group does not hide what small ones miss.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(2**52))
+    total, begin, size, shares, found = classes.count(), 0, AUDIT, 0.0, 0
+    while begin < 2**52 and total and found < linked:
+        end = min(2**52, begin + max(1, 2**52 * size // total))
+        chosen = classes.where((place >= begin) & (place < end)).toPandas()
+        begin, size = end, min(2 * size, LARGEST_AUDIT)
+        if chosen.empty:
+            continue
+        ids, targets = chosen["id"].to_numpy(), _vectors(chosen["vector"])
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    own, vectors = batch["id"].to_numpy(), _vectors(batch["vector"])
+                    for first in range(0, len(ids), 256):
+                        row, column = np.nonzero(vectors @ targets[first : first + 256].T >= least)
+                        a, b = own[row], ids[first + column]
+                        pairs = pd.DataFrame({"audited": b, "a": np.minimum(a, b), "b": np.maximum(a, b)})
+                        yield pairs[a != b]
+
+        true = classes.mapInPandas(compare, "audited long, a long, b long")
+        known = true.join(links.select("a", "b", F.lit(1.0).alias("known")), ["a", "b"], "left")
+        each = known.groupBy("audited").agg(F.avg(F.coalesce("known", F.lit(0.0))).alias("share"))
+        share, count = each.agg(F.coalesce(F.sum("share"), F.lit(0.0)), F.count("*")).first()
+        shares, found = shares + share, found + count
+    return shares / found if found else 1.0
 
 
 def group_near_vectors(embeddings: DataFrame, least: float = 0.95, overlap: int = 3, least_recall: float = 0.95) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from skytrack.llm.embedding_dedup import group_near_vectors
+from skytrack.llm.embedding_dedup import group_near_vectors, recall
 
 
 def test_groups_match_all_pairs(spark):
@@ -24,5 +24,29 @@ def test_groups_match_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_more_clusters_than_each_vector_is_in(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(4000, 24))
+    vectors = np.concatenate([base, base[:400] + rng.normal(size=(400, 24)) * 0.2])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in group_near_vectors(frame, overlap=1).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert np.mean([found[i] / n for i, n in enumerate(links) if n]) >= 0.93
+
+
+def test_audit_finds_rare_links_and_weighs_vectors_alike(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(3000, 24))
+    vectors[1] = vectors[0] * 1.01
+    table = lambda v: spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id bigint, vector array<double>")
+    links = lambda pairs: spark.createDataFrame(pairs, "a bigint, b bigint")
+    assert recall(table(vectors), links([]), 0.95) == 0
+    assert recall(table(vectors), links([(0, 1)]), 0.95) == 1
+    vectors = np.concatenate([vectors[:1].repeat(60, axis=0), vectors[100:130].repeat(2, axis=0)])
+    large = [(a, b) for a in range(60) for b in range(a + 1, 60)]
+    assert recall(table(vectors), links(large), 0.95) == 0.5
+
+
 def test_empty_table(spark):
     assert group_near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
