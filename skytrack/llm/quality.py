@@ -10,8 +10,10 @@ often they occur. A text copied a thousand times thus teaches no more than one
 copy. A word equal to the one before it counts as a repeat, whatever it is.
 
 A long text can hide a single foul sentence among many good ones, so the
-importance of a document is the smaller of two log-ratios: that of the whole
-text and that of its least likely word.
+importance of a document is the smaller of two log-ratios: the mean of all its
+words, which does not depend on its length, and that of its least likely word.
+Each is measured against a cutoff of its own, set on labelled texts that the
+models have not seen, so an importance of -1 is the limit for both.
 """
 
 from __future__ import annotations
@@ -59,18 +61,32 @@ class ImportanceModel:
 
     words: np.ndarray
     ratios: np.ndarray
+    cutoffs: tuple[float, float] = (-np.inf, -np.inf)
 
-    def importance(self, hashes: np.ndarray) -> float:
+    def parts(self, hashes: np.ndarray) -> tuple[float, float]:
+        """The mean log-ratio of the words and the smallest one."""
         if not len(hashes) or not len(self.words):
-            return 0.0
+            return 0.0, 0.0
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         ratios = np.where(self.words[place] == hashes, self.ratios[place], 0.0)
-        return float(min(ratios.sum(), ratios.min()))
+        return float(ratios.mean()), float(ratios.min())
+
+    def importance(self, hashes: np.ndarray) -> float:
+        return min(part / -cutoff for part, cutoff in zip(self.parts(hashes), self.cutoffs)) + 0.0
+
+
+def cutoff_between(target: np.ndarray, others: np.ndarray) -> float:
+    """A negative value below all but a thousandth of ``target``, midway to the next of ``others``."""
+    low = min(0.0, float(np.quantile(target, 0.001, method="lower"))) if len(target) else 0.0
+    below = others[others < low]
+    return (low + float(below.max())) / 2 if len(below) else -np.inf
 
 
 def train(labelled: DataFrame, max_documents: int = 20_000, smoothing: float = 0.5, least_contexts: int = 4) -> ImportanceModel:
     """Fit both models on rows of ``text`` and the boolean ``is_target``; all rows are raw text.
 
+    A fifth of the texts is held out to set the cutoffs.
+
     About ``max_documents`` rows are read, chosen by a hash of the text. Rows
     with a null are ignored. Words seen after fewer than ``least_contexts``
     different words say nothing; the others, whose number the sample bounds,
@@ -79,6 +95,7 @@ def train(labelled: DataFrame, max_documents: int = 20_000, smoothing: float = 0
     labelled = labelled.select("text", "is_target").where("text is not null and is_target is not null")
     share = min(1.0, max_documents / max(labelled.count(), 1))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    held_out = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
@@ -90,7 +107,7 @@ def train(labelled: DataFrame, max_documents: int = 20_000, smoothing: float = 0
 
     small_batches(labelled.sparkSession)
     contexts = (
-        chosen.mapInPandas(pairs, "word long, before long, is_target boolean")
+        chosen.where(~held_out).mapInPandas(pairs, "word long, before long, is_target boolean")
         .groupBy("word", "before")
         .agg(F.max("is_target").alias("is_target"))
         .groupBy("word")
@@ -100,11 +117,22 @@ def train(labelled: DataFrame, max_documents: int = 20_000, smoothing: float = 0
     rows = contexts.where(F.col("raw") >= least_contexts).toPandas().sort_values("word")
     expected = rows["raw"].to_numpy(float) * (target or 0) / (raw or 1)
     ratios = np.log((rows["target"].to_numpy(float) + smoothing) / (expected + smoothing))
-    return ImportanceModel(rows["word"].to_numpy(np.int64), ratios)
+    model = ImportanceModel(rows["word"].to_numpy(np.int64), ratios)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = Hasher()
+        for batch in batches:
+            parts = np.array([model.parts(hasher(t)) for t in batch["text"]], float).reshape(-1, 2)
+            yield pd.DataFrame(parts, columns=["mean", "least"]).assign(is_target=batch["is_target"].to_numpy())
+
+    seen = chosen.where(held_out).mapInPandas(measure, "mean double, least double, is_target boolean").toPandas()
+    good = seen["is_target"].to_numpy(bool)
+    mean, least = (cutoff_between(seen[part].to_numpy()[good], seen[part].to_numpy()[~good]) for part in ("mean", "least"))
+    return ImportanceModel(model.words, model.ratios, (mean, least))
 
 
 def resample(
-    documents: DataFrame, model: ImportanceModel, size: int | None = None, cutoff: float = -2.7, sharpness: float = 25.0
+    documents: DataFrame, model: ImportanceModel, size: int | None = None, cutoff: float = -1.0, sharpness: float = 75.0
 ) -> DataFrame:
     """One row per document row: doc_id, text_hash, importance and whether it is ``selected``.
 

@@ -37,6 +37,17 @@ def test_foul_and_repeating_texts_go(spark, documents):
     assert all(r.importance == 0 for r in rows if r.doc_id in (201, 202))
 
 
+def test_long_clean_texts_of_a_topic_with_fewer_good_ones_stay(spark, documents):
+    rng = random.Random(6)
+    topic = lambda text: text.replace("word", "topic").replace("foultopic", "foulword")
+    rows = [(t, True) for t in sentences(rng, 300)] + [(topic(t), True) for t in sentences(rng, 150)]
+    rows += [(topic(t), False) for t in sentences(rng, 100, foul=True)]
+    model = train(spark.createDataFrame(rows, "text string, is_target boolean"))
+    clean = [topic(" ".join(sentences(rng, n))) for n in (1, 10, 100)]
+    pairs = list(enumerate([*clean, clean[2] + " foulword"]))
+    assert [r.selected for r in sorted(resample(documents(pairs), model).collect(), key=lambda r: r.doc_id)] == [True, True, True, False]
+
+
 def test_sample_size_and_reruns(spark, documents):
     rng = random.Random(2)
     model = model_of(spark, rng)
