@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm import decontamination, embedding_dedup, language_id, line_dedup, mixing, quality, simhash, substring_dedup, token_counts, warc
+from skytrack.llm import (
+    decontamination,
+    embedding_dedup,
+    language_id,
+    lexical_search,
+    line_dedup,
+    mixing,
+    quality,
+    simhash,
+    substring_dedup,
+    token_counts,
+    warc,
+    whitening,
+)
 from skytrack.llm.shared import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -91,3 +104,13 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many bytes repeat 50-byte strings of earlier documents, and a digest of the rest."""
     result = substring_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"))
     return result.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item: the 50 documents that share most with it."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and component: its coordinate on the eight strongest components, in standard deviations."""
+    return whitening.whitened_components(read_table(spark, data_dir, "embeddings"))
