@@ -14,6 +14,7 @@ from skytrack.llm import (
     lexical_search,
     line_dedup,
     mixing,
+    ngram_scores,
     quality,
     simhash,
     substring_dedup,
@@ -106,6 +107,13 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how probable its text is under a model learned from four fifths of the documents."""
+    out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores = ngram_scores.score_texts(read_table(spark, data_dir, "documents"), ~out)
+    return scores.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per benchmark item: the 50 documents that share most with it."""
     return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
