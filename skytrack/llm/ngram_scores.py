@@ -18,6 +18,7 @@ The model is never in one place; it grows with the texts and so do the shards.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from skytrack.llm.shared import small_batches
 from skytrack.runtime import materialize
 
-BLOCK_BYTES = 12_000_000  # text per block
+BLOCK_BYTES = 9_000_000  # text per block
 SHARD_TOKENS = 1_000_000  # tokens of the table per shard
 SPREAD = 16  # shards that hold the successors of one context
 PRIOR = 1000.0
@@ -52,6 +53,16 @@ def _unpack(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // count}") if count else np.empty(0, np.uint8)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Differences of 64-bit keys, all first bytes first, then all second ones; those of rising keys compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def encode_rising(values: np.ndarray, universe: int) -> tuple[int, bytes, bytes]:
     """Elias-Fano code of rising numbers below ``universe``: width of the lower parts, these, and the upper ones in unary."""
     width = next((w for w in (32, 16, 8) if universe >> w >= len(values) // 8 + 1), 0)
@@ -109,7 +120,7 @@ class Level:
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per block: documents, their token counts and training flags, words and tokens."""
-    docs, sizes, train, words, tokens, size = [], [], [], {END: 0}, [], 0
+    docs, sizes, train, words, tokens, size = [], [], [], {END: 0}, array("I"), 0
 
     def block() -> pd.DataFrame:
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
@@ -123,7 +134,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc, text, training in zip(batch["doc"], batch["text"], batch["train"]):
             text = text or b""
             found = text.lower().split()
-            tokens += [words.setdefault(w, len(words)) for w in found]
+            tokens.extend([words.setdefault(w, len(words)) for w in found])
             tokens.append(0)
             docs.append(doc)
             sizes.append(len(found) + 1)
@@ -131,7 +142,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             size += len(text) + 1
             if size >= BLOCK_BYTES:
                 yield block()
-                docs, sizes, train, words, tokens, size = [], [], [], {END: 0}, [], 0
+                docs, sizes, train, words, tokens, size = [], [], [], {END: 0}, array("I"), 0
     if docs:
         yield block()
 
@@ -186,11 +197,11 @@ def _counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
                 counts = np.bincount(numbers[complete & block.train], minlength=len(keys))
                 by_shard, names, starts = _by_shard(keys, shards)
                 parts = zip(np.split(keys[by_shard], starts[1:]), np.split(counts[by_shard], starts[1:]))
-                packed = [(k.tobytes(), _pack(c)) for k, c in parts] if len(keys) else []
+                packed = [(_pack_keys(k), _pack(c)) for k, c in parts] if len(keys) else []
                 yield pd.DataFrame(packed, columns=["keys", "counts"]).assign(shard=names, block=row.block)
 
     def answer(part: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, np.uint64) for k in part["keys"]]
+        keys = list(map(_unpack_keys, part["keys"]))
         counts = np.concatenate([_unpack(c, len(k)) for k, c in zip(keys, part["counts"])]).astype(np.int64)
         every = np.concatenate(keys)[counts > 0]
         rising = np.argsort(every, kind="stable")
