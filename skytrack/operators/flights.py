@@ -233,3 +233,29 @@ def initial_state(stored: DataFrame) -> DataFrame:
         "pinned",
         *KEY_COLUMNS,
     ).select(*STATE_COLUMNS)
+
+
+def callsign_spans(flights: DataFrame, contacts: DataFrame, before: DataFrame) -> DataFrame:
+    """From when to when each flight had which callsign: (icao_hex, first_seen, callsign, valid_from, valid_to).
+
+    ``flights`` are those that normalized ``contacts``, taken in time order, were
+    merged into; ``before`` has their callsigns as they stood without these
+    contacts. A span holds from ``valid_from`` on and ends before ``valid_to``,
+    which is null for the last one. Times without a callsign have no span.
+    """
+    known = before.select("icao_hex", "first_seen", "callsign")
+    starts = flights.select("icao_hex", "first_seen").join(known, ["icao_hex", "first_seen"], "left").select(
+        "icao_hex", F.col("first_seen").alias("valid_from"), F.lit(0).alias("kind"), "first_seen", "callsign"
+    )
+    heard = contact_points(contacts).where(F.col("callsign").isNotNull()).select(
+        "icao_hex", F.col("start").alias("valid_from"), F.lit(1).alias("kind"), F.lit(None).cast("timestamp").alias("first_seen"), "callsign"
+    )
+    order = Window.partitionBy("icao_hex").orderBy("valid_from", "kind")
+    changes = starts.unionByName(heard).select(
+        "icao_hex", "valid_from", "kind", "callsign",
+        F.last("first_seen", ignorenulls=True).over(order).alias("first_seen"), F.lag("callsign").over(order).alias("_previous"),
+    ).where((F.col("kind") == 0) | ~F.col("callsign").eqNullSafe(F.col("_previous")))
+    ends = F.when(F.lead("kind").over(order) == 1, F.lead("valid_from").over(order))
+    return changes.withColumn("valid_to", ends).where(
+        F.col("callsign").isNotNull() & F.col("first_seen").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
+    ).select("icao_hex", "first_seen", "callsign", "valid_from", "valid_to")

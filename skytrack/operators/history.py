@@ -10,6 +10,11 @@ times, callsigns), so no job joins every evaluation time to every flight:
   bounds; the work grows with ticks x 14 buckets, not ticks x flights;
 * the partial-day count at a tick is a running sum per date over start
   times and ticks together.
+
+A flight's start never changes once it is merged, but its callsign can. Rules
+that look at callsigns therefore take either plain flights or the spans of
+``flights.callsign_spans``; with spans, each tick reads the callsigns as they
+stood at its ``known_at`` time (the tick itself, if it has none).
 """
 
 from __future__ import annotations
@@ -128,6 +133,22 @@ def _minute_of_day(c: Column) -> Column:
     return F.hour(c) * 60 + F.minute(c)
 
 
+def _with_knowledge(ticks: DataFrame) -> DataFrame:
+    return ticks if "known_at" in ticks.columns else ticks.withColumn("known_at", F.col("tick"))
+
+
+def _validity(callsigns: DataFrame) -> list[str]:
+    """The validity columns of callsign spans; none for plain flights."""
+    return [c for c in ("valid_from", "valid_to") if c in callsigns.columns]
+
+
+def _was_known(callsigns: DataFrame) -> Column:
+    """Whether a callsign was the flight's at ``known_at``."""
+    if not _validity(callsigns):
+        return F.lit(True)
+    return (F.col("valid_from") <= F.col("known_at")) & (F.col("valid_to").isNull() | (F.col("known_at") < F.col("valid_to")))
+
+
 def regular_callsigns(flights: DataFrame, ticks: DataFrame, th: Thresholds = THRESHOLDS, wrap_midnight: bool = False) -> DataFrame:
     """Per tick: callsigns that started near the tick's time of day on enough earlier dates.
 
@@ -138,11 +159,12 @@ def regular_callsigns(flights: DataFrame, ticks: DataFrame, th: Thresholds = THR
     band = th.regular_band_minutes
     starts = (
         flights.where(F.col("callsign").isNotNull())
-        .select("callsign", "first_seen")
+        .select("callsign", "first_seen", *_validity(flights))
         .distinct()
         .select(
             "callsign",
             "first_seen",
+            *_validity(flights),
             start_date().alias("date"),
             F.hour("first_seen").alias("hour"),
             _minute_of_day(F.col("first_seen")).alias("minute"),
@@ -150,7 +172,7 @@ def regular_callsigns(flights: DataFrame, ticks: DataFrame, th: Thresholds = THR
     )
     lo = _minute_of_day(F.col("tick") - F.expr(f"INTERVAL {band} MINUTES"))
     hi = _minute_of_day(F.col("tick") + F.expr(f"INTERVAL {band} MINUTES"))
-    t = ticks.select("tick", lo.alias("lo"), hi.alias("hi"))
+    t = _with_knowledge(ticks).select("tick", "known_at", lo.alias("lo"), hi.alias("hi"))
     if wrap_midnight:
         # A wrapped band is two plain bands: [lo, 1439] and [0, hi].
         plain = t.where(F.col("lo") <= F.col("hi"))
@@ -160,9 +182,10 @@ def regular_callsigns(flights: DataFrame, ticks: DataFrame, th: Thresholds = THR
         t = t.where(F.col("lo") <= F.col("hi"))
     # Each tick visits the earlier dates of its window and the hours its band touches.
     buckets = t.select(
-        "tick", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(th.regular_window_days))).alias("_back")
+        "tick", "known_at", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(th.regular_window_days))).alias("_back")
     ).select(
         "tick",
+        "known_at",
         "lo",
         "hi",
         F.date_sub(F.to_date("tick"), F.col("_back")).alias("date"),
@@ -175,6 +198,7 @@ def regular_callsigns(flights: DataFrame, ticks: DataFrame, th: Thresholds = THR
             F.col("minute").between(F.col("lo"), F.col("hi"))
             & (F.col("first_seen") >= window_start)
             & (F.col("first_seen") <= F.col("tick"))
+            & _was_known(flights)
         )
         .select("tick", "callsign", "date")
         .distinct()
@@ -210,11 +234,17 @@ def missing_regular(
     if regulars is None:
         regulars = regular_callsigns(flights, ticks, th, wrap_midnight)
     regulars = regulars.withColumn("date", F.to_date("tick"))
-    seen = daily_callsigns(flights)
+    if _validity(flights):
+        regulars = regulars.join(_with_knowledge(ticks).select("tick", "known_at"), "tick")
+        # Starts and changes fall on scan times, so a date has few different spans of a callsign.
+        seen = flights.select(start_date().alias("date"), "callsign", F.col("first_seen").alias("first_start"), *_validity(flights)).distinct()
+    else:
+        seen = daily_callsigns(flights)
     cond = (
         (regulars["date"] == seen["date"])
         & (regulars["callsign"] == seen["callsign"])
         & (seen["first_start"] <= regulars["tick"])
+        & _was_known(flights)
     )
     return regulars.join(seen, cond, "left_anti").select(
         "tick",
@@ -230,12 +260,14 @@ def baseline_alerts(
     scan_contacts: DataFrame,
     th: Thresholds = THRESHOLDS,
     regulars: DataFrame | None = None,
+    callsigns: DataFrame | None = None,
 ) -> DataFrame:
     """Both history rules at ticks after a non-empty scan with enough history.
 
     ``ticks`` has ``tick`` and ``session_id``; ``scan_contacts`` lists the
     session ids that delivered at least one contact; ``regulars`` may pass in
-    already computed regular callsigns for these ticks.
+    already computed regular callsigns for these ticks, and ``callsigns`` the
+    flights' callsign spans, to read them as they stood at each tick.
     """
     dates = ticks.select(F.to_date("tick").alias("date")).distinct()
     history = rolling_baseline(flights, dates, th.baseline_days).where(F.col("days_sampled") >= th.min_history_days)
@@ -246,7 +278,7 @@ def baseline_alerts(
         .select("tick")
         .distinct()
     )
-    tick_times = ticks.select("tick").distinct()
+    tick_times = ticks.select("tick", *[c for c in ticks.columns if c == "known_at"]).distinct()
     deviation = traffic_deviation(flights, tick_times, th).select(
         "tick", F.lit(9).alias("rule_no"), "anomaly_type", "icao_hex", F.lit(None).cast("string").alias("callsign"),
         F.format_string(
@@ -258,7 +290,7 @@ def baseline_alerts(
             F.format_number("avg_daily", 1),
         ).alias("description"),
     )
-    missing = missing_regular(flights, tick_times, th, regulars=regulars).select(
+    missing = missing_regular(flights if callsigns is None else callsigns, tick_times, th, regulars=regulars).select(
         "tick", F.lit(10).alias("rule_no"), "anomaly_type", "icao_hex", "callsign",
         F.format_string(
             "Regular callsign %s, usually seen near this time on %s of the last %s days, has not flown today",

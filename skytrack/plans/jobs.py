@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from skytrack import runtime
 from skytrack.operators import analytics, anomalies, history
 from skytrack.operators.anomalies import alerts_as_log, rows_as_log, stored_as_log
+from skytrack.operators.flights import callsign_spans
 from skytrack.plans.reports import briefing_inputs_of
 from skytrack.plans.workspace import Workspace
 from skytrack.runtime import staged
 from skytrack.settings import EXAMPLE
 from skytrack.sources import feed
 from skytrack.sources.archive import notable_events_scan
-from skytrack.sources.store import FlightStore, PartitionedTable, store_root, subdir
+from skytrack.sources.store import FlightStore, PartitionedTable, init_store, store_root, subdir
 
 
 # Ingest ------------------------------------------------------------------------
@@ -80,28 +81,29 @@ def anomaly_append(spark: SparkSession, data_dir: str, root: str | None = None)
 # The scan cycle -------------------------------------------------------------------
 
 
-def _job_contacts(ingested: DataFrame) -> DataFrame:
-    """Ingested contacts with an id that orders contacts within a scan."""
-    order_id = F.when(F.col("source") == "receiver", F.col("origin_id")).otherwise(
-        F.col("origin_id") * 100_000 + F.col("position")
-    )
-    return ingested.withColumn("report_id", order_id)
+def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_days: int = 14) -> DataFrame:
+    """Run the scan cycle for every new scan on top of the stored flights and anomalies; returns per-scan counts."""
+    ws = Workspace(spark, data_dir)
+    return run_scan_cycle(ws, store_root(spark, "scan", root), batch_days, ws.t.flight_log, ws.t.anomaly_log)
 
 
-def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_days: int = 14) -> DataFrame:
-    """Run the scan cycle for every new scan, in scan-time order, a batch of days at a time.
+def run_scan_cycle(
+    ws: Workspace, root: str, batch_days: int = 14, stored_flights: DataFrame | None = None, stored_anomalies: DataFrame | None = None
+) -> DataFrame:
+    """The scan cycle for every scan not yet done, in scan-time order, a batch of days at a time.
 
     Per batch: merge its contacts into the flight store, apply the row rules,
-    evaluate the history rules at each of its non-empty scans on the flights
-    merged so far, append all new anomalies, and record per-scan counts. A
+    evaluate the history rules at each of its non-empty scans on the flights as
+    they stood after that scan, append all new anomalies, and record per-scan
+    counts, which are the same for any length of the batches. A
     progress table records the last finished scan time, so a stopped job
     resumes with the first unfinished batch, and a retried batch adds no
-    anomaly twice.
+    anomaly twice. The first run starts from ``stored_flights`` and
+    ``stored_anomalies``, if given.
     """
-    ws = Workspace(spark, data_dir)
-    root = store_root(spark, "scan", root)
-    flights = FlightStore(spark, subdir(root, "flights"), ws.gap_seconds)
-    anomaly_store = PartitionedTable(spark, subdir(root, "anomalies"), "detected_date")
+    spark = ws.spark
+    tables = init_store(spark, root)
+    flights, anomaly_store = FlightStore(spark, subdir(root, "flights"), ws.gap_seconds), tables["anomalies"]
     stats = PartitionedTable(spark, subdir(root, "scan_stats"), "scan_date")
     progress = PartitionedTable(spark, subdir(root, "progress"), "run")
 
@@ -109,8 +111,11 @@ def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_
     if progress.exists():
         done = progress.read().agg(F.max("last_scan_time")).first()[0]
     else:
-        flights.initialize(ws.t.flight_log)
-        anomaly_store.append_new(stored_as_log(ws.t.anomaly_log).withColumn("detected_date", F.to_date("detected_at")), "anomaly_key")
+        if stored_flights is not None:
+            flights.initialize(stored_flights)
+        if stored_anomalies is not None:
+            log = stored_as_log(stored_anomalies).withColumn("detected_date", F.to_date("detected_at"))
+            anomaly_store.append_new(log, "anomaly_key")
 
     scans = ws.t.scan_log.select("session_id", "scan_time")
     if done is not None:
@@ -120,22 +125,21 @@ def scan_job(spark: SparkSession, data_dir: str, root: str | None = None, batch_
         # Collected times are in the zone of this machine; batches are cut at midnight UTC.
         span = [time.astimezone(timezone.utc) for time in span]
         start = span[0].replace(hour=0, minute=0, second=0, microsecond=0)
-        # Land the ingested contacts once; each batch then reads its own time slice.
-        ingested = runtime.materialize(_job_contacts(ws.ingest).where(F.col("scan_time") >= F.lit(start)), "scan_contacts")
         while start <= span[1]:
             end = start + timedelta(days=batch_days)
-            batch_scans = scans.where((F.col("scan_time") >= F.lit(start)) & (F.col("scan_time") < F.lit(end)))
             in_batch = (F.col("scan_time") >= F.lit(start)) & (F.col("scan_time") < F.lit(end))
-            with runtime.temporary_tables(spark):
-                batch = ingested.where(in_batch).join(batch_scans.select("session_id"), "session_id", "left_semi").transform(staged)
-                if batch.isEmpty():
-                    # Scans without contacts change nothing: they are recorded with zeros.
-                    per_scan = _empty_scans(batch_scans)
-                else:
-                    per_scan = _scan_batch(ws, batch, batch_scans, flights, anomaly_store, start, end)
-                stats.upsert(per_scan, "session_id")
-            last = batch_scans.agg(F.max("scan_time")).first()[0]
-            if last is not None:
+            batch_scans = scans.where(in_batch)
+            first, last = batch_scans.agg(F.min("scan_time"), F.max("scan_time")).first()
+            if first is not None:
+                with runtime.temporary_tables(spark):
+                    batch = ws.scan_contacts.where(in_batch).join(batch_scans.select("session_id"), "session_id", "left_semi").transform(staged)
+                    if batch.isEmpty():
+                        # Scans without contacts change nothing: they are recorded with zeros.
+                        per_scan = _empty_scans(batch_scans)
+                    else:
+                        earlier = subdir(root, f"callsigns_before/{first.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}")
+                        per_scan = _scan_batch(ws, batch, batch_scans, flights, anomaly_store, start, end, earlier)
+                    stats.upsert(per_scan, "session_id")
                 progress.replace_partitions(
                     spark.createDataFrame([(last, "scan_job")], "last_scan_time timestamp, run string"), stage=False
                 )
@@ -155,16 +159,25 @@ def _empty_scans(batch_scans: DataFrame) -> DataFrame:
     )
 
 
-def _scan_batch(ws: Workspace, batch: DataFrame, batch_scans: DataFrame, flights: FlightStore, anomaly_store: PartitionedTable, start, end) -> DataFrame:
-    """One batch of the scan cycle; returns its per-scan counts."""
-    new_flights = flights.merge(batch)
+def _scan_batch(ws: Workspace, batch: DataFrame, batch_scans: DataFrame, flights: FlightStore, anomaly_store: PartitionedTable, start, end, earlier: str) -> DataFrame:
+    """One batch of the scan cycle; returns its per-scan counts.
+
+    ``earlier`` is where the callsigns from before the batch are kept: a retry
+    must not take them from flights that the first attempt has already merged.
+    """
     # The history rules look back one baseline window before the batch's first date.
     reach = max(ws.thresholds.baseline_days, ws.thresholds.regular_window_days) + 1
-    current = flights.flights_started_between((start - timedelta(days=reach)).date(), end.date())
+    dates = (start - timedelta(days=reach)).date(), end.date()
+    if not runtime.path_exists(ws.spark, subdir(earlier, "_SUCCESS")):
+        flights.flights_started_between(*dates).select("icao_hex", "first_seen", "callsign").write.mode("overwrite").parquet(earlier)
+    before = ws.spark.read.parquet(earlier)
+    new_flights = flights.merge(batch)
+    current = flights.flights_started_between(*dates)
+    callsigns = callsign_spans(current, batch, before).transform(staged)
     keys = ["source", "origin_id", "position"]
     rows = anomalies.row_anomalies(batch, ws.t.address_ranges, ws.t.watch_prefixes, [*keys, "session_id"]).transform(staged)
     ticks = batch_scans.select(F.col("scan_time").alias("tick"), "session_id")
-    alerts = history.baseline_alerts(current, ticks, batch, ws.thresholds).transform(staged)
+    alerts = history.baseline_alerts(current, ticks, batch, ws.thresholds, callsigns=callsigns).transform(staged)
     new = rows_as_log(rows, keys).unionByName(alerts_as_log(alerts))
     anomaly_store.append_new(new.withColumn("detected_date", F.to_date("detected_at")), "anomaly_key", stage=False)
     counts = [
@@ -195,7 +208,7 @@ def scan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     row anomalies on the ingested contacts of each scan.
     """
     ws = Workspace(spark, data_dir)
-    ingested = _job_contacts(ws.ingest)
+    ingested = ws.scan_contacts
     rows = anomalies.row_anomalies(ingested, ws.t.address_ranges, ws.t.watch_prefixes, ["session_id", "source", "origin_id", "position"])
     counts = [
         ingested.groupBy("session_id").agg(F.count(F.lit(1)).alias("contacts")),

@@ -27,7 +27,7 @@ from skytrack import runtime
 from skytrack.operators import analytics, anomalies, flights, history
 from skytrack.settings import SESSION_GAP_SECONDS, STATION, THRESHOLDS, Station, Thresholds
 from skytrack.sources.contacts import contact_scan, normalize
-from skytrack.sources.ingest import ingest_contacts
+from skytrack.sources.ingest import ingest_contacts, ordered_contacts
 from skytrack.sources.tables import Tables
 
 
@@ -84,6 +84,33 @@ class Workspace:
         """Contacts of every scan from one source: the receiver, else the feed."""
         return ingest_contacts(self.t.contact_reports, self.t.state_snapshots, self.station)
 
+    @cached_property
+    def scan_contacts(self) -> DataFrame:
+        """Ingested contacts with an id that orders them within a scan, materialized once per input state."""
+        return runtime.materialize_once(
+            self.spark, ("scan_contacts",) + self._inputs("contact_reports", "state_snapshots"), lambda: ordered_contacts(self.ingest), "scan_contacts"
+        )
+
+    @cached_property
+    def scan_flights(self) -> DataFrame:
+        """Stored flights merged with the contacts of every scan, receiver or feed, materialized once per input state."""
+        return runtime.materialize_once(
+            self.spark,
+            ("scan_flights",) + self._inputs("contact_reports", "state_snapshots", "flight_log"),
+            lambda: flights.flight_upsert(self.t.flight_log, self.scan_contacts, self.gap_seconds),
+            "scan_flights",
+        )
+
+    @cached_property
+    def callsigns(self) -> DataFrame:
+        """From when to when each of ``scan_flights`` had which callsign, materialized once per input state."""
+        return runtime.materialize_once(
+            self.spark,
+            ("callsigns",) + self._inputs("contact_reports", "state_snapshots", "flight_log"),
+            lambda: flights.callsign_spans(self.scan_flights, self.scan_contacts, self.t.flight_log),
+            "callsigns",
+        )
+
     # Anomalies -------------------------------------------------------------
 
     @cached_property

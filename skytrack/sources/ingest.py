@@ -64,6 +64,12 @@ def ingest_contacts(contact_reports: DataFrame, state_snapshots: DataFrame, stat
     return receiver.unionByName(feed.select(*INGEST_COLUMNS))
 
 
+def ordered_contacts(ingested: DataFrame) -> DataFrame:
+    """Ingested contacts with a ``report_id`` that orders contacts within a scan: by origin, then position."""
+    order_id = F.when(F.col("source") == RECEIVER, F.col("origin_id")).otherwise(F.col("origin_id") * 100_000 + F.col("position"))
+    return ingested.withColumn("report_id", order_id)
+
+
 def source_fallback(scan_log: DataFrame, contact_reports: DataFrame, state_snapshots: DataFrame, station: Station = STATION) -> DataFrame:
     """Per scheduled scan: contacts each source offers and the one used."""
     receiver = (

@@ -20,7 +20,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack import runtime
+from skytrack import runtime, schemas
 from skytrack.operators import flights as fl
 from skytrack.runtime import staged
 
@@ -118,7 +118,7 @@ class FlightStore:
     PARTITION = "start_date"
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int):
-        self.table = PartitionedTable(spark, path, self.PARTITION)
+        self.table = PartitionedTable(spark, path, self.PARTITION, schemas.FLIGHT_STATE)
         self.gap_seconds = gap_seconds
 
     def initialize(self, stored_flights: DataFrame) -> None:
@@ -182,8 +182,6 @@ def init_store(spark: SparkSession, root: str) -> dict[str, PartitionedTable]:
     An empty store then reads as three empty tables with their declared
     schemas, and existing tables are left as they are.
     """
-    from skytrack import schemas
-
     declared = {
         "flights": (FlightStore.PARTITION, schemas.FLIGHT_STATE),
         "anomalies": ("detected_date", schemas.ANOMALY_STORE),
