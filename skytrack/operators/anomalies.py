@@ -8,10 +8,11 @@ stored ones by id, then row anomalies by contact and rule, then history ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrack.operators.rules import annotate, detect_anomalies
+from skytrack.settings import SESSION_GAP_SECONDS, STATION_ADDRESS
 
 STORED, ROW, HISTORY = "stored", "row", "history"
 KEY_ORDER = {STORED: "1", ROW: "2", HISTORY: "3"}
@@ -91,3 +92,32 @@ def anomaly_append(stored: DataFrame, rows: DataFrame, alerts: DataFrame, row_ke
     producers never does.
     """
     return stored_as_log(stored).unionByName(rows_as_log(rows, row_keys)).unionByName(alerts_as_log(alerts))
+
+
+def anomaly_episodes(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Repeats of a condition folded into episodes: rows at most the gap apart belong together.
+
+    Rows are alike if address and type are; alerts about the whole station also
+    need the same callsign. Rows of one time are added up first, so a condition
+    that fires many times a scan brings one row a scan to the ordering.
+    """
+    address = F.upper("icao_hex")
+    of_station = F.when(address == STATION_ADDRESS, F.col("callsign"))
+    times = log.groupBy(address.alias("icao_hex"), "anomaly_type", of_station.alias("_station"), "detected_at").agg(
+        F.count(F.lit(1)).alias("alerts"), F.min("callsign").alias("callsign")
+    )
+    alike = ["icao_hex", "anomaly_type", "_station"]
+    order = Window.partitionBy(*alike).orderBy("detected_at")
+    since = F.unix_micros("detected_at") - F.unix_micros(F.lag("detected_at").over(order))
+    numbered = times.withColumn("_opens", F.coalesce(since > gap_seconds * 1_000_000, F.lit(True)).cast("long"))
+    return (
+        numbered.withColumn("_episode", F.sum("_opens").over(order))
+        .groupBy(*alike, "_episode")
+        .agg(
+            F.max_by("callsign", F.when(F.col("callsign").isNotNull(), F.col("detected_at"))).alias("callsign"),
+            F.min("detected_at").alias("started_at"),
+            F.max("detected_at").alias("ended_at"),
+            F.sum("alerts").alias("alerts"),
+        )
+        .select("icao_hex", "anomaly_type", "callsign", "started_at", "ended_at", "alerts")
+    )

@@ -23,7 +23,7 @@ from skytrack.plans.workspace import Workspace
 from skytrack.runtime import staged
 from skytrack.settings import EXAMPLE
 from skytrack.sources import feed
-from skytrack.sources.archive import notable_events_scan
+from skytrack.sources.archive import BRIEFING_NAME, briefing_name, notable_events_scan, read_archive_folder
 from skytrack.sources.store import FlightStore, PartitionedTable, init_store, store_root, subdir
 
 
@@ -227,29 +227,16 @@ def scan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # Daily reports ------------------------------------------------------------------------
 
 
-def _write_archive(spark: SparkSession, root: str, texts: DataFrame) -> tuple[PartitionedTable, str]:
-    """Store one text per date and export ``{date, report}`` as JSON; only these dates are replaced."""
+def _write_archive(spark: SparkSession, root: str, texts: DataFrame) -> str:
+    """Store one text file per date and export ``{date, report}`` as JSON; only these dates are replaced."""
     runtime.configure(spark)
     texts = texts.transform(staged)
     archive = subdir(root, "briefings")
-    texts.select(F.col("report").alias("value"), "date").write.mode("overwrite").partitionBy("date").text(archive)
-    export = subdir(root, "briefings_json")
+    runtime.store_texts(texts.select(briefing_name(F.col("date")).alias("file_name"), F.col("report").alias("text")), archive)
     day = F.date_format("date", "yyyy-MM-dd")
+    export = subdir(root, "briefings_json")
     texts.select(day.alias("date"), "report", day.alias("day")).write.mode("overwrite").partitionBy("day").json(export)
-    return PartitionedTable(spark, archive, "date"), export
-
-
-def _read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The archive as (date, file_name, report); each stored text is read whole.
-
-    The text writer ends every row with one newline, which is removed again.
-    """
-    raw = spark.read.text(archive, wholetext=True)
-    return raw.select(
-        F.col("date").cast("date").alias("date"),
-        F.concat(F.lit("briefing_"), F.date_format(F.col("date").cast("date"), "yyyy-MM-dd"), F.lit(".txt")).alias("file_name"),
-        F.expr("substring(value, 1, length(value) - 1)").alias("report"),
-    )
+    return archive
 
 
 def briefing_archive_sink(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -257,8 +244,9 @@ def briefing_archive_sink(spark: SparkSession, data_dir: str, root: str | None =
     ws = Workspace(spark, data_dir)
     root = store_root(spark, "archive", root)
     texts = briefing_inputs_of(ws).select("date", F.col("text").alias("report"))
-    _write_archive(spark, root, texts)
-    return _read_archive(spark, subdir(root, "briefings"))
+    stored = read_archive_folder(spark, _write_archive(spark, root, texts))
+    date = F.regexp_extract("file_name", BRIEFING_NAME, 1).cast("date")
+    return stored.select(date.alias("date"), "file_name", F.col("text").alias("report"))
 
 
 def daily_summary_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -310,11 +298,10 @@ def status_job(spark: SparkSession, data_dir: str, as_of: str = EXAMPLE.as_of, k
     ws = Workspace(spark, data_dir)
     figures = analytics.status_figures(ws.flights, ws.anomalies, ws.baseline, as_of)
     _, day_anomalies = analytics.day_so_far(ws.flights, ws.anomalies, as_of)
-    # One order over the day's anomalies: time, then address, type and callsign
-    # ascending. The latest ``keep`` are its last rows, listed in that order.
-    keys = ["detected_at", "icao_hex", "anomaly_type", "callsign"]
-    ascending = [F.col(k).asc() for k in keys]
-    latest = day_anomalies.orderBy(*[F.col(k).desc() for k in keys]).limit(keep).select(
+    # Among equal times, the first by address, type and callsign are kept, and listed in that order.
+    ties = ["icao_hex", "anomaly_type", "callsign"]
+    ascending = ["detected_at", *ties]
+    latest = day_anomalies.orderBy(F.desc("detected_at"), *ties).limit(keep).select(
         F.row_number().over(Window.orderBy(*ascending)).cast("int").alias("rank"),
         "detected_at",
         "icao_hex",
@@ -336,9 +323,9 @@ def dashboard_build(spark: SparkSession, data_dir: str, root: str | None = None,
 
     Flights and anomalies are materialized once (written tables under the
     checkpoint folder), and every table is built from those copies, so all
-    tables agree. Tables are written
-    into a fresh staging folder; the manifest of table names and row counts
-    is written last, so a failed build publishes nothing.
+    tables agree. They form a new version of the dashboard under ``root``, which
+    becomes the current one when all of it is written; a failed build leaves the
+    one before. Returns the table names and row counts.
     """
     ws = Workspace(spark, data_dir)
     root = store_root(spark, "dashboard", root)
@@ -359,10 +346,11 @@ def dashboard_build(spark: SparkSession, data_dir: str, root: str | None = None,
         "notable_events_scan": notable_events_scan(ws.t.notable_events),
     }
     counts = []
-    for name, df in tables.items():
-        path = subdir(root, f"tables/{name}")
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    manifest = subdir(root, "manifest")
-    spark.createDataFrame(counts, "table_name string, rows long").coalesce(1).write.mode("overwrite").parquet(manifest)
+    with runtime.new_version(spark, root) as version:
+        for name, df in tables.items():
+            path = subdir(version, f"tables/{name}")
+            df.write.parquet(path)
+            counts.append((name, spark.read.parquet(path).count()))
+        manifest = subdir(version, "manifest")
+        spark.createDataFrame(counts, "table_name string, rows long").coalesce(1).write.parquet(manifest)
     return spark.read.parquet(manifest)

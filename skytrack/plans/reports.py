@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.operators import analytics, briefing, classify, flights, history, rules
+from skytrack.operators import analytics, anomalies, briefing, classify, flights, history, reception, rules
 from skytrack.plans.workspace import Workspace
 from skytrack.settings import EXAMPLE
 from skytrack.sources import archive, feed, ingest
@@ -341,6 +341,25 @@ def glossary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.glossary_lookup(ws.t.anomaly_log, ws.t.anomaly_glossary)
 
 
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole anomaly log, stored and new, folded into episodes with their number of alerts."""
+    return anomalies.anomaly_episodes(Workspace(spark, data_dir).anomalies)
+
+
+# Reception ------------------------------------------------------------------------------
+
+
+def receiver_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the receiver hears in each direction."""
+    return reception.receiver_range(Workspace(spark, data_dir).contacts)
+
+
+def reception_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the feed's aircraft that the receiver hears, by distance."""
+    ws = Workspace(spark, data_dir)
+    return reception.reception_check(ws.contacts, ingest.feed_rows(ws.t.state_snapshots, ws.station))
+
+
 # Texts ---------------------------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ WITH day AS (
 ),
 latest AS (
   SELECT * FROM day
-  ORDER BY detected_at DESC, icao_hex DESC NULLS LAST, anomaly_type DESC NULLS LAST, callsign DESC NULLS LAST
+  ORDER BY detected_at DESC, icao_hex NULLS FIRST, anomaly_type NULLS FIRST, callsign NULLS FIRST
   LIMIT 5
 ),
 ranked AS (

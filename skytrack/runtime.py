@@ -133,6 +133,70 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path`` and the path as it names it."""
+    sc = _context(spark)
+    if sc is None:
+        raise RuntimeError("writing named files needs a session with access to Hadoop's file system")
+    name = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(sc._jsc.hadoopConfiguration()), name
+
+
+def store_texts(texts: DataFrame, folder: str) -> None:
+    """Write each row's ``text`` to the file ``file_name`` in ``folder``, replacing that file only.
+
+    A file holds exactly the text in UTF-8. Tasks write the texts; as Spark ends
+    each with a line break, the files are then copied without their last byte
+    under a passing name and renamed, so a reader sees the old or the new file.
+    """
+    spark = texts.sparkSession
+    written = run_folder(spark, "texts")
+    texts.repartition("file_name").select("text", "file_name").write.partitionBy("file_name").text(written)
+    fs, source = _file_system(spark, written)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target, goal = _file_system(spark, folder)
+    target.mkdirs(goal)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    names = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.getUri(), conf)
+    files = fs.listFiles(source, True)
+    while files.hasNext():
+        status = files.next()
+        label, _, name = status.getPath().getParent().getName().partition("=")
+        if label == "file_name" and status.getPath().getName().startswith("part-"):
+            passing = jvm.org.apache.hadoop.fs.Path(goal, f".{name}.{uuid.uuid4().hex}")
+            text, copy = fs.open(status.getPath()), target.create(passing)
+            jvm.org.apache.commons.io.IOUtils.copyLarge(text, copy, 0, status.getLen() - 1)
+            text.close()
+            copy.close()
+            names.rename(passing, jvm.org.apache.hadoop.fs.Path(goal, name), options)
+    fs.delete(source, True)
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete version under ``root``; None if there is none."""
+    fs, marks = _file_system(spark, os.path.join(root, "current"))
+    names = [status.getPath().getName() for status in fs.listStatus(marks)] if fs.exists(marks) else []
+    return os.path.join(root, "versions", max(names)) if names else None
+
+
+@contextmanager
+def new_version(spark: SparkSession, root: str) -> Iterator[str]:
+    """A fresh folder under ``root`` that becomes the current version if the block ends without an error.
+
+    Readers that ask for :func:`current_version` switch from one complete
+    version to the next; a failed build changes nothing for them. Earlier
+    versions stay.
+    """
+    latest = current_version(spark, root)
+    number = int(os.path.basename(latest).split("-")[0]) + 1 if latest else 1
+    name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+    yield os.path.join(root, "versions", name)
+    fs, mark = _file_system(spark, os.path.join(root, "current", name))
+    fs.create(mark, False).close()
+
+
 def files_signature(spark: SparkSession, paths: list[str]) -> tuple:
     """(path, size, modification time) of every file under the given paths.
 

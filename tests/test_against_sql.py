@@ -63,6 +63,9 @@ CASES = [
     ("unknown_hex", "rule_unknown_hex"),
     ("interesting_callsign", "rule_interesting_callsign"),
     ("normalize_contacts", "normalized_vectors"),
+    ("receiver_range", "sectors_heard"),
+    ("reception_check", "rings_heard"),
+    ("anomaly_episodes", "folded_anomalies"),
 ]
 
 
