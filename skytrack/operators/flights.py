@@ -259,3 +259,16 @@ def callsign_spans(flights: DataFrame, contacts: DataFrame, before: DataFrame) -
     return changes.withColumn("valid_to", ends).where(
         F.col("callsign").isNotNull() & F.col("first_seen").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
     ).select("icao_hex", "first_seen", "callsign", "valid_from", "valid_to")
+
+
+def flight_changes(replaced: DataFrame, merged: DataFrame) -> DataFrame:
+    """What a merge changed: new or changed flights with their values, and flights that no longer exist.
+
+    The latter have ``removed`` set and nothing but their address and start.
+    """
+    columns = ["icao_hex", "first_seen", "last_seen", "session_id", *FIELDS]
+    key = ["icao_hex", "first_seen"]
+    changed = merged.select(columns).subtract(replaced.select(columns)).select(F.lit(False).alias("removed"), *columns)
+    gone = replaced.select(columns).join(merged.select(key), key, "left_anti")
+    values = [F.lit(None).cast(kind).alias(name) for name, kind in replaced.select(columns[2:]).dtypes]
+    return changed.unionByName(gone.select(F.lit(True).alias("removed"), *key, *values))

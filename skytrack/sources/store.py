@@ -132,23 +132,32 @@ class FlightStore:
         """Merge normalized contacts; returns the flights that began in this batch's scans.
 
         Merging a batch again returns the same flights again.
+        """
+        replaced, merged = self.plan_merge(contacts)
+        self.apply_merge(replaced, merged)
+        return merged.where("not pinned").join(contacts.select("session_id").distinct(), "session_id", "left_semi")
+
+    def plan_merge(self, contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored flights that ``contacts`` reach, and the flights to put in their place.
 
         Only flights whose span comes within the gap of the batch's time span
         are read: the bounds are pushed into the Parquet scan, where row-group
         statistics skip flights that ended long before (whatever their start
-        partition). The rewrite then touches only the start dates of the
-        flights replaced or produced, named explicitly for partition pruning.
+        partition).
         """
         span = contacts.agg(F.min("scan_time"), F.max("scan_time")).first()
         if span[0] is None:
-            return self.table.read().select(*fl.STATE_COLUMNS).limit(0)
+            nothing = self.state().limit(0)
+            return nothing, nothing
         gap = timedelta(seconds=self.gap_seconds)
         near = self.table.read().where(
             (F.col("last_seen") >= F.lit(span[0] - gap)) & (F.col("first_seen") <= F.lit(span[1] + gap))
         )
         replaced, merged = fl.merge_into_state(near.select(*fl.STATE_COLUMNS), contacts, self.gap_seconds)
-        replaced = replaced.transform(staged)
-        merged = merged.transform(staged)
+        return replaced.transform(staged), merged.transform(staged)
+
+    def apply_merge(self, replaced: DataFrame, merged: DataFrame) -> None:
+        """Rewrite the start dates of the flights replaced or produced, named explicitly for partition pruning."""
         touched = [
             r[0]
             for r in replaced.select(F.to_date("first_seen").alias("d"))
@@ -156,6 +165,8 @@ class FlightStore:
             .distinct()
             .collect()
         ]
+        if not touched:
+            return
         kept = (
             self.table.read()
             .where(F.col(self.PARTITION).isin(touched))
@@ -165,7 +176,6 @@ class FlightStore:
             merged.withColumn(self.PARTITION, F.to_date("first_seen"))
         )
         self.table.replace_partitions(content, also=touched)
-        return merged.where("not pinned").join(contacts.select("session_id").distinct(), "session_id", "left_semi")
 
     def flights_started_between(self, first: date, last: date) -> DataFrame:
         """Flights whose start date lies in ``[first, last]``, read by partition."""
