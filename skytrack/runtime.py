@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -99,6 +100,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now.
+
+    It does so when the driver's JVM collects their plans, which a driver with
+    memory to spare may put off for long. Worth a call after a large job whose
+    result has been written, before the next one fills the disks.
+    """
+    sc = _context(spark)
+    if sc is not None:
+        gc.collect()  # Python objects hold plans as well
+        sc._jvm.System.gc()
+
+
 # Materialized datasets of this process, by Spark application and key.
 _MATERIALIZED: dict[tuple, str] = {}
 
