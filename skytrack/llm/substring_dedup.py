@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrack.llm.shared import small_batches
-from skytrack.runtime import materialize
+from skytrack.runtime import free_shuffles, materialize
 
 ANCHOR = 32
 SHARD_BYTES = 4 << 20  # text per shard
@@ -188,6 +188,7 @@ def _find_runs(texts: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
     keys = packed.groupBy("shard").applyInPandas(shared, "text_id long, keys binary")
     keys = keys.groupBy("text_id").agg(F.collect_list("keys").alias("keys"))
     keys = materialize(firsts.join(keys, "text_id"), "shared-anchors")
+    free_shuffles(texts.sparkSession)
     pieces = texts.join(keys, ["doc", "text_id"]).select("doc", "text_id", "text", "keys")
     pieces = pieces.mapInPandas(cut_pieces, "shard long, key long, doc long, text_id long, start long, end long, piece binary")
     runs = pieces.groupBy("shard").applyInPandas(compare, "doc long, text_id long, start long, end long")
@@ -211,6 +212,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
     firsts = materialize(hashed.join(hashed.groupBy("digest").agg(F.min("doc").alias("first")), "digest").select("doc", "text_id", "first"), "first-texts")
     runs = _find_runs(rows.select("doc", "text_id", "text"), firsts.where("doc = first").select("doc", "text_id").distinct(), length)
     known = materialize(firsts.join(runs, ["doc", "text_id"], "left").where("doc > first or runs is not null"), "repeated-strings")
+    free_shuffles(documents.sparkSession)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
