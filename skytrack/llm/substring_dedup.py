@@ -45,16 +45,18 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of a text given as bytes."""
     if len(text) < length:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes, factor, span = text.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, 1
+    words = np.ndarray(len(text) - 7, np.uint64, np.ascontiguousarray(text), strides=(1,))  # the eight bytes from each place on
+    hashes, factor, span = words * np.uint64(0xD6E8FEB86659FD93), 0x9E3779B97F4A7C15, 8
     while span < ANCHOR:
         hashes = hashes[:-span] * np.uint64(factor) + hashes[span:]
         factor, span = factor * factor % 2**64, 2 * span
     hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(29)
     width = length - ANCHOR + 1
-    least = _sliding(hashes, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    places = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
+    upper = (hashes >> np.uint64(32)).astype(np.uint32)  # half as much to compare; equals are all taken
+    least = _sliding(upper, width, np.minimum)
+    edge = np.zeros(width - 1, np.uint32)
+    places = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == upper)
     return places, hashes[places].view(np.int64)
 
 
