@@ -3,6 +3,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 from skytrack.runtime import materialize
 
@@ -11,10 +13,15 @@ def test_stages_shrink_the_corpus_and_keep_its_columns(spark, sample_dir):
     docs = spark.read.parquet(os.path.join(sample_dir, "documents.parquet"))
     columns, before = docs.columns, docs.count()
     for name, stage in pipeline.STAGES[:-1]:
+        if stage is pipeline.keep_one_of_near_copies:
+            # The stages before leave no copies of whole texts, so some are added.
+            copies = docs.where("doc_id % 10 = 0 and text != ''").withColumn("doc_id", F.col("doc_id") + 10**9)
+            docs, before = docs.union(copies), before + copies.count()
         docs = materialize(stage(spark, docs, sample_dir), "stage-test")
         assert docs.columns == columns
         after = docs.count()
         assert 0.3 * before < after < before or name.startswith("bench")
+        assert docs.where("doc_id >= 1000000000").isEmpty() or stage in (pipeline.keep_good_texts, pipeline.cut_repeated_lines)
         before = after
     order = pipeline.STAGES[-1][1](spark, docs, sample_dir)
     positions = [r.position for r in order.select("position").collect()]
