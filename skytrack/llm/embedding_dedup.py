@@ -6,13 +6,17 @@ neighbours in different directions, and the neighbour lists of all clusters
 are united. Each vector then searches the graph, greedily from the cluster's
 medoid and from its own place, and widens the search as long as it meets
 vectors within range. Every link is verified by its cosine in double
-precision. An audit compares vectors with all others until enough of them have
-links; if too many of these are missing, the clusters are made to overlap more.
+precision. Every run audits its links: a bounded sample of vectors is compared
+with all others until enough of them have links. If too many of these are
+missing, the clusters are made to overlap more; once every vector is in every
+cluster, all pairs are compared instead.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 from skytrack.llm.components import connected_components
 from skytrack.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 DEGREE = 24  # neighbours per node and cluster
 POOL = 64  # nearest vectors among which they are chosen
 ALPHA = 1.2  # how much closer another neighbour must be to make one needless
@@ -29,6 +35,7 @@ MARGIN = 0.08  # the search passes through vectors that miss the range by this m
 SAMPLE = 20_000  # vectors that centroids are fitted on
 CENTROIDS = 4096  # at most so many
 AUDIT, LARGEST_AUDIT = 512, 8192  # vectors compared with all others at a time, first and at most
+AUDITED = 32_768  # vectors that an audit compares with all others altogether, at most
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -119,38 +126,52 @@ def find_links(classes: DataFrame, least: float, overlap: int, centers: np.ndarr
     return materialize(members.join(united, "id").groupBy("cluster").applyInPandas(search, "a long, b long").distinct(), "vector-links")
 
 
-def recall(classes: DataFrame, links: DataFrame, least: float, linked: int = 200) -> float:
-    """The share of a vector's true links that are in ``links``, averaged over vectors that have some.
+def true_links(classes: DataFrame, chosen: pd.DataFrame, least: float) -> DataFrame:
+    """(audited, a, b): every link of the ``chosen`` rows, found by comparing them with all."""
+    ids, targets = chosen["id"].to_numpy(), _vectors(chosen["vector"])
 
-    Batches of vectors are compared with all others until ``linked`` of them
-    have true links, or until no vector is left. Each vector weighs the same,
-    so a large group does not hide what small ones miss.
-    """
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                own, vectors = batch["id"].to_numpy(), _vectors(batch["vector"])
+                for first in range(0, len(ids), 256):
+                    row, column = np.nonzero(vectors @ targets[first : first + 256].T >= least)
+                    a, b = own[row], ids[first + column]
+                    pairs = pd.DataFrame({"audited": b, "a": np.minimum(a, b), "b": np.maximum(a, b)})
+                    yield pairs[a != b]
+
+    return classes.select("id", "vector").mapInPandas(compare, "audited long, a long, b long")
+
+
+def _portions(classes: DataFrame) -> Iterator[pd.DataFrame]:
+    """All rows of ``classes`` in portions of random ones, small at first."""
     place = F.pmod(F.xxhash64("id"), F.lit(2**52))
-    total, begin, size, shares, found = classes.count(), 0, AUDIT, 0.0, 0
-    while begin < 2**52 and total and found < linked:
+    total, begin, size = classes.count(), 0, AUDIT
+    while begin < 2**52 and total:
         end = min(2**52, begin + max(1, 2**52 * size // total))
         chosen = classes.where((place >= begin) & (place < end)).toPandas()
         begin, size = end, min(2 * size, LARGEST_AUDIT)
-        if chosen.empty:
-            continue
-        ids, targets = chosen["id"].to_numpy(), _vectors(chosen["vector"])
-
-        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    own, vectors = batch["id"].to_numpy(), _vectors(batch["vector"])
-                    for first in range(0, len(ids), 256):
-                        row, column = np.nonzero(vectors @ targets[first : first + 256].T >= least)
-                        a, b = own[row], ids[first + column]
-                        pairs = pd.DataFrame({"audited": b, "a": np.minimum(a, b), "b": np.maximum(a, b)})
-                        yield pairs[a != b]
-
-        true = classes.mapInPandas(compare, "audited long, a long, b long")
+        if len(chosen):
+            yield chosen
+
+
+def recall(classes: DataFrame, links: DataFrame, least: float, linked: int = 200) -> float:
+    """The share of a vector's true links that are in ``links``, averaged over vectors that have some.
+
+    Random vectors are compared with all others until ``linked`` of them have
+    true links or ``AUDITED`` have been looked at. Each vector weighs the same,
+    so a large group does not hide what small ones miss. If none has links,
+    the result is 1: links are then too rare for the audit to miss many.
+    """
+    shares, found, looked = 0.0, 0, 0
+    for chosen in _portions(classes):
+        true = true_links(classes, chosen, least)
         known = true.join(links.select("a", "b", F.lit(1.0).alias("known")), ["a", "b"], "left")
         each = known.groupBy("audited").agg(F.avg(F.coalesce("known", F.lit(0.0))).alias("share"))
         share, count = each.agg(F.coalesce(F.sum("share"), F.lit(0.0)), F.count("*")).first()
-        shares, found = shares + share, found + count
+        shares, found, looked = shares + share, found + count, looked + len(chosen)
+        if found >= linked or looked >= AUDITED:
+            break
     return shares / found if found else 1.0
 
 
@@ -179,7 +200,12 @@ def group_near_vectors(embeddings: DataFrame, least: float = 0.95, overlap: int
     centers = centroids(_vectors(sample), count) if len(sample) else np.zeros((0, 0))
     while True:
         links = find_links(classes.select("id", "vector"), least, overlap, centers)
-        if overlap >= count or recall(classes, links, least) >= least_recall:
+        if (reached := recall(classes, links, least)) >= least_recall:
+            break
+        logger.info("recall %.3f with %d clusters a vector", reached, overlap)
+        if overlap >= count:
+            parts = [materialize(true_links(classes, chosen, least).select("a", "b"), "exact-links") for chosen in _portions(classes)]
+            links = reduce(DataFrame.union, parts).distinct()
             break
         overlap *= 2
 

@@ -149,8 +149,8 @@ def identify(documents: DataFrame, model: PieceModel) -> DataFrame:
         score = model.scorer()
         for texts in batches:
             rows = []
-            for total in score(list(texts)) if model.languages else [None] * len(texts):
-                if total is None:
+            for text, total in zip(texts, score(list(texts)) if model.languages else [None] * len(texts)):
+                if total is None or not any(map(str.isalpha, text)):  # numerals like ½ are no letters
                     rows.append(("und", 0.0))
                 else:
                     best = int(total.argmax())

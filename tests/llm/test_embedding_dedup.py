@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from skytrack.llm import embedding_dedup
 from skytrack.llm.embedding_dedup import group_near_vectors, recall
 
 
@@ -48,5 +49,14 @@ def test_audit_finds_rare_links_and_weighs_vectors_alike(spark):
     assert recall(table(vectors), links(large), 0.95) == 0.5
 
 
+def test_links_that_the_graph_misses_are_found_by_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "find_links", lambda classes, *_: classes.selectExpr("id as a", "id as b").limit(0))
+    vectors = np.random.default_rng(2).normal(size=(900, 24))
+    vectors[1:200:2] = vectors[0:200:2] + 0.01
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in group_near_vectors(frame).collect()}
+    assert found == {i: (1, i - i % 2) if i < 200 else (0, i) for i in range(900)}
+
+
 def test_empty_table(spark):
     assert group_near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0

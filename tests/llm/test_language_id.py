@@ -43,9 +43,9 @@ def test_sentences_and_odd_rows(spark, documents):
     rows = [(i, text, lang) for i, (lang, text) in enumerate(known.items())] + [(8, None, "fr"), (9, "quelle maison", None)]
     model = train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), tokenizer)
     assert model.languages == ["de", "en"]
-    pairs = [(1, "The river AND the house"), (2, "der fluss und das haus"), (3, None), (4, ""), (5, "42 !"), (1, "und nicht " * 40_000), (None, "the")]
+    pairs = [(1, "The river AND the house"), (2, "der fluss und das haus"), (3, None), (4, ""), (5, "42 !"), (6, "² ½ ①"), (1, "und nicht " * 40_000), (None, "the")]
     got = {(r.doc_id, r.lang_pred) for r in identify(documents(pairs, lang="en", score=2), model).collect()}
-    assert got == {(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (1, "de"), (None, "en")}
+    assert got == {(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (6, "und"), (1, "de"), (None, "en")}
     assert all(0 <= r.score <= 1 for r in identify(documents(pairs), model).collect())
     nothing = train(spark.createDataFrame([], "doc_id bigint, text string, lang string"), tokenizer)
     assert {r.lang_pred for r in identify(documents([(1, "text")]), nothing).collect()} == {"und"}
