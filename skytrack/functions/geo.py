@@ -18,7 +18,14 @@ def haversine_nm(lat: Column, lon: Column, station: Station = STATION) -> Column
     dphi = F.radians(lat - F.lit(station.lat))
     dlam = F.radians(lon - F.lit(station.lon))
     a = F.pow(F.sin(dphi / 2), 2) + F.lit(math.cos(phi1)) * F.cos(F.radians(lat)) * F.pow(F.sin(dlam / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_NM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    return F.lit(2 * EARTH_RADIUS_NM) * F.asin(F.sqrt(F.when(a > 1, F.lit(1.0)).otherwise(a)))
+
+
+def great_circle_nm(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance in nautical miles between two positions; null if any input is null."""
+    across = F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2) * F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
+    a = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2) + across
+    return F.lit(2 * EARTH_RADIUS_NM) * F.asin(F.sqrt(F.when(a > 1, F.lit(1.0)).otherwise(a)))
 
 
 def bounding_box(station: Station = STATION) -> tuple[float, float, float, float]:

@@ -8,6 +8,7 @@ job returns its main result read back from what it wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,10 +19,11 @@ from skytrack import runtime
 from skytrack.operators import analytics, anomalies, history
 from skytrack.operators.anomalies import alerts_as_log, rows_as_log, stored_as_log
 from skytrack.operators.flights import callsign_spans
+from skytrack.operators.rules import annotate, detect_anomalies
 from skytrack.plans.reports import briefing_inputs_of
 from skytrack.plans.workspace import Workspace
 from skytrack.runtime import staged
-from skytrack.settings import EXAMPLE
+from skytrack.settings import EXAMPLE, RULE_EDIT, RuleEdit
 from skytrack.sources import feed
 from skytrack.sources.archive import BRIEFING_NAME, briefing_name, notable_events_scan, read_archive_folder
 from skytrack.sources.store import FlightStore, PartitionedTable, init_store, store_root, subdir
@@ -200,6 +202,38 @@ def _scan_batch(ws: Workspace, batch: DataFrame, batch_scans: DataFrame, flights
     )
 
 
+def rule_replay(spark: SparkSession, data_dir: str, root: str | None = None, edit: RuleEdit = RULE_EDIT) -> DataFrame:
+    """Rerun the row rules on all contacts after ``edit`` and show per date and type what changed.
+
+    The anomalies of the settings before the edit are written first; those of
+    the edited settings then take their place, date by date. Replaying the same
+    settings again leaves the table as it is.
+    """
+    ws = Workspace(spark, data_dir)
+    table = PartitionedTable(spark, subdir(store_root(spark, "replay", root), "row_anomalies"), "detected_date")
+    keys = ["source", "origin_id", "position"]
+    ranges = ws.t.address_ranges.where(~F.col("country").isin(*edit.dropped_countries))
+    prefixes = ws.t.watch_prefixes.where(~F.col("prefix").isin(*edit.dropped_prefixes))
+    runs = {
+        "before": (ws.t.address_ranges, ws.t.watch_prefixes, ws.thresholds),
+        "after": (ranges, prefixes, replace(ws.thresholds, fast_kts=edit.fast_kts)),
+    }
+    flags, dates = None, []
+    for name, (run_ranges, run_prefixes, thresholds) in runs.items():
+        found = detect_anomalies(annotate(ws.scan_contacts, run_ranges, run_prefixes), keys, thresholds)
+        found = found.withColumn("detected_date", F.to_date("detected_at")).transform(staged)
+        table.replace_partitions(found, stage=False, also=dates)
+        dates = [r[0] for r in found.select("detected_date").distinct().collect()]
+        marked = found.select(*keys, "detected_date", "anomaly_type", *[F.lit(int(run == name)).alias(run) for run in runs])
+        flags = marked if flags is None else flags.union(marked)
+    each = flags.groupBy(*keys, "detected_date", "anomaly_type").agg(*[F.max(run).alias(run) for run in runs])
+    return each.groupBy(F.col("detected_date").alias("date"), "anomaly_type").agg(
+        F.sum("before").cast("long").alias("before"), F.sum("after").cast("long").alias("after"),
+        F.count_if(F.col("after") > F.col("before")).alias("added"),
+        F.count_if(F.col("before") > F.col("after")).alias("removed"),
+    )
+
+
 def scan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scheduled scan: contacts, new flights, row anomalies and whether it changed anything.
 

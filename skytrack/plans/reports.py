@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.operators import analytics, anomalies, briefing, classify, flights, history, reception, rules
+from skytrack.operators import analytics, anomalies, briefing, classify, flights, history, reception, rules, traffic
 from skytrack.plans.workspace import Workspace
 from skytrack.settings import EXAMPLE
 from skytrack.sources import archive, feed, ingest
@@ -360,6 +360,29 @@ def reception_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reception.reception_check(ws.contacts, ingest.feed_rows(ws.t.state_snapshots, ws.station))
 
 
+# Traffic --------------------------------------------------------------------------------
+
+
+def flight_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's positions by time, the distance flown and its closest pass to the station."""
+    ws = Workspace(spark, data_dir)
+    return traffic.flight_tracks(ws.scan_flights, ws.scan_contacts, ws.station)
+
+
+def aircraft_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per aircraft ever logged: class, flights, callsigns and anomalies."""
+    ws = Workspace(spark, data_dir)
+    keys = ["source", "origin_id", "position"]
+    rows = anomalies.row_anomalies(ws.scan_contacts, ws.t.address_ranges, ws.t.watch_prefixes, keys)
+    log = ws.t.anomaly_log.select("icao_hex", "anomaly_type").union(rows.select("icao_hex", "anomaly_type"))
+    return traffic.aircraft_register(ws.scan_flights, log, ws.t.address_ranges)
+
+
+def flight_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each regular callsign usually flies."""
+    return traffic.flight_timetable(Workspace(spark, data_dir).scan_flights)
+
+
 # Texts ---------------------------------------------------------------------------------
 
 

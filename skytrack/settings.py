@@ -116,3 +116,15 @@ class ExampleParameters:
 
 
 EXAMPLE = ExampleParameters()
+
+
+@dataclass(frozen=True)
+class RuleEdit:
+    """A change of the row rules' settings: what is no longer listed, and the new speed limit."""
+
+    dropped_countries: tuple[str, ...] = ("Canada",)
+    dropped_prefixes: tuple[str, ...] = ("AF",)
+    fast_kts: float = 250.0
+
+
+RULE_EDIT = RuleEdit()
