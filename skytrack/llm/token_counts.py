@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -58,8 +59,8 @@ class PrefixCounter:
                 spaces += 1
         return [*words, " " * spaces + parts[-1]]
 
-    def counts(self, texts: Sequence[str | None]) -> list[int]:
-        """The token count of each text."""
+    def totals(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """For each text, the token count of every beginning that ends with a word; the last is the text's own."""
         words = [self.split(t) if t else [] for t in texts]
         if len(self.words) >= REMEMBERED:
             self.words.clear()
@@ -67,7 +68,11 @@ class PrefixCounter:
         self.words[""] = len(self.bare(SPACE))
         new = list({w for own in words for w in own}.difference(self.words))
         self.words.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
-        return [sum(map(self.words.__getitem__, own)) for own in words]
+        return [np.fromiter(map(self.words.__getitem__, own), np.int32, len(own)).cumsum(dtype=np.int32) for own in words]
+
+    def counts(self, texts: Sequence[str | None]) -> list[int]:
+        """The token count of each text."""
+        return [int(t[-1]) if len(t) else 0 for t in self.totals(texts)]
 
     def _keeps_apart(self, left: str, right: str) -> bool:
         """Whether the tokenizer gives ``left`` and ``right`` as separate tokens when they meet."""
@@ -116,6 +121,38 @@ class PrefixCounter:
         return done
 
 
+def _read(path: str) -> bytes:
+    with open(path, "rb") as file:
+        return file.read()
+
+
+def prefix_tokens(documents: DataFrame, model_path: str) -> DataFrame:
+    """(doc_id, ends, tokens): token counts of every beginning of a text that ends with a word.
+
+    Written once, they answer questions about any budget, such as
+    :func:`cut_to_budget`, without the tokenizer. ``ends`` are lengths in
+    characters. Null and empty texts have empty lists.
+    """
+    model = _read(model_path)
+
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        counter = PrefixCounter(model)
+        for texts in batches:
+            words = [counter.split(t) if t else [] for t in texts]
+            ends = [np.fromiter((len(w) + 1 for w in own), np.int32, len(own)).cumsum(dtype=np.int32) - 1 for own in words]
+            yield pd.DataFrame({"ends": ends, "tokens": counter.totals(texts)})
+
+    small_batches(documents.sparkSession)
+    return documents.select("doc_id", F.pandas_udf(measure, "ends array<int>, tokens array<int>")("text").alias("p")).select("doc_id", "p.*")
+
+
+def cut_to_budget(prefixes: DataFrame, budget: int) -> DataFrame:
+    """(doc_id, n_tokens, n_chars): the longest beginning of whole words within ``budget`` tokens."""
+    fitting = F.size(F.filter("tokens", lambda t: t <= budget)) - 1
+    at = lambda name: F.when(fitting >= 0, F.get(name, fitting)).otherwise(0)
+    return prefixes.select("doc_id", at("tokens").alias("n_tokens"), at("ends").alias("n_chars"))
+
+
 def count_tokens(documents: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
     """One row per document row: doc_id, n_bytes, n_tokens, over_limit, fitting_chars.
 
@@ -125,8 +162,7 @@ def count_tokens(documents: DataFrame, model_path: str, limit: int = 4096) -> Da
     and empty texts have no bytes and no tokens. Other columns are ignored.
     The model is read here and sent with the code, so executors need no file.
     """
-    with open(model_path, "rb") as file:
-        model = file.read()
+    model = _read(model_path)
 
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         counter = PrefixCounter(model)

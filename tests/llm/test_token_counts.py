@@ -6,7 +6,7 @@ import random
 import pytest
 import sentencepiece
 
-from skytrack.llm.token_counts import PrefixCounter, count_tokens
+from skytrack.llm.token_counts import PrefixCounter, count_tokens, cut_to_budget, prefix_tokens
 
 PARTS = ["a", "b", "the", "ing", " ", " ", "\n", "é", "▁", "<s>", "<0x0A>", "日", "🙂", "\t", "Zx", "0", ".", ","]
 
@@ -40,3 +40,18 @@ def test_odd_rows(documents, model_path):
         assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), n, n > 4096)
         assert r.fitting_chars == len(text) or len(library.encode(text[: r.fitting_chars])) <= 4096 < len(library.encode(text[: r.fitting_chars + 1]))
     assert count_tokens(documents([]), model_path).count() == 0
+
+
+def test_stored_prefixes_answer_any_budget(documents, model_path):
+    library = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    texts = [None, "", "one", "The quick  brown fox,\njumps over", " a b ", "x" * 300 + " y"]
+    prefixes = prefix_tokens(documents(list(enumerate(texts)), tokens=1), model_path).cache()
+    for r in prefixes.collect():
+        text = texts[r.doc_id] or ""
+        assert [len(library.encode(text[:end])) for end in r.ends] == r.tokens
+        assert (r.ends[-1:] or [0]) == [len(text)]
+    for budget in (0, 2, 5, 1000):
+        for r in cut_to_budget(prefixes, budget).collect():
+            text = texts[r.doc_id] or ""
+            assert len(library.encode(text[: r.n_chars])) == r.n_tokens <= budget
+            assert r.n_chars == len(text) or len(library.encode(text)) > budget
