@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.operators import analytics, anomalies, briefing, classify, flights, history, reception, rules, traffic
+from skytrack.operators import analytics, anomalies, briefing, classify, flights, history, outliers, reception, rules, traffic
 from skytrack.plans.workspace import Workspace
 from skytrack.settings import EXAMPLE
 from skytrack.sources import archive, feed, ingest
@@ -383,6 +383,11 @@ def flight_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.flight_timetable(Workspace(spark, data_dir).scan_flights)
 
 
+def unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's distance in altitude and speed from the rest of the traffic."""
+    return outliers.unusual_flights(Workspace(spark, data_dir).scan_flights)
+
+
 # Texts ---------------------------------------------------------------------------------
 
 
