@@ -11,7 +11,9 @@ Plan, chosen for skew and scale:
    running maximum of earlier ends lies more than the gap before its start
    (a gap of exactly two hours stays in the flight). A stored flight is an
    interval ``[first_seen, last_seen]``; merging intervals gives the same
-   flights as merging the points they were made of.
+   flights as merging the points they were made of. Flights from history come
+   first: they were there before any contact, so a contact that is older than
+   the latest of them joins that one and keeps its start.
 3. The flight aggregate groups by (address, flight number); the window's
    hash partitioning on the address already satisfies it, so it adds no
    shuffle.
@@ -107,7 +109,8 @@ def state_points(state: DataFrame) -> DataFrame:
 
 def number_flights(points: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Add ``opens`` and ``flight_no`` (running count of openings per address)."""
-    order = Window.partitionBy("icao_hex").orderBy("start", F.col("pinned").desc(), "session_key")
+    place = F.when(F.col("pinned"), F.col("end")).otherwise(F.col("start"))
+    order = Window.partitionBy("icao_hex").orderBy(F.col("pinned").desc(), place, "start", "session_key")
     prev_end = F.max(F.unix_micros("end")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("pinned") | prev_end.isNull() | (F.unix_micros("start") - prev_end > gap_seconds * 1_000_000)
     return points.withColumn("opens", opens).withColumn(
@@ -115,10 +118,15 @@ def number_flights(points: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
+def _flight_start() -> Column:
+    """A flight's start: the stored one, else that of its first contact."""
+    return F.coalesce(F.min(F.when(F.col("pinned"), F.col("start"))), F.min("start"))
+
+
 def collapse(numbered: DataFrame) -> DataFrame:
     """One row per flight with its values, merge keys and contact count."""
     return numbered.groupBy("icao_hex", "flight_no").agg(
-        F.min("start").alias("first_seen"),
+        _flight_start().alias("first_seen"),
         F.max("end").alias("last_seen"),
         F.min_by("session_id", "session_key").alias("session_id"),
         F.min("session_key").alias("session_key"),
@@ -179,13 +187,13 @@ def match_open_flight(stored: DataFrame, contacts: DataFrame, gap_seconds: int =
     numbered = number_flights(points, gap_seconds)
     per_flight = Window.partitionBy("icao_hex", "flight_no")
     groups = (
-        numbered.withColumn("flight_first_seen", F.min("start").over(per_flight))
+        numbered.withColumn("flight_first_seen", F.coalesce(F.min(F.when(F.col("pinned"), F.col("start"))).over(per_flight), F.min("start").over(per_flight)))
         .where(~F.col("pinned"))
         .select(
             "icao_hex",
             F.col("start").alias("scan_time"),
             "flight_first_seen",
-            (F.col("opens") & (F.col("start") == F.col("flight_first_seen"))).alias("group_opens"),
+            F.col("opens").alias("group_opens"),
             F.col("session_key.report").alias("first_report"),
         )
     )
@@ -202,8 +210,9 @@ def merge_into_state(state: DataFrame, contacts: DataFrame, gap_seconds: int = S
 
     Returns ``(replaced, merged)``: the state flights the batch reaches and the
     flights that take their place. Only flights of the batch's addresses whose
-    interval lies within the gap of the batch's time span take part, so a
-    batch costs what it touches, not what the table holds. Merging the same
+    interval lies within the gap of the batch's time span take part, and those
+    from history that ended later, so a batch costs what it touches, not what
+    the table holds. Merging the same
     contacts twice gives the same flights.
     """
     points = contact_points(contacts)
@@ -213,7 +222,7 @@ def merge_into_state(state: DataFrame, contacts: DataFrame, gap_seconds: int = S
     )
     replaced = (
         state.join(reach, "icao_hex")
-        .where((F.col("last_seen") >= F.col("_lo")) & (F.col("first_seen") <= F.col("_hi")))
+        .where((F.col("last_seen") >= F.col("_lo")) & (F.col("pinned") | (F.col("first_seen") <= F.col("_hi"))))
         .select(*state.columns)
     )
     merged = collapse(number_flights(points.unionByName(state_points(replaced)), gap_seconds))

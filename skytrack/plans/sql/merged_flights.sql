@@ -1,5 +1,5 @@
 -- Stored flights merged with every contact: a contact opens a flight when the
--- previous point of its address ended more than two hours earlier.
+-- earlier points of its address ended more than two hours before it. Stored flights come first.
 WITH contacts AS ({{clean_contacts}}),
 points AS (
   SELECT icao_hex, scan_time AS s, scan_time AS e, false AS pinned, 1 AS rk, report_id AS rid, 1 AS n,
@@ -11,20 +11,22 @@ points AS (
   FROM flight_log
 ),
 marked AS (
-  SELECT *, CASE WHEN pinned OR lag(e) OVER w IS NULL
-                   OR epoch_us(s) - epoch_us(lag(e) OVER w) > 7200000000 THEN 1 ELSE 0 END AS opens
+  SELECT *, CASE WHEN pinned OR max(e) OVER w IS NULL
+                   OR epoch_us(s) - epoch_us(max(e) OVER w) > 7200000000 THEN 1 ELSE 0 END AS opens
   FROM points
-  WINDOW w AS (PARTITION BY icao_hex ORDER BY s, rk, rid)
+  WINDOW w AS (PARTITION BY icao_hex ORDER BY rk, CASE WHEN pinned THEN e ELSE s END, s, rid
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 numbered AS (
-  SELECT *, sum(opens) OVER (PARTITION BY icao_hex ORDER BY s, rk, rid ROWS UNBOUNDED PRECEDING) AS fno
+  SELECT *, sum(opens) OVER (PARTITION BY icao_hex ORDER BY rk, CASE WHEN pinned THEN e ELSE s END, s, rid
+                             ROWS UNBOUNDED PRECEDING) AS fno
   FROM marked
 )
 SELECT icao_hex,
-       min(s) AS first_seen,
+       coalesce(min(s) FILTER (WHERE pinned), min(s)) AS first_seen,
        max(e) AS last_seen,
-       min(s) AS scan_time,
-       arg_min(session_id, [epoch_us(s), rid]) AS session_id,
+       coalesce(min(s) FILTER (WHERE pinned), min(s)) AS scan_time,
+       arg_min(session_id, [rk, epoch_us(s), rid]) AS session_id,
        sum(n)::BIGINT AS contacts,
        arg_max(callsign, [rk, epoch_us(s), rid]) FILTER (WHERE callsign IS NOT NULL) AS callsign,
        arg_max(altitude_ft, [rk, epoch_us(s), rid]) FILTER (WHERE altitude_ft IS NOT NULL) AS altitude_ft,

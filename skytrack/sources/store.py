@@ -140,8 +140,8 @@ class FlightStore:
     def plan_merge(self, contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored flights that ``contacts`` reach, and the flights to put in their place.
 
-        Only flights whose span comes within the gap of the batch's time span
-        are read: the bounds are pushed into the Parquet scan, where row-group
+        Only flights whose span comes within the gap of the batch's time span,
+        and flights from history that ended later, are read: the bounds are pushed into the Parquet scan, where row-group
         statistics skip flights that ended long before (whatever their start
         partition).
         """
@@ -151,7 +151,7 @@ class FlightStore:
             return nothing, nothing
         gap = timedelta(seconds=self.gap_seconds)
         near = self.table.read().where(
-            (F.col("last_seen") >= F.lit(span[0] - gap)) & (F.col("first_seen") <= F.lit(span[1] + gap))
+            (F.col("last_seen") >= F.lit(span[0] - gap)) & (F.col("pinned") | (F.col("first_seen") <= F.lit(span[1] + gap)))
         )
         replaced, merged = fl.merge_into_state(near.select(*fl.STATE_COLUMNS), contacts, self.gap_seconds)
         return replaced.transform(staged), merged.transform(staged)
