@@ -23,7 +23,8 @@ from skytrack.runtime import materialize
 WINDOW = 3
 ASCII_END = r"[.!?] ++(?!\n)"
 SENTENCE_END = rf"{ASCII_END}|[。！？] *+(?!\n)"
-MARK = "\uffff"  # stands after each line while a text is cut; Unicode keeps it out of texts
+LINE = rf"(?s).*?(?:\n|{SENTENCE_END}|\z)"
+MARK = "\uffff"  # stands after each line while a text is cut; texts that hold it are matched line by line
 
 
 def bare(line: Column) -> Column:
@@ -37,7 +38,9 @@ def lines_of(text: Column) -> Column:
     mark = lambda ends: F.regexp_replace(text, ends, "$0" + MARK)
     # Pure ASCII texts take the simpler expression, which is twice as fast.
     sentences = F.when(F.octet_length(text) == F.char_length(text), mark(ASCII_END)).otherwise(mark(SENTENCE_END))
-    return F.filter(F.split(F.replace(sentences, F.lit("\n"), F.lit("\n" + MARK)), MARK), lambda line: bare(line) != "")
+    cut = F.split(F.replace(sentences, F.lit("\n"), F.lit("\n" + MARK)), MARK)
+    matched = F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
+    return F.filter(F.when(F.contains(text, F.lit(MARK)), matched).otherwise(cut), lambda line: bare(line) != "")
 
 
 def _window(bare_lines: Column) -> Column:

@@ -61,7 +61,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, in reading order: the words a mix by source weights takes of it, and when."""
-    return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("text_hash")
+    mix = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,15 @@ def test_passages_inside_long_lines_go(documents):
     assert [(rows[i].n_lines, rows[i].n_removed) for i in (1, 2, 3, 4)] == [(5, 0), (7, 3), (3, 3), (3, 0)]
 
 
+def test_texts_keep_the_character_that_marks_lines(documents):
+    pairs = [(1, "a\nb\nc\uffff"), (2, "\nx\uffffy\n\na\nb\nc\uffff\nend\n"), (3, "\uffff"), (4, "a\nb\nc"), (5, "")]
+    compare(documents(pairs), pairs)
+    passage = "One。Two！ Three? "
+    pairs = [(1, passage), (2, f"\uffff! No.  Yes.{passage}Four.\nFive. \nSix")]
+    rows = {r.doc_id: r for r in remove_repeated_lines(documents(pairs + [(3, pairs[1][1].replace("\uffff", "-"))])).collect()}
+    assert rows[2].n_lines == rows[3].n_lines and rows[2].text == pairs[1][1]
+
+
 def test_odd_rows(documents):
     long = "\n".join(str(i % 700) for i in range(5000))
     pairs = [(1, None), (2, ""), (3, "\n\n\n\n"), (4, "a\nb\nc"), (4, "a\nb\nc"), (4, "z\na\nb\nc"), (9, long)]
