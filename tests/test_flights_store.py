@@ -110,6 +110,17 @@ def test_match_open_flight_agrees_with_flights(spark, sample_dir):
     assert matched.where("opens").count() == new
 
 
+def test_streamed_alerts_are_those_of_the_scans_that_heard_something(spark, sample_dir):
+    from skytrack.plans import reports
+
+    root = tempfile.mkdtemp(prefix="alerts-")
+    told = lambda df, time: sorted((r[time], r.anomaly_type, r.icao_hex, r.callsign or "") for r in df.collect())
+    heard = Workspace(spark, sample_dir).contacts.select(F.col("scan_time").alias("tick")).distinct()
+    want = told(reports.baseline_alerts(spark, sample_dir).join(heard, "tick", "left_semi"), "tick")
+    assert want and told(scan_stream.stream_baseline_alerts(spark, sample_dir, root=root), "detected_at") == want
+    assert told(scan_stream.stream_baseline_alerts(spark, sample_dir, root=root), "detected_at") == want
+
+
 def test_stream_refresh_ends_at_the_batch_summary(spark, sample_dir):
     from skytrack.plans import reports
 
