@@ -4,23 +4,27 @@ The distance to the k-th nearest other flight is exact, yet no flight is
 compared with all others:
 
 1. Flights of equal values become one *point* with a count.
-2. The plane is halved again and again into square cells. A point searches
-   from the smallest cell around it that holds more than k flights: the k-th
-   neighbour is then at most that cell's diagonal away, so it lies in the block
-   of five by five cells around it.
-3. Every quarter of such a cell that is itself searched from holds k flights at
-   most, so however crowded a cell is, only a bounded number of points search in
-   it. Adaptive execution splits the points of a crowded cell over several tasks.
+2. Points are dealt into strips of similar altitude, and each strip into
+   *tiles* of similar speed. A tile holds ``2**TILE_BITS`` points at most,
+   however crowded its part of the plane is.
+3. Each point is compared with those of its own tile. The k-th neighbour there
+   is at least as far away as the k-th of all.
+4. Only points with another tile within that distance are searched for there too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytrack.runtime import staged
+
 NEIGHBOURS = 10
-# Halvings of the value range: the smallest cells are a millionth of it wide.
-HALVINGS = 20
+TILE_BITS = 10
 
 
 def unusual_flights(flights: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -34,38 +38,104 @@ def unusual_flights(flights: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
         "icao_hex", "first_seen", "altitude_ft", "speed_kts"
     )
     values = ["altitude_ft", "speed_kts"]
-    spread = measured.agg(*[f(v).alias(f"{f.__name__}_{v}") for v in values for f in (F.min, F.max, F.stddev_pop)]).first()
-    low, width = {}, {}
-    for v in values:
-        low[v], high, deviation = (spread[f"{f}_{v}"] for f in ("min", "max", "stddev_pop"))
-        width[v] = deviation if low[v] != high else None
-    side = max([(spread[f"max_{v}"] - low[v]) / width[v] for v in values if width[v]], default=1.0)
-
-    scaled = lambda v: (F.col(v) - F.lit(low[v])) / F.lit(width[v]) if width[v] else F.lit(0.0)
-    finest = lambda c: F.least(F.floor(F.col(c) / side * 2**HALVINGS), F.lit(2**HALVINGS - 1)).cast("long")
+    spread = measured.agg(
+        F.count(F.lit(1)).alias("flights"), *[f(v).alias(f"{f.__name__}_{v}") for v in values for f in (F.min, F.max, F.stddev_pop)]
+    ).first()
+
+    def scaled(v: str):
+        low, high, deviation = (spread[f"{f}_{v}"] for f in ("min", "max", "stddev_pop"))
+        return (F.col(v) - F.lit(low)) / F.lit(deviation) if low != high else F.lit(0.0)
+
     points = measured.groupBy(*values).agg(F.count(F.lit(1)).alias("n"))
     points = points.select(*values, "n", scaled(values[0]).alias("x"), scaled(values[1]).alias("y"))
-    at = lambda c: F.floor(finest(c) / F.pow(F.lit(2.0), HALVINGS - F.col("level"))).cast("long")
-    placed = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(HALVINGS)))).withColumns({"column": at("x"), "row": at("y")})
+    strips = max(1, round((spread["flights"] / 2**TILE_BITS) ** 0.5))
+    # The ids count up within a strip, so those of a tile differ in their last bits only.
+    tile = F.shiftright(F.monotonically_increasing_id(), TILE_BITS)
+    tiled = points.repartitionByRange(strips, "x", "y").sortWithinPartitions("y", "x").withColumn("tile", tile).transform(staged)
+    # One row for each thousand points or so.
+    boxes = tiled.groupBy("tile").agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.sum("n")).toPandas().to_numpy(dtype=float)
 
-    cell = ["level", "column", "row"]
-    crowded = placed.groupBy(*cell).agg(F.sum("n").alias("_held")).where(F.col("_held") > neighbours)
-    searching = placed.join(crowded, cell, "left_semi").groupBy(*values, "x", "y").agg(
-        F.max(F.struct(*cell)).alias("cell")
+    kinds = ", ".join(f"{name} {kind}" for name, kind in measured.select(*values).dtypes)
+    near = "near array<double>, held array<long>"
+    own = tiled.groupBy("tile").applyInPandas(
+        lambda tile: _search_own_tile(tile, boxes, neighbours), f"{kinds}, x double, y double, reach double, {near}, others array<long>"
+    ).transform(staged)
+    alone = F.size("others") == 0
+    asking = own.where(~alone).select(*values, "x", "y", "reach", F.explode("others").alias("tile"))
+    found = asking.groupBy("tile").cogroup(tiled.groupBy("tile")).applyInPandas(
+        lambda asked, tile: _search_other_tile(asked, tile, neighbours), f"{kinds}, {near}"
     )
-    around = lambda c: F.explode(F.sequence(F.col(f"cell.{c}") - 2, F.col(f"cell.{c}") + 2)).alias(c)
-    searching = searching.select("*", around("column")).select("*", around("row")).select(
-        *values, F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("cell.level").alias("level"), "column", "row"
+    merged = own.where(~alone).select(*values, "near", "held").unionByName(found).groupBy(*values).agg(
+        F.array_sort(F.flatten(F.collect_list(F.arrays_zip("near", "held")))).alias("all")
     )
-    distance = F.sqrt(F.pow(F.col("x") - F.col("_x"), 2) + F.pow(F.col("y") - F.col("_y"), 2))
-    # A cell's diagonal, with room for rounding.
-    reach = F.lit(side * 1.42) / F.pow(F.lit(2.0), F.col("level"))
-    found = searching.join(placed.drop(*values), cell).select(*values, "n", distance.alias("distance"), reach.alias("reach"))
-    nearest = Window.partitionBy(*values).orderBy("distance")
-    reached = F.sum("n").over(nearest.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # The point itself is the nearest one and counts as one flight more.
-    ranked = found.where("distance <= reach").select(
-        *values, "distance", reached.alias("reached"), F.row_number().over(nearest).alias("place")
-    ).where(F.col("place") <= neighbours + 1)
-    scores = ranked.where(F.col("reached") > neighbours).groupBy(*values).agg(F.min("distance").alias("score"))
+    start = F.struct(F.lit(0).cast("long").alias("reached"), F.lit(None).cast("double").alias("score"))
+    step = lambda so_far, point: F.struct(
+        (so_far["reached"] + point["held"]).alias("reached"),
+        F.when((so_far["reached"] <= neighbours) & (so_far["reached"] + point["held"] > neighbours), point["near"]).otherwise(so_far["score"]).alias("score"),
+    )
+    scores = merged.select(*values, F.aggregate("all", start, step, lambda last: last["score"]).alias("score"))
+    scores = own.where(alone).select(*values, F.when(F.col("reach") < float("inf"), F.col("reach")).alias("score")).unionByName(scores)
     return measured.join(scores, values, "left").select("icao_hex", "first_seen", *values, "score")
+
+
+def _nearest(asked: pd.DataFrame, tile: pd.DataFrame, neighbours: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Some rows of ``asked`` at a time: which, and the distances and counts of their nearest points in ``tile``, in order.
+
+    As each point stands for a flight at least, ``neighbours`` and the point itself are enough.
+    """
+    x, y, n = (tile[c].to_numpy() for c in ("x", "y", "n"))
+    for begin in range(0, len(asked), 256):
+        some = slice(begin, begin + 256)
+        distance = np.sqrt((asked["x"].to_numpy()[some, None] - x) ** 2 + (asked["y"].to_numpy()[some, None] - y) ** 2)
+        if len(tile) > neighbours + 1:
+            at = np.argpartition(distance, neighbours, axis=1)[:, : neighbours + 1]
+            distance = np.take_along_axis(distance, at, axis=1)
+        else:
+            at = np.broadcast_to(np.arange(len(tile)), distance.shape)
+        order = np.argsort(distance, axis=1)
+        yield some, np.take_along_axis(distance, order, axis=1), n[np.take_along_axis(at, order, axis=1)]
+
+
+def _search_own_tile(tile: pd.DataFrame, boxes: np.ndarray, neighbours: int) -> pd.DataFrame:
+    """Each point's nearest ones in its tile, how far its k-th neighbour can be, and the other tiles within that distance.
+
+    ``boxes`` has each tile's number, its bounds and the number of its flights.
+    """
+    reaches, near, held, others = [], [], [], []
+    boxes = boxes[boxes[:, 0] != tile["tile"].iloc[0]]
+    full = boxes[boxes[:, 5] > neighbours]
+    for some, distance, n in _nearest(tile, tile, neighbours):
+        x, y = tile["x"].to_numpy()[some, None], tile["y"].to_numpy()[some, None]
+        enough = n.cumsum(axis=1) > neighbours
+        reach = np.where(enough.any(axis=1), distance[np.arange(len(distance)), enough.argmax(axis=1)], np.inf)
+        if np.isinf(reach).any() and len(full):
+            # Too few flights here: any tile with enough of them has the k-th neighbour no farther away than its farthest corner.
+            corner = np.hypot(np.maximum(abs(x - full[:, 1]), abs(x - full[:, 2])), np.maximum(abs(y - full[:, 3]), abs(y - full[:, 4])))
+            reach = np.minimum(reach, np.where(np.isinf(reach), corner.min(axis=1) * (1 + 1e-9) + 1e-300, np.inf))
+        # Tiles out of reach of all these points are left out first.
+        most = reach.max()
+        close = boxes[(boxes[:, 1] <= x.max() + most) & (boxes[:, 2] >= x.min() - most) & (boxes[:, 3] <= y.max() + most) & (boxes[:, 4] >= y.min() - most)]
+        aside = np.maximum(np.maximum(close[:, 1] - x, x - close[:, 2]), 0)
+        above = np.maximum(np.maximum(close[:, 3] - y, y - close[:, 4]), 0)
+        within = np.sqrt(aside**2 + above**2) < reach[:, None]
+        reaches.append(reach)
+        for row, asks in enumerate(within):
+            others.append(close[asks, 0].astype("int64"))
+            near.append(distance[row] if asks.any() else distance[row, :0])
+            held.append(n[row] if asks.any() else n[row, :0])
+    lists = {name: pd.Series(each, dtype=object) for name, each in (("near", near), ("held", held), ("others", others))}
+    return tile.drop(columns=["n", "tile"]).reset_index(drop=True).assign(reach=np.concatenate(reaches), **lists)
+
+
+def _search_other_tile(asked: pd.DataFrame, tile: pd.DataFrame, neighbours: int) -> pd.DataFrame:
+    """For each point that asks, the nearest points of ``tile`` within its reach, if there are any."""
+    rows, near, held = [], [], []
+    for some, distance, n in _nearest(asked, tile, neighbours) if len(asked) else ():
+        closer = distance < asked["reach"].to_numpy()[some, None]
+        for row in np.flatnonzero(closer.any(axis=1)):
+            rows.append(some.start + row)
+            near.append(distance[row, closer[row]])
+            held.append(n[row, closer[row]])
+    lists = {name: pd.Series(each, dtype=object) for name, each in (("near", near), ("held", held))}
+    return asked.iloc[rows].drop(columns=["x", "y", "reach", "tile"]).reset_index(drop=True).assign(**lists)

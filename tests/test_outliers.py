@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from skytrack.operators import outliers
 from skytrack.operators.outliers import unusual_flights
 from skytrack.plans import reports
 
@@ -39,6 +40,23 @@ def test_clusters_outliers_and_twins(spark, k):
     assert got["A550"] == 0
 
 
+@pytest.mark.parametrize("bits", [2, 5])
+def test_neighbours_in_other_tiles(spark, monkeypatch, bits):
+    monkeypatch.setattr(outliers, "TILE_BITS", bits)
+    draw = random.Random(7)
+    values = [(int(draw.gauss(35000, 40)), round(draw.gauss(450, 1), 1)) for _ in range(300)] + [(30000, float(s)) for s in range(100, 160)]
+    values += [(draw.randrange(1, 45000), draw.uniform(50, 600)) for _ in range(60)] + [(2_000_000, 450.0)]
+    got = {r.icao_hex: r.score for r in unusual_flights(frame(spark, values)).collect()}
+    assert got == pytest.approx(plain_scores([(f"A{i}", None, a, s) for i, (a, s) in enumerate(values)]), abs=1e-9)
+
+
+def test_points_are_not_multiplied_for_a_broadcast(spark, tmp_path):
+    # A small file says little about the rows made from it, so Spark would send them all through its driver.
+    frame(spark, [(100 + i, 100.0 + i * i) for i in range(50)]).write.parquet(str(tmp_path / "flights"))
+    plan = unusual_flights(spark.read.parquet(str(tmp_path / "flights")))._jdf.queryExecution().executedPlan().toString()
+    assert "explode(sequence" not in plan
+
+
 def test_units_do_not_matter(spark):
     draw = random.Random(5)
     values = [(draw.randrange(1, 400) * 100, float(draw.randrange(50, 600))) for _ in range(60)]
