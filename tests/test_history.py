@@ -35,6 +35,19 @@ def test_band_does_not_wrap_midnight(spark):
     assert (0, "REG1") in wrapped
 
 
+def test_rare_callsigns_are_dropped_before_the_ticks_multiply_them(spark, tmp_path):
+    base = datetime(2026, 3, 10, 12, 0)
+    days = {"FIRST": (1, 2, 3), "LAST": (5, 6, 7), "SPREAD": (1, 4, 7), "TWICE": (1, 2), "APART": (1, 2, 8), "SAMEDAY": (1, 1, 1)}
+    starts = [(name, base - timedelta(days=d, minutes=-n)) for name, back in days.items() for n, d in enumerate(back)]
+    spark.createDataFrame([("A1", start, name) for name, start in starts], FLIGHT_COLS).write.parquet(str(tmp_path / "flights"))
+    spark.createDataFrame([(base,)], "tick timestamp").write.parquet(str(tmp_path / "ticks"))
+    flights, ticks = (spark.read.parquet(str(tmp_path / name)) for name in ("flights", "ticks"))
+    found = history.regular_callsigns(flights, ticks)
+    assert {(r.callsign, r.days) for r in found.collect()} == {("FIRST", 3), ("LAST", 3), ("SPREAD", 3)}
+    # The rows made for each tick stay where their callsign is.
+    assert "hashpartitioning(tick" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rolling_baseline_skips_empty_dates(spark):
     starts = [datetime(2026, 3, 1, 10), datetime(2026, 3, 1, 11), datetime(2026, 3, 3, 9)]
     flights = spark.createDataFrame([("A", t, None) for t in starts], FLIGHT_COLS)
