@@ -1,5 +1,6 @@
 """History rules on built flights: digest of missing regulars, band edges, baselines."""
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -48,6 +49,19 @@ def test_rare_callsigns_are_dropped_before_the_ticks_multiply_them(spark, tmp_pa
     assert "hashpartitioning(tick" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_starts_at_other_times_of_day_are_dropped_before_the_ticks_multiply_them(spark, tmp_path):
+    day = datetime(2026, 3, 10)
+    # Minutes of the day on three earlier dates; the band of the tick at 12:29 is 11:59 to 12:59.
+    minutes = {"EDGES": (719, 750, 779), "EARLY": (718, 750, 779), "LATE": (719, 750, 780), "ALLDAY": (100, 750, 1300)}
+    starts = [("A1", day - timedelta(days=n + 1) + timedelta(minutes=m), name) for name, at in minutes.items() for n, m in enumerate(at)]
+    spark.createDataFrame(starts, FLIGHT_COLS).write.parquet(str(tmp_path / "flights"))
+    ticks = spark.createDataFrame([(day + timedelta(hours=12, minutes=29),)], "tick timestamp")
+    found = history.regular_callsigns(spark.read.parquet(str(tmp_path / "flights")), ticks)
+    assert [(r.callsign, r.days) for r in found.collect()] == [("EDGES", 3)]
+    # The dates of a callsign are counted by time of day, which drops ALLDAY before the join.
+    assert re.search(r"windowspecdefinition\(callsign#\d+, slot#\d+", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_rolling_baseline_skips_empty_dates(spark):
     starts = [datetime(2026, 3, 1, 10), datetime(2026, 3, 1, 11), datetime(2026, 3, 3, 9)]
     flights = spark.createDataFrame([("A", t, None) for t in starts], FLIGHT_COLS)
