@@ -74,9 +74,10 @@ def anomaly_append(spark: SparkSession, data_dir: str, root: str | None = None)
     """
     ws = Workspace(spark, data_dir)
     table = PartitionedTable(spark, subdir(store_root(spark, "anomalies", root), "anomalies"), "detected_date")
-    table.append_new(stored_as_log(ws.t.anomaly_log).withColumn("detected_date", F.to_date("detected_at")), "anomaly_key")
     new = rows_as_log(ws.row_anomalies, ["report_id"]).unionByName(alerts_as_log(ws.alerts))
-    table.append_new(new.withColumn("detected_date", F.to_date("detected_at")), "anomaly_key")
+    for rows in (stored_as_log(ws.t.anomaly_log), new):
+        # Both are read from written tables.
+        table.append_new(rows.withColumn("detected_date", F.to_date("detected_at")), "anomaly_key", stage=False)
     return table.read().select(*anomalies.ANOMALY_COLUMNS)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from skytrack.functions import geo
 from skytrack.sources import feed
 from skytrack.settings import STATION
+from skytrack.sources.ingest import ingest_contacts
+from skytrack.sources.tables import Tables
 
 T = datetime(2026, 3, 1, 12, 0)
 
@@ -60,3 +62,9 @@ def test_distances(spark):
     df = spark.createDataFrame(points, "lat double, lon double, nm double")
     for r in df.select("nm", geo.haversine_nm(F.col("lat"), F.col("lon")).alias("got")).collect():
         assert r.got == pytest.approx(r.nm, rel=1e-5, abs=1e-9)
+
+
+def test_snapshots_of_covered_scans_are_not_decoded(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    plan = ingest_contacts(tables.contact_reports, tables.state_snapshots)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("LeftAnti")  # the join comes first: plans list the last step first

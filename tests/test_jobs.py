@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from skytrack import runtime
 from skytrack.operators import analytics
 from skytrack.plans import jobs, reports
 from skytrack.plans.workspace import Workspace
@@ -19,6 +20,13 @@ def test_anomaly_append_is_idempotent(spark, sample_dir):
     assert first == again == expected
 
 
+def test_anomalies_are_appended_without_a_second_copy(spark, sample_dir, monkeypatch):
+    copied = []
+    monkeypatch.setattr(runtime, "materialize", lambda df, name, **options: copied.append(name) or df)
+    assert jobs.anomaly_append(spark, sample_dir).where("origin = 'row'").count() > 0
+    assert "stage" not in copied
+
+
 def test_daily_summary_upsert_replaces_whole_dates(spark, sample_dir):
     got = {r.date.isoformat(): r for r in jobs.daily_summary_upsert(spark, sample_dir).collect()}
     want = {r.date.isoformat(): r for r in reports.daily_summary(spark, sample_dir).collect()}
