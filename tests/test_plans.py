@@ -38,6 +38,16 @@ def test_stored_history_outside_reach_skips_the_shuffle(spark, sample_dir):
     assert plan.count("flight_log.parquet") >= 2
 
 
+def test_flight_points_are_sorted_once(spark, sample_dir):
+    from skytrack.operators import flights
+    from skytrack.plans.workspace import Workspace
+
+    ws = Workspace(spark, sample_dir)
+    plan = plan_text(flights.merged_flights(ws.t.flight_log, ws.normalized))
+    # Two sorts serve the points of each scan; a single one serves all windows that make flights of them.
+    assert plan.count("- Sort [icao_hex") == 3
+
+
 def test_results_do_not_depend_on_partitioning(spark, sample_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
