@@ -24,7 +24,8 @@ def flight_tracks(flights: DataFrame, contacts: DataFrame, station: Station = ST
     heard = points.select("icao_hex", F.col("scan_time").alias("seen_at"), F.lit(1).alias("kind"), F.lit(None).cast("timestamp").alias("first_seen"), "at")
     by_time = Window.partitionBy("icao_hex").orderBy("seen_at", "kind")
     placed = starts.unionByName(heard).withColumn("first_seen", F.last("first_seen", ignorenulls=True).over(by_time)).where("kind = 1")
-    before = F.lag("at").over(Window.partitionBy("icao_hex", "first_seen").orderBy("seen_at"))
+    # A flight's points follow each other among those of its address, so the order they are in serves here as well.
+    before = F.when(F.lag("first_seen").over(by_time).eqNullSafe(F.col("first_seen")), F.lag("at").over(by_time))
     steps = placed.select("icao_hex", "first_seen", "seen_at", "at.*", before.alias("_before")).select(
         "*",
         great_circle_nm(F.col("_before.lat"), F.col("_before.lon"), F.col("lat"), F.col("lon")).alias("_step"),
