@@ -1,11 +1,13 @@
 """History rules on built flights: digest of missing regulars, band edges, baselines."""
 
+import os
 import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from skytrack.operators import history
+from skytrack.plans.workspace import Workspace
 
 FLIGHT_COLS = "icao_hex string, first_seen timestamp, callsign string"
 
@@ -68,3 +70,19 @@ def test_rolling_baseline_skips_empty_dates(spark):
     dates = spark.createDataFrame([(datetime(2026, 3, d).date(),) for d in (1, 4, 9, 11)], "date date")
     got = {r.date.day: (r.avg_daily, r.days_sampled) for r in history.rolling_baseline(flights, dates).collect()}
     assert got == {1: (0.0, 0), 4: (1.5, 2), 9: (1.0, 1), 11: (0.0, 0)}
+
+
+def test_alerts_find_scans_with_contacts_without_removing_copies(spark, data_root, monkeypatch):
+    asked = []
+
+    def alerts(flights, ticks, scans, *rest):
+        asked.append(scans)
+        return ticks
+
+    monkeypatch.setattr(history, "baseline_alerts", alerts)
+    # A gap of its own, so that nothing built by other tests is reused.
+    ws = Workspace(spark, os.path.join(data_root, "sf0.001"), gap_seconds=7201)
+    ws.alerts.count()
+    assert "report_id" not in asked[0]._jdf.queryExecution().executedPlan().toString()
+    found, expected = ({r[0] for r in f.select("session_id").collect()} for f in (asked[0], ws.ingest))
+    assert found == expected

@@ -21,6 +21,12 @@ def test_no_python_evaluation(spark, sample_dir, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
 
 
+def test_contacts_are_trimmed_without_patterns(spark, sample_dir):
+    from skytrack.plans.workspace import Workspace
+
+    assert "regexp_replace" not in plan_text(Workspace(spark, sample_dir).normalized)
+
+
 def test_date_filters_reach_the_scan(spark, sample_dir):
     # The lookback bounds reach both the stored anomaly scan and the materialized flights scan.
     plan = plan_text(reports.daily_traffic(spark, sample_dir))
